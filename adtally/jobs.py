@@ -12,8 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import affiliations as aff_ops
-from adtally.operators import checks, daily, delivery, funders, lookups, previews, rollups
+from adtally.operators import checks, daily, delivery, funders, lookups, polls, previews, publish, rollups
+from adtally.plans import merge
+from adtally.session import fresh_folder
 from adtally.settings import DEFAULTS
+from adtally.sources import pages
 from adtally.sources.tables import Tables
 
 
@@ -248,3 +251,107 @@ def preview_demographic(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return previews.preview_demographic(t.ads, t.exchange_rates, t.affiliations, t.ad_demographics,
                                         DEFAULTS.as_of)
+
+
+# Landed pages and poll merges
+
+POLL = 22          # first landed poll, used by the single-poll jobs
+SWEEP_POLL = 24    # poll whose liveness sweep the sweep jobs show
+
+
+def read_ad_pages(spark: SparkSession, root: str) -> DataFrame:
+    return pages.read_ad_pages(Tables(spark, root).ad_pages)
+
+
+def audit_pages(spark: SparkSession, root: str) -> DataFrame:
+    return pages.audit_pages(Tables(spark, root).ad_pages)
+
+
+def flatten_ads(spark: SparkSession, root: str) -> DataFrame:
+    return pages.flatten_ads(Tables(spark, root).ad_pages)
+
+
+def unparsable_sightings(spark: SparkSession, root: str) -> DataFrame:
+    return pages.unparsable_sightings(Tables(spark, root).ad_pages)
+
+
+def region_shares(spark: SparkSession, root: str) -> DataFrame:
+    return pages.region_shares(Tables(spark, root).ad_pages)
+
+
+def demographic_shares(spark: SparkSession, root: str) -> DataFrame:
+    return pages.demographic_shares(Tables(spark, root).ad_pages)
+
+
+def _classified(t: Tables, poll: int = POLL) -> DataFrame:
+    sightings = polls.poll_sightings(t.ad_pages, poll)
+    return polls.classify_sightings(sightings, t.ads, t.ad_regions, t.ad_demographics)
+
+
+def detect_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return polls.detect_changes(polls.poll_sightings(t.ad_pages, POLL), t.ads, t.ad_regions, t.ad_demographics)
+
+
+def upsert_ads(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return polls.upsert_ads(t.ads, polls.survivors(_classified(t)), POLL)
+
+
+def replace_region_shares(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return polls.replace_region_shares(t.ad_regions, polls.survivors(_classified(t)), POLL)
+
+
+def replace_demographic_shares(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return polls.replace_demographic_shares(t.ad_demographics, polls.survivors(_classified(t)), POLL)
+
+
+def supersede_ads(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    delta = polls.written_rows(polls.survivors(_classified(t)), POLL)
+    return publish.supersede_ads(t.ads, delta)
+
+
+def seen_ads(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return polls.seen_ads(t.ads, polls.poll_sightings(t.ad_pages, SWEEP_POLL, keep_shares=False))
+
+
+def unseen_ads(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return polls.unseen_ads(t.ads, polls.poll_sightings(t.ad_pages, SWEEP_POLL, keep_shares=False))
+
+
+def sweep_liveness(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    sightings = polls.poll_sightings(t.ad_pages, SWEEP_POLL, keep_shares=False)
+    may_sweep, start = polls.sweep_condition(t.ad_pages, t.polls, SWEEP_POLL)
+    return polls.sweep_liveness(t.ads, sightings, SWEEP_POLL, may_sweep, start)
+
+
+def new_keywords(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return polls.new_keywords(polls.poll_sightings(t.ad_pages, keep_shares=False), t.ad_keywords)
+
+
+def accumulate_keywords(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return polls.accumulate_keywords(t.ad_keywords, polls.poll_sightings(t.ad_pages, keep_shares=False))
+
+
+def batch_ledger(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return polls.sighting_log(polls.poll_sightings(t.ad_pages, keep_shares=False))
+
+
+def poll_churn(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return polls.poll_churn(t.ad_pages, t.ads)
+
+
+def apply_landed_polls(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    store = merge.open_archive(spark, root, fresh_folder(spark, "archive"))
+    return merge.apply_landed_polls(spark, t.ad_pages, t.polls, store).ads

@@ -71,6 +71,16 @@ TABLES: dict[str, T.StructType] = {
     "affiliation_sheets": AFFILIATION_SHEETS,
 }
 
+QUARANTINE = _struct(
+    ("landing_id", L), ("batch_id", L), ("term", S), ("page_no", I), ("position", I),
+    ("ad_snapshot_url", S),
+)
+
+# Tables kept by the archive's versioned store, beside the stored inputs.
+STORE_TABLES: dict[str, T.StructType] = {
+    **TABLES, "sighting_log": SIGHTING_LOG, "unparsable_sightings": QUARANTINE,
+}
+
 # One landed response page of the ad archive. Numbers arrive as text and are
 # cast later, so an odd value becomes NULL instead of failing the page.
 _BOUNDS = _struct(("lower_bound", S), ("upper_bound", S))
