@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import affiliations as aff_ops
 from adtally.operators import checks, daily, delivery, funders, lookups, polls, previews, publish, rollups
-from adtally.plans import merge
+from adtally.operators import rates as rate_ops
+from adtally.plans import export, marts, merge, refresh
+from adtally.plans import labels as label_plans
+from adtally.plans import rates as rate_plans
 from adtally.session import fresh_folder
 from adtally.settings import DEFAULTS
 from adtally.sources import pages
+from adtally.sources import rates as rate_sources
+from adtally.sources.store import VersionedStore
 from adtally.sources.tables import Tables
 
 
@@ -355,3 +360,52 @@ def apply_landed_polls(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     store = merge.open_archive(spark, root, fresh_folder(spark, "archive"))
     return merge.apply_landed_polls(spark, t.ad_pages, t.polls, store).ads
+
+
+# Rates, labels, exports and report refreshes
+
+def read_rates(spark: SparkSession, root: str) -> DataFrame:
+    return rate_sources.read_rates(Tables(spark, root).rate_fetches).drop("end_at")
+
+
+def load_exchange_rates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rate_plans.load_exchange_rates(t.rate_fetches, t.exchange_rates)
+
+
+def rate_revisions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rate_ops.rate_revisions(t.exchange_rates, rate_sources.read_rates(t.rate_fetches))
+
+
+def load_affiliation_sheet(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return label_plans.load_affiliation_sheet(spark, t.affiliation_sheets, t.affiliations, _now()).labels
+
+
+def export_funder_worksheet(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return export.export_funder_worksheet(spark, t.ads, t.affiliations, fresh_folder(spark, "worksheet"))
+
+
+def export_ads_delta(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    last_batch = 20
+    published = t.ads.filter(t.ads.batch_id <= last_batch)
+    delta, _ = export.export_ads_delta(spark, t.ads, published, last_batch, fresh_folder(spark, "ads-export"))
+    return delta
+
+
+def pending_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return publish.pending_rows(t.ads, t.ad_keywords, t.ad_regions, t.ad_demographics, 20)
+
+
+def build_marts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    store = VersionedStore(spark, fresh_folder(spark, "marts"))
+    return marts.build_marts(spark, t.ads, t.affiliations, t.exchange_rates, store, _now(), DEFAULTS.as_of)
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.daily_refresh(spark, root, fresh_folder(spark, "daily-refresh"), _now(), DEFAULTS.as_of)

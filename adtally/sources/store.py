@@ -81,27 +81,42 @@ class VersionedStore:
         self._fs.write_text(self._commit_path(version),
                             json.dumps({"version": version, "tables": tables, "meta": meta or {}}))
 
-    def publish(self, version: int | None = None, snapshots: dict[str, DataFrame] | None = None,
-                appends: dict[str, DataFrame] | None = None, meta: dict | None = None) -> dict:
-        """Write a new version: replace the snapshot tables, append to the append-only ones."""
+    def next_version(self) -> int:
+        latest = self.latest()
+        return 0 if latest is None else latest + 1
+
+    def stage(self, name: str, df: DataFrame, version: int) -> str:
+        """Write ``df`` to the folder of table ``name`` in ``version``; not visible until committed."""
+        path = f"{self.root}/{name}/v={version}"
+        df.write.mode("overwrite").parquet(path)
+        return path
+
+    def commit(self, version: int, snapshots: dict[str, str] | None = None,
+               appends: dict[str, str] | None = None, meta: dict | None = None) -> dict:
+        """Publish staged folders as ``version``: snapshots replace, appends extend."""
         current = self.manifest()
-        if version is None:
-            version = 0 if current["version"] is None else current["version"] + 1
         if current["version"] is not None and version <= current["version"]:
             raise ValueError(f"version {version} is not newer than {current['version']}")
         tables = {k: list(v) for k, v in current["tables"].items()}
-        for name, df in (snapshots or {}).items():
-            path = f"{self.root}/{name}/v={version}"
-            df.write.mode("overwrite").parquet(path)
+        for name, path in (snapshots or {}).items():
             tables[name] = [path]
-        for name, df in (appends or {}).items():
-            path = f"{self.root}/{name}/v={version}"
-            df.write.mode("overwrite").parquet(path)
+        for name, path in (appends or {}).items():
             tables[name] = tables.get(name, []) + [path]
         manifest = {"version": version, "tables": tables, "meta": {**current.get("meta", {}), **(meta or {})}}
         self._fs.write_text(self._commit_path(version), json.dumps(manifest))
         return manifest
 
+    def publish(self, version: int | None = None, snapshots: dict[str, DataFrame] | None = None,
+                appends: dict[str, DataFrame] | None = None, meta: dict | None = None) -> dict:
+        """Write and commit a new version in one call."""
+        version = self.next_version() if version is None else version
+        snap = {n: self.stage(n, df, version) for n, df in (snapshots or {}).items()}
+        app = {n: self.stage(n, df, version) for n, df in (appends or {}).items()}
+        return self.commit(version, snap, app, meta)
+
+    def path_of(self, name: str, version: int | None = None) -> list[str]:
+        return list(self.manifest(version)["tables"].get(name, []))
+
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The table as of a version (default the newest), with its declared schema."""
         paths = self.manifest(version)["tables"].get(name)
