@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.operators import affiliations as aff_ops
 from adtally.operators import checks, daily, delivery, funders, lookups, polls, previews, publish, rollups
 from adtally.operators import rates as rate_ops
+from adtally.operators import suggest
 from adtally.plans import export, marts, merge, refresh
 from adtally.plans import labels as label_plans
 from adtally.plans import rates as rate_plans
@@ -23,6 +24,7 @@ from adtally.sources import pages
 from adtally.sources import rates as rate_sources
 from adtally.sources.store import VersionedStore
 from adtally.sources.tables import Tables
+from adtally.streaming import ingest
 
 
 def _now() -> dt.datetime:
@@ -409,3 +411,18 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.daily_refresh(spark, root, fresh_folder(spark, "daily-refresh"), _now(), DEFAULTS.as_of)
+
+
+def stream_poll_ingest(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    state = fresh_folder(spark, "poll-stream")
+    # A glob, so that a single landed file can be a stream source too.
+    pages_glob = f"{root.rstrip('/')}/ad_pages.parque[t]"
+    store = ingest.stream_poll_ingest(spark, pages_glob, root, state,
+                                      f"{state}/_checkpoint", t.polls, t.search_terms)
+    return merge.Archive.read(store).ads
+
+
+def suggest_funder_affiliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return suggest.suggest_funder_affiliation(t.ads, t.affiliations)

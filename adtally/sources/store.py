@@ -59,6 +59,10 @@ class VersionedStore:
         self.root = root.rstrip("/")
         self._fs = _FS(spark, self.root)
 
+    def exists(self, path: str) -> bool:
+        """Whether a path exists on the store's file system."""
+        return bool(self._fs.fs.exists(self._fs.path(path)))
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:012d}.json"
 
