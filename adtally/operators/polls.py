@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.operators.rollups import current_shares
 from adtally.schemas import ADS_COLUMNS, COMPARED_COLUMNS
 from adtally.sources.pages import (
     ORDER_COLUMNS, PAGE_COLUMNS, flatten_sightings, parsed_pages, raw_sightings,
@@ -46,18 +45,19 @@ def _demographic_list(arr: Column) -> Column:
     return F.array_sort(items.cast(f"array<{_DEMOGRAPHIC}>"))
 
 
+def _current_list(shares: DataFrame, fields: list[str], name: str) -> DataFrame:
+    """Per ad, the entries of its greatest share batch id, in one aggregation (no self-join)."""
+    rows = F.collect_list(F.struct(F.col("batch_id"), *[F.col(f) for f in fields]))
+    latest = F.max("batch_id")
+    agg = shares.groupBy("ad_id").agg(rows.alias("_rows"), latest.alias("_latest"))
+    keep = F.filter("_rows", lambda r: r["batch_id"].eqNullSafe(F.col("_latest")))
+    return agg.select("ad_id", F.transform(keep, lambda r: F.struct(*[r[f].alias(f) for f in fields])).alias(name))
+
+
 def stored_share_lists(ids: DataFrame, regions: DataFrame, demographics: DataFrame) -> DataFrame:
-    """Sorted current region and demographic share lists of the given ad ids."""
-    reg = (
-        current_shares(regions.join(ids, "ad_id", "left_semi"))
-        .groupBy("ad_id")
-        .agg(F.collect_list(F.struct("region", "percentage")).alias("_r"))
-    )
-    dem = (
-        current_shares(demographics.join(ids, "ad_id", "left_semi"))
-        .groupBy("ad_id")
-        .agg(F.collect_list(F.struct("age", "gender", "percentage")).alias("_d"))
-    )
+    """Current region and demographic share lists of the given ad ids."""
+    reg = _current_list(regions.join(ids, "ad_id", "left_semi"), ["region", "percentage"], "_r")
+    dem = _current_list(demographics.join(ids, "ad_id", "left_semi"), ["age", "gender", "percentage"], "_d")
     return reg.join(dem, "ad_id", "full")
 
 
@@ -171,11 +171,24 @@ def sweep_condition(pages: DataFrame, polls: DataFrame, poll: int) -> tuple[Colu
     row = polls.filter(F.col("id") == F.lit(poll))
     active_only = row.agg(F.bool_and("active_only")).scalar()
     start = row.agg(F.max("start_time")).scalar()
-    errors = (
+    return F.coalesce(active_only & (poll_errors(pages, poll) == 0), F.lit(False)), start
+
+
+def poll_errors(pages: DataFrame, poll: int) -> Column:
+    """Number of counted error pages of a poll, as a scalar subquery."""
+    return (
         parsed_pages(pages.filter(F.col("batch_id") == F.lit(poll)))
         .agg(F.count_if(F.col("page.error").isNotNull())).scalar()
     )
-    return F.coalesce(active_only & (errors == 0), F.lit(False)), start
+
+
+def sweep_decision(pages: DataFrame, polls: DataFrame, poll: int) -> tuple[Column, Column]:
+    """The sweep condition evaluated once, as literals, for a step that uses it many times."""
+    row = polls.filter(F.col("id") == F.lit(poll)).agg(
+        F.bool_and("active_only").alias("active_only"), F.max("start_time").alias("start"),
+    ).select("active_only", "start", poll_errors(pages, poll).alias("errors")).first()
+    ok = bool(row["active_only"]) and row["errors"] == 0
+    return F.lit(ok), F.lit(row["start"]).cast("timestamp_ntz")
 
 
 def sweep_liveness(ads: DataFrame, sightings: DataFrame, poll: int, may_sweep: Column,

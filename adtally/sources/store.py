@@ -11,6 +11,7 @@ Files are never rewritten in place.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -114,8 +115,13 @@ class VersionedStore:
                 appends: dict[str, DataFrame] | None = None, meta: dict | None = None) -> dict:
         """Write and commit a new version in one call."""
         version = self.next_version() if version is None else version
-        snap = {n: self.stage(n, df, version) for n, df in (snapshots or {}).items()}
-        app = {n: self.stage(n, df, version) for n, df in (appends or {}).items()}
+        jobs = [("s", n, df) for n, df in (snapshots or {}).items()] + \
+               [("a", n, df) for n, df in (appends or {}).items()]
+        # The folders are independent, so their writes run as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+            paths = list(pool.map(lambda j: self.stage(j[1], j[2], version), jobs))
+        snap = {n: p for (kind, n, _), p in zip(jobs, paths) if kind == "s"}
+        app = {n: p for (kind, n, _), p in zip(jobs, paths) if kind == "a"}
         return self.commit(version, snap, app, meta)
 
     def path_of(self, name: str, version: int | None = None) -> list[str]:
