@@ -426,3 +426,8 @@ def stream_poll_ingest(spark: SparkSession, root: str) -> DataFrame:
 def suggest_funder_affiliation(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return suggest.suggest_funder_affiliation(t.ads, t.affiliations)
+
+
+def funder_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return funders.funder_name_variants(t.ads, t.affiliations)

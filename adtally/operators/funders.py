@@ -106,3 +106,42 @@ def funder_worksheet(ads: DataFrame, aff: DataFrame) -> DataFrame:
         .select(F.col("total_spend_upper").alias("spend"), *LABELS)
         .orderBy(F.asc_nulls_first("spend"), F.asc_nulls_first("funding_entity"))
     )
+
+
+# Prefix that some ads put before the funder's name.
+PAID_FOR_PREFIX = "paid for by "
+
+
+def canonical_funder(name) -> "F.Column":
+    """A funder name with case, repeated or surrounding spaces and a "Paid for by" prefix removed."""
+    squeezed = F.trim(F.regexp_replace(F.lower(name), r"\s+", " "))
+    return F.regexp_replace(squeezed, "^" + PAID_FOR_PREFIX, "")
+
+
+def funder_name_variants(ads: DataFrame, aff: DataFrame) -> DataFrame:
+    """Funders written in more than one way, with their ads, spend and label coverage.
+
+    Spellings that normalise to the same name (see ``canonical_funder``)
+    form one group. ``labelled_spellings`` counts the spellings that have a
+    label row with a party or stance; ``parties`` lists the distinct parties
+    found across them, so conflicting labels show up.
+    """
+    per_spelling = ads.filter(F.col("funding_entity").isNotNull()).groupBy("funding_entity").agg(
+        F.count(F.lit(1)).alias("ads"), F.sum("spend_upper").alias("spend"))
+    labels = aff.filter(
+        F.col("funding_entity").isNotNull()
+        & (F.col("affiliation_party").isNotNull() | F.col("affiliation_brexit").isNotNull())
+    ).groupBy("funding_entity").agg(F.collect_set("affiliation_party").alias("_parties"))
+    return (
+        per_spelling.join(labels, "funding_entity", "left")
+        .groupBy(canonical_funder(F.col("funding_entity")).alias("canonical_name"))
+        .agg(
+            F.array_sort(F.collect_list("funding_entity")).alias("spellings"),
+            F.sum("ads").alias("ads"),
+            F.sum("spend").alias("total_spend_upper"),
+            F.count_if(F.col("_parties").isNotNull()).alias("labelled_spellings"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list(
+                F.coalesce("_parties", F.array().cast("array<string>")))))).alias("parties"),
+        )
+        .filter(F.size("spellings") > 1)
+    )
