@@ -63,12 +63,19 @@ def stored_share_lists(ids: DataFrame, regions: DataFrame, demographics: DataFra
 
 def classify_sightings(sightings: DataFrame, ads: DataFrame, regions: DataFrame,
                        demographics: DataFrame, compared: list[str] = COMPARED_COLUMNS) -> DataFrame:
-    """Sightings of one poll with ``status``: new, changed or unchanged.
+    """Sightings of one or more polls with ``status``: new, changed or unchanged.
 
     Each sighting is compared with the previous sighting of its id in
-    arrival order, the first one with the stored row (none: new). Values
-    compare as typed, NULL equal to NULL; share lists compare as sorted
-    multisets, a missing list equal to an empty one. Times are not compared.
+    arrival order (poll, term, page, position), the first one with the
+    stored row (none: new). Values compare as typed, NULL equal to NULL;
+    share lists compare as sorted multisets, a missing list equal to an
+    empty one. Times are not compared.
+
+    Sightings of several consecutive polls can be classified at once: a
+    poll's write leaves the stored values equal to the ad's last sighting,
+    and liveness sweeps never touch compared values, so comparing with the
+    previous sighting across polls gives the statuses a poll-by-poll merge
+    would give.
     """
     ids = sightings.select(F.col("id").alias("ad_id")).distinct()
     stored = ads.join(ids.withColumnRenamed("ad_id", "id"), "id", "left_semi")
@@ -76,7 +83,7 @@ def classify_sightings(sightings: DataFrame, ads: DataFrame, regions: DataFrame,
     stored_rows = (
         stored.join(shares.withColumnRenamed("ad_id", "id"), "id", "left")
         .select(
-            "id",
+            "id", F.lit(-1).cast("long").alias("batch_id"),
             F.lit(-1).alias("term_no"), F.lit(-1).alias("page_no"), F.lit(-1).alias("position"),
             F.lit(True).alias("_stored"),
             F.struct(*[F.col(c) for c in compared],
@@ -90,7 +97,7 @@ def classify_sightings(sightings: DataFrame, ads: DataFrame, regions: DataFrame,
                        _region_list(F.col("region_distribution")).alias("regions"),
                        _demographic_list(F.col("demographic_distribution")).alias("demographics")))
     both = seen.unionByName(stored_rows, allowMissingColumns=True)
-    order = Window.partitionBy("id").orderBy(*ORDER_COLUMNS)
+    order = Window.partitionBy("id").orderBy("batch_id", *ORDER_COLUMNS)
     prev = F.lag("_v").over(order)
     status = (
         F.when(prev.isNull(), "new")
@@ -108,45 +115,52 @@ def detect_changes(sightings: DataFrame, ads: DataFrame, regions: DataFrame,
 
 
 def survivors(classified: DataFrame) -> DataFrame:
-    """Per rewritten ad, its last new or changed sighting (which need not be its last sighting)."""
+    """Per rewritten ad, its last new or changed sighting (which need not be its last sighting).
+
+    Its ``batch_id`` is the poll that writes it.
+    """
     written = classified.filter(F.col("status").isin("new", "changed"))
     cols = [c for c in written.columns if c not in ("id", "status")]
-    pick = F.max_by(F.struct(*cols), F.struct(*ORDER_COLUMNS)).alias("s")
+    pick = F.max_by(F.struct(*cols), F.struct("batch_id", *ORDER_COLUMNS)).alias("s")
     return written.groupBy("id").agg(pick).select("id", "s.*")
 
 
-def written_rows(surv: DataFrame, poll: int) -> DataFrame:
+def written_rows(surv: DataFrame, poll: int | None = None) -> DataFrame:
     """The ads rows written for the survivors: capture time from the page, poll stamped, liveness reset."""
+    stamp = F.col("batch_id") if poll is None else F.lit(poll)
     return surv.select(
         *[c for c in ADS_COLUMNS if c not in ("capture_date_time", "batch_id", "active", "became_inactive")],
         F.col("fetched_at").alias("capture_date_time"),
-        F.lit(poll).cast("long").alias("batch_id"),
+        stamp.cast("long").alias("batch_id"),
         F.lit(None).cast("boolean").alias("active"),
         F.lit(None).cast("timestamp_ntz").alias("became_inactive"),
     ).select(*ADS_COLUMNS)
 
 
-def upsert_ads(ads: DataFrame, surv: DataFrame, poll: int) -> DataFrame:
+def upsert_ads(ads: DataFrame, surv: DataFrame, poll: int | None = None) -> DataFrame:
     """The ads table with every survivor's row replacing (or adding) its id; others unchanged."""
     rewritten = surv.select("id")
     return ads.join(rewritten, "id", "left_anti").select(*ADS_COLUMNS).unionByName(written_rows(surv, poll))
 
 
-def replace_region_shares(regions: DataFrame, surv: DataFrame, poll: int) -> DataFrame:
+def replace_region_shares(regions: DataFrame, surv: DataFrame, poll: int | None = None) -> DataFrame:
     """Region rows with every rewritten ad's rows swapped for its survivor's entries."""
     kept = regions.join(surv.select(F.col("id").alias("ad_id")), "ad_id", "left_anti")
-    fresh = surv.select(F.col("id").alias("ad_id"), F.inline("region_distribution")).select(
-        "ad_id", "region", F.col("percentage").try_cast("double").alias("percentage"),
-        F.lit(poll).cast("long").alias("batch_id"))
+    stamp = F.col("batch_id") if poll is None else F.lit(poll)
+    fresh = surv.select(F.col("id").alias("ad_id"), stamp.cast("long").alias("batch_id"),
+                        F.inline("region_distribution")).select(
+        "ad_id", "region", F.col("percentage").try_cast("double").alias("percentage"), "batch_id")
     return kept.select("ad_id", "region", "percentage", "batch_id").unionByName(fresh)
 
 
-def replace_demographic_shares(demographics: DataFrame, surv: DataFrame, poll: int) -> DataFrame:
+def replace_demographic_shares(demographics: DataFrame, surv: DataFrame,
+                               poll: int | None = None) -> DataFrame:
     """Age and gender rows with every rewritten ad's rows swapped for its survivor's entries."""
     kept = demographics.join(surv.select(F.col("id").alias("ad_id")), "ad_id", "left_anti")
-    fresh = surv.select(F.col("id").alias("ad_id"), F.inline("demographic_distribution")).select(
-        "ad_id", "age", "gender", F.col("percentage").try_cast("double").alias("percentage"),
-        F.lit(poll).cast("long").alias("batch_id"))
+    stamp = F.col("batch_id") if poll is None else F.lit(poll)
+    fresh = surv.select(F.col("id").alias("ad_id"), stamp.cast("long").alias("batch_id"),
+                        F.inline("demographic_distribution")).select(
+        "ad_id", "age", "gender", F.col("percentage").try_cast("double").alias("percentage"), "batch_id")
     return kept.select("ad_id", "age", "gender", "percentage", "batch_id").unionByName(fresh)
 
 
@@ -212,6 +226,64 @@ def sweep_liveness(ads: DataFrame, sightings: DataFrame, poll: int, may_sweep: C
     ).select(*ADS_COLUMNS)
 
 
+def sweep_many(ads: DataFrame, sightings: DataFrame, sweeps: list[tuple[int, object]]) -> DataFrame:
+    """Apply the liveness sweeps of several polls, in poll order, in one pass.
+
+    ``sweeps`` lists (poll, start time) of the polls allowed to sweep. A sweep
+    only acts on ads whose batch id is not above its poll, so an ad written
+    by a later poll ignores the earlier sweeps. The fold runs per row over
+    that short list, with the ad's sighted polls as an array, so no
+    ad-by-poll rows are formed.
+    """
+    if not sweeps:
+        return ads.select(*ADS_COLUMNS)
+    seen = sightings.groupBy("id").agg(F.collect_set("batch_id").alias("_seen"))
+    steps = F.array(*[F.struct(F.lit(q).cast("long").alias("poll"),
+                               F.lit(start).cast("timestamp_ntz").alias("start")) for q, start in sweeps])
+    init = F.struct(F.col("active").alias("active"), F.col("became_inactive").alias("off"),
+                    F.col("batch_id").alias("batch"))
+    first_batch = F.col("batch_id")
+    seen_polls = F.coalesce(F.col("_seen"), F.array().cast("array<bigint>"))
+
+    def step(acc, s):
+        applies = first_batch.isNull() | (s["poll"] >= first_batch)
+        is_seen = F.array_contains(seen_polls, s["poll"])
+        live = ~acc["active"].eqNullSafe(F.lit(False))
+        return (
+            F.when(applies & is_seen, F.struct(F.lit(True).alias("active"), acc["off"].alias("off"),
+                                               s["poll"].alias("batch")))
+            .when(applies & live, F.struct(F.lit(False).alias("active"), s["start"].alias("off"),
+                                           s["poll"].alias("batch")))
+            .otherwise(acc)
+        )
+
+    folded = ads.join(seen, "id", "left").withColumn("_f", F.aggregate(steps, init, step))
+    return folded.select(
+        *[c for c in ADS_COLUMNS if c not in ("batch_id", "active", "became_inactive")],
+        F.col("_f.batch").alias("batch_id"), F.col("_f.active").alias("active"),
+        F.col("_f.off").alias("became_inactive"),
+    ).select(*ADS_COLUMNS)
+
+
+def sweep_plan(pages: DataFrame, polls: DataFrame, poll_ids: list[int]) -> list[tuple[int, object]]:
+    """(poll, start time) of the given polls that may sweep: active-only and without error pages.
+
+    One small aggregate over the polls' pages; the result has one row per poll.
+    """
+    errors = (
+        parsed_pages(pages.filter(F.col("batch_id").isin(poll_ids)))
+        .groupBy("batch_id").agg(F.count_if(F.col("page.error").isNotNull()).alias("errors"))
+    )
+    rows = (
+        polls.filter(F.col("id").isin(poll_ids))
+        .groupBy("id").agg(F.bool_and("active_only").alias("active_only"), F.max("start_time").alias("start"))
+        .join(errors.withColumnRenamed("batch_id", "id"), "id", "left")
+        .collect()
+    )
+    ok = {int(r["id"]): r["start"] for r in rows if r["active_only"] and not r["errors"]}
+    return [(q, ok[q]) for q in sorted(poll_ids) if q in ok]
+
+
 def new_keywords(sightings: DataFrame, keywords: DataFrame) -> DataFrame:
     """Sighted (ad, term) pairs absent from the keyword table, with their first poll."""
     pairs = sightings.groupBy(F.col("id").alias("ad_id"), F.col("term").alias("keyword")).agg(

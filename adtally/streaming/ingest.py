@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.plans.merge import Archive, apply_poll, open_archive
+from adtally.plans.merge import Archive, apply_polls, open_archive
 from adtally.schemas import AD_PAGES
 from adtally.session import work_root
 from adtally.sources.pages import audit_pages
@@ -80,9 +80,8 @@ class PollIngest:
             return applied
         pages = self.landed()
         mark = Archive.read(self.store).applied_poll
-        for poll in complete_polls(pages, self.polls, self.terms, mark):
-            apply_poll(self.store, pages, self.polls, poll)
-            applied.append(poll)
+        applied = complete_polls(pages, self.polls, self.terms, mark)
+        apply_polls(self.store, pages, self.polls, applied)
         return applied
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
