@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.operators import affiliations as aff_ops
 from adtally.operators import checks, daily, delivery, funders, lookups, polls, previews, publish, rollups
@@ -262,8 +263,15 @@ def preview_demographic(spark: SparkSession, root: str) -> DataFrame:
 
 # Landed pages and poll merges
 
-POLL = 22          # first landed poll, used by the single-poll jobs
-SWEEP_POLL = 24    # poll whose liveness sweep the sweep jobs show
+def first_landed_poll(t: Tables) -> int:
+    """The first poll with landed pages above the stored state: the next one to merge."""
+    mark = t.ads.agg(F.coalesce(F.max("batch_id"), F.lit(0))).scalar()
+    return int(t.ad_pages.filter(F.col("batch_id") > mark).agg(F.min("batch_id")).first()[0])
+
+
+def latest_landed_poll(t: Tables) -> int:
+    """The newest poll with landed pages."""
+    return int(t.ad_pages.agg(F.max("batch_id")).first()[0])
 
 
 def read_ad_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -290,52 +298,55 @@ def demographic_shares(spark: SparkSession, root: str) -> DataFrame:
     return pages.demographic_shares(Tables(spark, root).ad_pages)
 
 
-def _classified(t: Tables, poll: int = POLL) -> DataFrame:
+def _classified(t: Tables, poll: int | None = None) -> DataFrame:
+    poll = first_landed_poll(t) if poll is None else poll
     sightings = polls.poll_sightings(t.ad_pages, poll)
     return polls.classify_sightings(sightings, t.ads, t.ad_regions, t.ad_demographics)
 
 
 def detect_changes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return polls.detect_changes(polls.poll_sightings(t.ad_pages, POLL), t.ads, t.ad_regions, t.ad_demographics)
+    poll = first_landed_poll(t)
+    return polls.detect_changes(polls.poll_sightings(t.ad_pages, poll), t.ads, t.ad_regions, t.ad_demographics)
 
 
 def upsert_ads(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return polls.upsert_ads(t.ads, polls.survivors(_classified(t)), POLL)
+    return polls.upsert_ads(t.ads, polls.survivors(_classified(t)))
 
 
 def replace_region_shares(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return polls.replace_region_shares(t.ad_regions, polls.survivors(_classified(t)), POLL)
+    return polls.replace_region_shares(t.ad_regions, polls.survivors(_classified(t)))
 
 
 def replace_demographic_shares(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return polls.replace_demographic_shares(t.ad_demographics, polls.survivors(_classified(t)), POLL)
+    return polls.replace_demographic_shares(t.ad_demographics, polls.survivors(_classified(t)))
 
 
 def supersede_ads(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    delta = polls.written_rows(polls.survivors(_classified(t)), POLL)
+    delta = polls.written_rows(polls.survivors(_classified(t)))
     return publish.supersede_ads(t.ads, delta)
 
 
 def seen_ads(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return polls.seen_ads(t.ads, polls.poll_sightings(t.ad_pages, SWEEP_POLL, keep_shares=False))
+    return polls.seen_ads(t.ads, polls.poll_sightings(t.ad_pages, latest_landed_poll(t), keep_shares=False))
 
 
 def unseen_ads(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return polls.unseen_ads(t.ads, polls.poll_sightings(t.ad_pages, SWEEP_POLL, keep_shares=False))
+    return polls.unseen_ads(t.ads, polls.poll_sightings(t.ad_pages, latest_landed_poll(t), keep_shares=False))
 
 
 def sweep_liveness(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    sightings = polls.poll_sightings(t.ad_pages, SWEEP_POLL, keep_shares=False)
-    may_sweep, start = polls.sweep_condition(t.ad_pages, t.polls, SWEEP_POLL)
-    return polls.sweep_liveness(t.ads, sightings, SWEEP_POLL, may_sweep, start)
+    poll = latest_landed_poll(t)
+    sightings = polls.poll_sightings(t.ad_pages, poll, keep_shares=False)
+    may_sweep, start = polls.sweep_condition(t.ad_pages, t.polls, poll)
+    return polls.sweep_liveness(t.ads, sightings, poll, may_sweep, start)
 
 
 def new_keywords(spark: SparkSession, root: str) -> DataFrame:

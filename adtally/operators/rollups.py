@@ -67,9 +67,13 @@ def top_ads(daily: DataFrame, ads: DataFrame, min_mid: float = DEFAULTS.creative
 
 
 def current_shares(shares: DataFrame) -> DataFrame:
-    """An ad's share rows carrying the greatest batch id among that ad's rows."""
-    latest = shares.groupBy("ad_id").agg(F.max("batch_id").alias("_latest"))
-    return shares.join(latest, "ad_id").filter(F.col("batch_id").eqNullSafe(F.col("_latest"))).drop("_latest")
+    """An ad's share rows carrying the greatest batch id among that ad's rows.
+
+    One window per ad id (a handful of rows each), so one shuffle and no self-join.
+    """
+    latest = F.max("batch_id").over(Window.partitionBy("ad_id"))
+    return shares.withColumn("_latest", latest).filter(
+        F.col("batch_id").eqNullSafe(F.col("_latest"))).drop("_latest")
 
 
 def _weighted_sum(measure: str):

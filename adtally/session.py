@@ -8,7 +8,6 @@ funder can hold a tenth of all ads), and timestamps stay wall-clock.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,15 +33,15 @@ def build_session(master: str = "local[*]", app: str = "adtally", **conf: str) -
 def work_root(spark: SparkSession) -> str:
     """The shared folder that checkpoints and intermediate tables go to.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only where the session has
-    none (a local test run) is a fresh folder made and set.
+    It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder
+    already set on the context). A job that needs one fails clearly when
+    neither is set, rather than writing to a machine-local folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="adtally-")
-        sc.setCheckpointDir(root)
-    elif not sc.getCheckpointDir():
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -50,12 +49,3 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the work root for one run's output."""
     return f"{work_root(spark)}/adtally/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of a URI, or None if it is remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)

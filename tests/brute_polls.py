@@ -179,7 +179,7 @@ class Archive:
                 ad.update(active=False, became_inactive=info["start_time"], batch_id=poll)
 
     def apply_all(self):
-        mark = max(r["batch_id"] for r in self.ads.values())
+        mark = max((r["batch_id"] for r in self.ads.values()), default=0)
         for poll in sorted({p["batch_id"] for p in self.pages if p["batch_id"] > mark}):
             self.upsert(poll)
             self.sweep(poll)

@@ -4,6 +4,7 @@ import pytest
 
 from adtally import jobs
 from adtally.schemas import ADS_COLUMNS
+from adtally.sources.tables import Tables
 from tests.brute_polls import Archive
 from tests.frames import assert_same_rows, spark_rows
 
@@ -13,22 +14,30 @@ def root(request, data_dir):
     return f"{data_dir}/{request.param}"
 
 
+def _first_poll(spark, root):
+    return jobs.first_landed_poll(Tables(spark, root))
+
+
+def _last_poll(spark, root):
+    return jobs.latest_landed_poll(Tables(spark, root))
+
+
 def test_detect_changes(spark, root):
-    statuses, _ = Archive(root).classify(jobs.POLL)
+    statuses, _ = Archive(root).classify(_first_poll(spark, root))
     want = [(lid, pos, ad, st) for (lid, pos), (ad, st) in statuses.items()]
     assert_same_rows(spark_rows(jobs.detect_changes(spark, root)), want, "detect_changes")
 
 
 def test_upsert_ads(spark, root):
     a = Archive(root)
-    a.upsert(jobs.POLL)
+    a.upsert(_first_poll(spark, root))
     want = [tuple(r[c] for c in ADS_COLUMNS) for r in a.ads.values()]
     assert_same_rows(spark_rows(jobs.upsert_ads(spark, root)), want, "upsert_ads")
 
 
 def test_replace_shares(spark, root):
     a = Archive(root)
-    a.upsert(jobs.POLL)
+    a.upsert(_first_poll(spark, root))
     want = [(r["ad_id"], r["region"], r["percentage"], r["batch_id"]) for r in a.regions]
     assert_same_rows(spark_rows(jobs.replace_region_shares(spark, root)), want, "regions")
     want = [(r["ad_id"], r["age"], r["gender"], r["percentage"], r["batch_id"]) for r in a.demographics]
@@ -37,7 +46,7 @@ def test_replace_shares(spark, root):
 
 def test_sweep_liveness(spark, root):
     a = Archive(root)
-    a.sweep(jobs.SWEEP_POLL)
+    a.sweep(_last_poll(spark, root))
     want = [tuple(r[c] for c in ADS_COLUMNS) for r in a.ads.values()]
     assert_same_rows(spark_rows(jobs.sweep_liveness(spark, root)), want, "sweep_liveness")
 
