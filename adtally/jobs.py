@@ -181,7 +181,10 @@ def ads_daily_agg(spark: SparkSession, root: str) -> DataFrame:
 
 def top_ads(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return rollups.top_ads(_daily(t), t.ads)
+    checks.assert_unique_ids(t.ads)
+    carry = {"creative_key": rollups.creative_key(), "snapshot_url": F.col("snapshot_url")}
+    fact = daily.daily_fact(t.ads, t.affiliations, t.exchange_rates, DEFAULTS.as_of, _now(), carry=carry)
+    return rollups.top_ads_from_fact(fact, t.ads)
 
 
 def regional_daily_spend(spark: SparkSession, root: str) -> DataFrame:

@@ -127,11 +127,16 @@ def routed_ads(ads: DataFrame, aff: DataFrame | None, settings: Settings = DEFAU
 def daily_fact(ads: DataFrame, aff: DataFrame, rates: DataFrame,
                as_of: dt.date = DEFAULTS.as_of, refreshed_at: dt.datetime | None = None,
                settings: Settings = DEFAULTS, fill: bool = True, labels: str = "collapsed",
-               since: dt.datetime | None = None) -> DataFrame:
-    """The daily fact with its ``route`` column (see the module docstring)."""
+               since: dt.datetime | None = None, carry: dict[str, Column] | None = None) -> DataFrame:
+    """The daily fact with its ``route`` column (see the module docstring).
+
+    ``carry`` adds per-ad columns (name to expression over the ads row) to
+    every ad-day, so a rollup needing them does not join the fact back to ads.
+    """
     first, last = calendar_bounds(ads)
     first = reported_first_day(first, settings.cutoff)
-    routed = with_delivery(routed_ads(ads, aff, settings, labels, since), as_of)
+    carried = ads if not carry else ads.withColumns(carry)
+    routed = with_delivery(routed_ads(carried, aff, settings, labels, since), as_of)
     days = explode_days(routed.withColumnRenamed("id", "ad_id"), first, last, day="delivery_day")
     rated = (
         days.filter(F.col("route") == "foreign")
@@ -144,7 +149,7 @@ def daily_fact(ads: DataFrame, aff: DataFrame, rates: DataFrame,
         "ad_id", "delivery_day", "funding_entity", "affiliation_party", "affiliation_brexit",
         "page_id", "page_name",
         *measures(F.col("gbp_value"), F.col("days_running"), fill=fill),
-        stamp.alias("added_date_time"), "batch_id", "route",
+        stamp.alias("added_date_time"), "batch_id", "route", *(carry or {}).keys(),
     )
 
 

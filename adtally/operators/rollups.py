@@ -38,17 +38,28 @@ def creative_key(columns=CREATIVE_COLUMNS):
 def top_ads(daily: DataFrame, ads: DataFrame, min_mid: float = DEFAULTS.creative_min_mid) -> DataFrame:
     """Identical creatives of a funder rolled up per day, kept when the day's mid spend is above ``min_mid``.
 
-    The shuffle carries a 64-character hash of the four texts instead of the
-    texts; the texts of surviving groups are fetched afterwards from one
-    representative ad. Page fields are independent minimums.
+    For a daily fact already written: each ad-day is joined to its ad's
+    creative hash and snapshot URL. ``top_ads_from_fact`` does the same
+    rollup on a fact that carries those columns.
     """
     creatives = ads.select(
         F.col("id").alias("ad_id"), creative_key().alias("creative_key"),
         F.col("snapshot_url"),
     )
     facts = daily.select("ad_id", *AGG_KEYS, "page_id", "page_name", *MEASURES)
+    return top_ads_from_fact(facts.join(creatives, "ad_id", "inner"), ads, min_mid)
+
+
+def top_ads_from_fact(facts: DataFrame, ads: DataFrame, min_mid: float = DEFAULTS.creative_min_mid) -> DataFrame:
+    """The creative rollup over ad-days that carry ``creative_key`` and ``snapshot_url``.
+
+    The shuffle carries a 64-character hash of the four texts instead of the
+    texts, after partial aggregation; the texts of surviving groups are
+    fetched afterwards from one representative ad. Page fields are
+    independent minimums.
+    """
     groups = (
-        facts.join(creatives, "ad_id", "inner")
+        facts
         .groupBy(*AGG_KEYS, "creative_key")
         .agg(
             *_sums(),
