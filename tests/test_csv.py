@@ -93,3 +93,24 @@ def test_label_sheet_with_bad_party_keeps_stored(spark, tmp_path):
     assert not load.accepted
     assert [r.funding_entity for r in load.labels.collect()] == ["Kept"]
     assert [r.affiliation_party for r in load.rejected.collect()] == ["Labour"]
+
+
+def test_read_affiliation_csv_file(spark, tmp_path):
+    from adtally.sources.sheets import read_affiliation_csv
+    path = tmp_path / "labels.csv"
+    path.write_text('spend,funding_entity,affiliation_party,affiliation_brexit\r\n3," Spaced ",,leave\r\n',
+                    encoding="utf-8")
+    rows = read_affiliation_csv(spark, str(path), dt.datetime(2019, 11, 1)).collect()
+    assert [(r.funding_entity, r.affiliation_party, r.affiliation_brexit) for r in rows] == [(" Spaced ", None, "leave")]
+    assert rows[0].date_added == dt.datetime(2019, 11, 1)
+
+
+def test_create_tables_then_merge_nothing(spark, tmp_path):
+    from adtally import jobs
+    from adtally.sources.create import create_tables
+    root = str(tmp_path / "fresh")
+    create_tables(spark, root, ["vote", "ballot box"], dt.datetime(2019, 8, 30))
+    create_tables(spark, root, ["vote"])
+    assert jobs.apply_landed_polls(spark, root).count() == 0
+    from adtally.sources.tables import Tables
+    assert sorted(r.term for r in Tables(spark, root).search_terms.collect()) == ["ballot box", "vote"]
