@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.affiliations import LABELS, collapse_affiliations, with_known_affiliation
+from adtally.operators.affiliations import LABELS, collapse_affiliations
 from adtally.settings import DEFAULTS
 
 
@@ -42,11 +42,23 @@ def funder_dimension(ads: DataFrame, aff: DataFrame,
     return large_funders(ads, min_spend).select("funding_entity").join(labels, "funding_entity", "left")
 
 
-def _count_groups_above(joined: DataFrame, min_spend: int) -> DataFrame:
+def _count_inflated_above(ads: DataFrame, label_rows: DataFrame, min_spend: int,
+                          require_label: bool = False) -> DataFrame:
+    """Funder groups whose spend, counted once per matching label row, is above ``min_spend``.
+
+    Joining every ad to k label rows and summing equals k times the funder's
+    own sum (once when k is 0), so spend is aggregated per funder first (a
+    partial aggregation, whatever a funder's share of ads) and only then
+    joined to the label counts. The NULL funder matches no label row.
+    """
+    counts = (
+        label_rows.filter(F.col("funding_entity").isNotNull())
+        .groupBy("funding_entity").agg(F.count(F.lit(1)).alias("_k"))
+    )
+    how = "inner" if require_label else "left"
     return (
-        joined.groupBy("funding_entity")
-        .agg(F.sum("spend_upper").alias("spend"))
-        .filter(F.col("spend") > min_spend)
+        funder_spend(ads).join(counts, "funding_entity", how)
+        .filter(F.col("total_spend_upper") * F.coalesce(F.col("_k"), F.lit(1)) > min_spend)
         .agg(F.count(F.lit(1)).alias("large_funders"))
     )
 
@@ -57,9 +69,7 @@ def count_large_funders(ads: DataFrame, aff: DataFrame,
 
     A funder with k label rows counts its spend k times; the NULL funder is a group.
     """
-    labels = aff.filter(F.col("funding_entity").isNotNull()).select("funding_entity")
-    joined = ads.select("funding_entity", "spend_upper").join(labels, "funding_entity", "left")
-    return _count_groups_above(joined, min_spend)
+    return _count_inflated_above(ads, aff, min_spend)
 
 
 def count_large_affiliated(ads: DataFrame, aff: DataFrame, strict: bool = False,
@@ -69,13 +79,8 @@ def count_large_affiliated(ads: DataFrame, aff: DataFrame, strict: bool = False,
     With ``strict`` False the label test sits in the join and removes no
     funder; with ``strict`` True only funders having such a row count.
     """
-    joined = with_known_affiliation(ads.select("funding_entity", "spend_upper"), aff)
-    if strict:
-        known = aff.filter(
-            F.col("affiliation_party").isNotNull() | F.col("affiliation_brexit").isNotNull()
-        ).select("funding_entity")
-        joined = joined.join(known, "funding_entity", "left_semi")
-    return _count_groups_above(joined, min_spend)
+    known = aff.filter(F.col("affiliation_party").isNotNull() | F.col("affiliation_brexit").isNotNull())
+    return _count_inflated_above(ads, known, min_spend, require_label=strict)
 
 
 def unlabelled_big_spenders(ads: DataFrame, aff: DataFrame,
