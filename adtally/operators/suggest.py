@@ -1,7 +1,8 @@
 """Suggest party and stance labels for large funders nobody has labelled yet.
 
-A multinomial naive Bayes over the words of each funder's ads (the four
-creative texts and the page name), trained on the hand-labelled funders.
+A multinomial naive Bayes over the words of each funder's ads (the funder
+name as written on the ad, the four creative texts and the page name),
+trained on the hand-labelled funders.
 Everything is a Spark aggregation or equi-join: word counts per funder,
 word counts per class, and per-class constants. The candidate classes are
 the fixed party and stance lists, attached by exploding a literal array,
@@ -17,7 +18,7 @@ from adtally.operators.affiliations import collapse_affiliations
 from adtally.operators.funders import funder_spend
 from adtally.settings import DEFAULTS, PARTIES, STANCES
 
-TEXT_COLUMNS = ["creative_body", "creative_link_caption", "creative_link_description",
+TEXT_COLUMNS = ["funding_entity", "creative_body", "creative_link_caption", "creative_link_description",
                 "creative_link_title", "page_name"]
 
 
