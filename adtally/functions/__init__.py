@@ -104,6 +104,18 @@ def currently_running(stop: ColumnLike, active: ColumnLike, as_of: dt.date | Col
     return live & (stop_d.isNull() | (stop_d > as_of_c))
 
 
+def wall_time(value: dt.datetime | None) -> Column:
+    """A wall-clock timestamp literal that keeps its digits whatever the session time zone.
+
+    A Python datetime passed to ``lit`` becomes an instant, and casting that
+    to a wall-clock timestamp shifts it by the session's zone; going through
+    text does not.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def run_clock(now: dt.datetime, days_back: int = 0) -> Column:
     """A fixed clock for stamps and look-backs, injected by the caller."""
-    return F.lit(now - dt.timedelta(days=days_back)).cast("timestamp_ntz")
+    return wall_time(now - dt.timedelta(days=days_back))

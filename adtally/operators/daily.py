@@ -95,7 +95,7 @@ def routed_ads(ads: DataFrame, aff: DataFrame | None, settings: Settings = DEFAU
     no labels.
     """
     base = settings.base_currency
-    scope = ads if since is None else ads.filter(F.col("capture_date_time") > F.lit(since))
+    scope = ads if since is None else ads.filter(F.col("capture_date_time") > AF.wall_time(since))
     large = large_funders(ads, settings.large_funder_min_spend).select("funding_entity")
     if labels is None:
         dim = ads.sparkSession.createDataFrame(
@@ -144,7 +144,7 @@ def daily_fact(ads: DataFrame, aff: DataFrame, rates: DataFrame,
               ["currency", "delivery_day"], "inner")
     )
     local = days.filter(F.col("route") != "foreign").withColumn("gbp_value", F.lit(1.0))
-    stamp = F.lit(refreshed_at).cast("timestamp_ntz") if refreshed_at else F.localtimestamp()
+    stamp = AF.wall_time(refreshed_at) if refreshed_at else F.localtimestamp()
     return local.unionByName(rated).select(
         "ad_id", "delivery_day", "funding_entity", "affiliation_party", "affiliation_brexit",
         "page_id", "page_name",
@@ -207,7 +207,7 @@ def _demographic_days(ads: DataFrame, aff: DataFrame, rates: DataFrame, demograp
     first, last = calendar_bounds(ads)
     scope = ads.filter(F.col("currency").isNotNull())
     if since is not None:
-        scope = scope.filter(F.col("capture_date_time") > F.lit(since))
+        scope = scope.filter(F.col("capture_date_time") > AF.wall_time(since))
     labels = aff.filter(F.col("funding_entity").isNotNull()).select(
         "funding_entity", "affiliation_party", "affiliation_brexit")
     scope = with_delivery(scope, as_of).withColumnRenamed("id", "ad_id")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally import functions as AF
 from adtally.operators.delivery import expand_days
 from adtally.schemas import CREATIVE_COLUMNS
 from adtally.settings import DEFAULTS
@@ -38,7 +39,7 @@ def with_creative(daily: DataFrame, ads: DataFrame) -> DataFrame:
 
 def captured_since(ads: DataFrame, since: dt.datetime = dt.datetime(2019, 11, 20)) -> DataFrame:
     """Ads written strictly after ``since``: the scope of an incremental refresh."""
-    return ads.filter(F.col("capture_date_time") > F.lit(since).cast("timestamp_ntz"))
+    return ads.filter(F.col("capture_date_time") > AF.wall_time(since))
 
 
 def select_ads(ads: DataFrame, terms: DataFrame, status: str = "ACTIVE") -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally import functions as AF
 from adtally.schemas import ADS_COLUMNS, COMPARED_COLUMNS
 from adtally.sources.pages import (
     ORDER_COLUMNS, PAGE_COLUMNS, flatten_sightings, parsed_pages, raw_sightings,
@@ -202,7 +203,7 @@ def sweep_decision(pages: DataFrame, polls: DataFrame, poll: int) -> tuple[Colum
         F.bool_and("active_only").alias("active_only"), F.max("start_time").alias("start"),
     ).select("active_only", "start", poll_errors(pages, poll).alias("errors")).first()
     ok = bool(row["active_only"]) and row["errors"] == 0
-    return F.lit(ok), F.lit(row["start"]).cast("timestamp_ntz")
+    return F.lit(ok), AF.wall_time(row["start"])
 
 
 def sweep_liveness(ads: DataFrame, sightings: DataFrame, poll: int, may_sweep: Column,
@@ -239,7 +240,7 @@ def sweep_many(ads: DataFrame, sightings: DataFrame, sweeps: list[tuple[int, obj
         return ads.select(*ADS_COLUMNS)
     seen = sightings.groupBy("id").agg(F.collect_set("batch_id").alias("_seen"))
     steps = F.array(*[F.struct(F.lit(q).cast("long").alias("poll"),
-                               F.lit(start).cast("timestamp_ntz").alias("start")) for q, start in sweeps])
+                               AF.wall_time(start).alias("start")) for q, start in sweeps])
     init = F.struct(F.col("active").alias("active"), F.col("became_inactive").alias("off"),
                     F.col("batch_id").alias("batch"))
     first_batch = F.col("batch_id")

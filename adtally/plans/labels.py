@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally import functions as AF
 from adtally.operators.affiliations import check_domains
 from adtally.session import fresh_folder
 from adtally.sources.sheets import latest_upload, parse_sheet_files
@@ -35,7 +36,7 @@ def load_affiliation_sheet(spark: SparkSession, sheets: DataFrame, stored: DataF
     rejected = check_domains(rows)
     accepted = rejected.limit(1).count() == 0
     if accepted:
-        labels = rows.withColumn("date_added", F.lit(loaded_at).cast("timestamp_ntz"))
+        labels = rows.withColumn("date_added", AF.wall_time(loaded_at))
     else:
         labels = stored.select("funding_entity", "affiliation_party", "affiliation_brexit", "date_added")
     return LabelLoad(accepted, labels, rejected)
