@@ -13,19 +13,19 @@ from adtally.settings import DEFAULTS, Settings
 
 
 def calendar_bounds(ads: DataFrame) -> tuple[Column, Column]:
-    """First and last calendar day as scalar subqueries over ``ads``.
+    """First and last calendar day, as date literals.
 
     The calendar runs from the earliest start date up to the day before the
-    latest stop date; ads without a stop are ignored for the end. Both are
-    NULL-safe: an archive with no stop at all gives an empty calendar.
-    The bounds are one-row aggregates that Spark evaluates once and
-    inlines as constants, so no calendar table is joined.
+    latest stop date; ads without a stop are ignored for the end. An archive
+    with no stop at all gives NULL bounds, that is an empty calendar. The
+    bounds are one aggregate over two columns, computed once and inlined,
+    so no calendar table is joined and the scan is not repeated per use.
     """
-    bounds = ads.agg(
+    row = ads.agg(
         F.min(AF.to_day("delivery_start_time")).alias("lo"),
         F.date_sub(F.max(AF.to_day("delivery_stop_time")), 1).alias("last"),
-    )
-    return bounds.select("lo").scalar(), bounds.select("last").scalar()
+    ).first()
+    return F.lit(row["lo"]).cast("date"), F.lit(row["last"]).cast("date")
 
 
 def day_calendar(ads: DataFrame) -> DataFrame:

@@ -87,3 +87,11 @@ def test_branches_partition_the_fact(inputs, fact):
 def test_unclipped_gbp_ad_sums_to_lifetime(fact):
     total = fact.filter("ad_id = 1").agg(F.sum("spend_gbp_mid")).first()[0]
     assert total == pytest.approx((9000 + 9999) / 2)
+
+
+def test_no_stop_time_gives_empty_calendar(inputs):
+    ads, aff, rates = inputs
+    open_ended = ads.withColumn("delivery_stop_time", F.lit(None).cast("timestamp_ntz"))
+    assert delivery.day_calendar(open_ended).count() == 0
+    assert daily.ads_daily(open_ended, aff, rates, golden.AS_OF, NOW).count() == 0
+    assert delivery.expand_days(open_ended, golden.AS_OF).count() == 0
