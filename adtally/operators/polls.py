@@ -302,6 +302,11 @@ def sighting_log(sightings: DataFrame) -> DataFrame:
     return sightings.select("batch_id", F.col("id").alias("ad_id"))
 
 
+def next_poll_id(polls: DataFrame) -> int:
+    """The number a new poll takes: one above the greatest in the ledger (1 for an empty ledger)."""
+    return int(polls.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]) + 1
+
+
 def poll_ledger(pages: DataFrame, polls: DataFrame) -> DataFrame:
     """Ledger rows (id, start, end, active-only) of the polls that have landed pages."""
     landed = pages.select(F.col("batch_id").alias("id")).distinct()

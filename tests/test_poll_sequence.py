@@ -87,3 +87,11 @@ def test_sequence_keywords(spark, root):
     pairs = {(r.ad_id, r.keyword, r.batch_id) for r in jobs.accumulate_keywords(spark, root).collect()}
     assert pairs == {(10, "vote", 1), (10, "poll", 1), (20, "vote", 1), (30, "poll", 1),
                      (30, "vote", 3), (20, "poll", 3)}
+
+
+def test_next_poll_id(spark, root):
+    from adtally.operators.polls import next_poll_id
+    from adtally.sources.tables import Tables
+    t = Tables(spark, root)
+    assert next_poll_id(t.polls) == 5
+    assert next_poll_id(t.polls.limit(0)) == 1
