@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -49,3 +50,18 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the work root for one run's output."""
     return f"{work_root(spark)}/adtally/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` checkpointed to the cluster's checkpoint folder, computed only once.
+
+    The frame is cached while the checkpoint is written (an eager checkpoint
+    of an uncached frame computes it twice), then released. The checkpoint
+    files cut lineage and sit in the shared folder, so a lost executor does
+    not recompute the frame's inputs.
+    """
+    work_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
