@@ -7,8 +7,9 @@ days are not redistributed); spend is converted at that day's rate.
 
 Plan shape: the funder threshold and labels are joined to ads *before* the
 day expansion, the expansion is a linear ``explode(sequence(...))`` with the
-calendar bounds inlined as scalar subqueries, and only foreign ad-days join
-the rate table. Anonymous ads never enter the funder join, so the NULL
+calendar bounds inlined as literals, and the day's rate is looked up in the
+same pass from a broadcast of the (size-checked) rate table, keyed only for
+foreign ad-days. Anonymous ads never enter the funder join, so the NULL
 funder (a hot key) is never shuffled on.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from adtally import functions as AF
 from adtally.operators.affiliations import collapse_affiliations, distinct_affiliations
-from adtally.operators.delivery import calendar_bounds, explode_days
+from adtally.operators.delivery import calendar_bounds, explode_days, route_column
 from adtally.operators.funders import large_funders
 from adtally.settings import DEFAULTS, Settings
 
@@ -40,6 +41,37 @@ def rates_by_day(rates: DataFrame) -> DataFrame:
     return rates.groupBy("currency", "rate_date").agg(F.max("gbp_value").alias("gbp_value"))
 
 
+def with_day_rate(days: DataFrame, rates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Ad-days with ``gbp_value``: the day's rate for foreign ad-days (those without one
+    are dropped), 1 for the others.
+
+    The rate table has one row per currency and day, so it stays small; its
+    row count is checked and, under ``settings.rate_broadcast_max_rows``, it
+    is broadcast and joined in the same pass, keyed only for foreign rows so
+    GBP ad-days never meet a hot key. Beyond the bound only the foreign
+    ad-days are joined, by a shuffle on (currency, day).
+    """
+    keyed = rates_by_day(rates).select(
+        F.col("currency").alias("_rate_currency"), F.col("rate_date").alias("_rate_day"), "gbp_value")
+    foreign = F.col("route") == "foreign"
+    if keyed.count() <= settings.rate_broadcast_max_rows:
+        joined = days.join(
+            F.broadcast(keyed),
+            (F.when(foreign, F.col("currency")) == F.col("_rate_currency"))
+            & (F.col("delivery_day") == F.col("_rate_day")),
+            "left",
+        )
+        return (
+            joined.filter(~foreign | F.col("_rate_currency").isNotNull())
+            .withColumn("gbp_value", F.when(foreign, F.col("gbp_value")).otherwise(F.lit(1.0)))
+            .drop("_rate_currency", "_rate_day")
+        )
+    rated = days.filter(foreign).join(
+        keyed, (F.col("currency") == F.col("_rate_currency")) & (F.col("delivery_day") == F.col("_rate_day")),
+        "inner").drop("_rate_currency", "_rate_day")
+    return days.filter(~foreign).withColumn("gbp_value", F.lit(1.0)).unionByName(rated)
+
+
 def reported_first_day(first: Column, cutoff: dt.date) -> Column:
     """First reported day: the later of the calendar start and the day after the cutoff."""
     return F.when(first.isNotNull(), F.greatest(first, F.lit(cutoff + dt.timedelta(days=1))))
@@ -90,7 +122,9 @@ def routed_ads(ads: DataFrame, aff: DataFrame | None, settings: Settings = DEFAU
 
     Large named funders (threshold over all ads) keep their GBP ads as
     ``base`` and other non-NULL currencies as ``foreign``; GBP ads without a
-    funder are ``anonymous``. ``labels`` picks collapsed labels (one row per
+    funder are ``anonymous``. The funder dimension's row count is checked:
+    under ``settings.funder_broadcast_max_rows`` it is broadcast and ads are
+    read once; beyond it named and anonymous ads are routed separately. ``labels`` picks collapsed labels (one row per
     ad), raw label rows or distinct label rows (k rows per ad), or None for
     no labels.
     """
@@ -109,10 +143,16 @@ def routed_ads(ads: DataFrame, aff: DataFrame | None, settings: Settings = DEFAU
         dim = distinct_affiliations(aff).filter(F.col("funding_entity").isNotNull())
     else:
         raise ValueError(f"unknown label mode {labels!r}")
-    dim = large.join(dim, "funding_entity", "left")
+    dim = large.join(dim, "funding_entity", "left").withColumn("_large", F.lit(True))
+    if dim.count() <= settings.funder_broadcast_max_rows:
+        # One pass over ads: a broadcast hash join has no trouble with NULL or hot funders.
+        joined = scope.join(F.broadcast(dim), "funding_entity", "left")
+        route = route_column(F.coalesce(F.col("_large"), F.lit(False)), F.col("funding_entity"),
+                             F.col("currency"), base)
+        return joined.withColumn("route", route).filter(F.col("route") != "dropped").drop("_large")
     named = (
         scope.filter(F.col("funding_entity").isNotNull() & F.col("currency").isNotNull())
-        .join(dim, "funding_entity", "inner")
+        .join(dim.drop("_large"), "funding_entity", "inner")
         .withColumn("route", F.when(F.col("currency") == base, "base").otherwise("foreign"))
     )
     anonymous = (
@@ -138,14 +178,9 @@ def daily_fact(ads: DataFrame, aff: DataFrame, rates: DataFrame,
     carried = ads if not carry else ads.withColumns(carry)
     routed = with_delivery(routed_ads(carried, aff, settings, labels, since), as_of)
     days = explode_days(routed.withColumnRenamed("id", "ad_id"), first, last, day="delivery_day")
-    rated = (
-        days.filter(F.col("route") == "foreign")
-        .join(rates_by_day(rates).withColumnRenamed("rate_date", "delivery_day"),
-              ["currency", "delivery_day"], "inner")
-    )
-    local = days.filter(F.col("route") != "foreign").withColumn("gbp_value", F.lit(1.0))
+    rated = with_day_rate(days, rates, settings)
     stamp = AF.wall_time(refreshed_at) if refreshed_at else F.localtimestamp()
-    return local.unionByName(rated).select(
+    return rated.select(
         "ad_id", "delivery_day", "funding_entity", "affiliation_party", "affiliation_brexit",
         "page_id", "page_name",
         *measures(F.col("gbp_value"), F.col("days_running"), fill=fill),

@@ -34,6 +34,14 @@ class Settings:
     as_of: dt.date = dt.date(2019, 12, 6)
     # Largest number of data rows in one exported CSV part.
     export_part_rows: int = 10_000
+    # Daily rates (one row per currency and day) are broadcast to the ad-days
+    # when there are at most this many; beyond it only foreign ad-days are
+    # shuffled to meet them.
+    rate_broadcast_max_rows: int = 2_000_000
+    # The large-funder dimension (one row per large funder and label row) is
+    # broadcast to ads when it has at most this many rows; beyond it named and
+    # anonymous ads are routed separately so the NULL funder is never shuffled.
+    funder_broadcast_max_rows: int = 1_000_000
 
     def with_(self, **changes) -> "Settings":
         return replace(self, **changes)

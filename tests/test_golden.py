@@ -95,3 +95,16 @@ def test_no_stop_time_gives_empty_calendar(inputs):
     assert delivery.day_calendar(open_ended).count() == 0
     assert daily.ads_daily(open_ended, aff, rates, golden.AS_OF, NOW).count() == 0
     assert delivery.expand_days(open_ended, golden.AS_OF).count() == 0
+
+
+def test_fact_without_broadcasts_is_the_same(inputs, fact):
+    ads, aff, rates = inputs
+    shuffled = daily.ads_daily(ads, aff, rates, golden.AS_OF, NOW,
+                               golden_settings(rate_broadcast_max_rows=0, funder_broadcast_max_rows=0))
+    cols = [c for c in fact.columns if c != "added_date_time"]
+    assert sorted(map(tuple, shuffled.select(*cols).collect())) == sorted(map(tuple, fact.select(*cols).collect()))
+
+
+def golden_settings(**changes):
+    from adtally.settings import DEFAULTS
+    return DEFAULTS.with_(**changes)
