@@ -254,12 +254,8 @@ def _demographic_days(ads: DataFrame, aff: DataFrame, rates: DataFrame, demograp
     if any_rate_date:
         rated = days.join(rates.select("currency", "gbp_value"), "currency", "inner")
     else:
-        keyed = rates_by_day(rates).withColumnRenamed("rate_date", "delivery_day")
-        rated = (
-            days.filter(F.col("currency") != base)
-            .join(keyed, ["currency", "delivery_day"], "inner")
-            .unionByName(days.filter(F.col("currency") == base).withColumn("gbp_value", F.lit(1.0)))
-        )
+        routed = days.withColumn("route", F.when(F.col("currency") != base, "foreign").otherwise("base"))
+        rated = with_day_rate(routed, rates, settings).drop("route")
     shares = demographics.select(F.col("ad_id"), "age", "gender", "percentage")
     joined = rated.join(shares, "ad_id", "inner").join(labels, "funding_entity", "left")
     return joined.select(
