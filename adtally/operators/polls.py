@@ -227,18 +227,10 @@ def sweep_liveness(ads: DataFrame, sightings: DataFrame, poll: int, may_sweep: C
     ).select(*ADS_COLUMNS)
 
 
-def sweep_many(ads: DataFrame, sightings: DataFrame, sweeps: list[tuple[int, object]]) -> DataFrame:
-    """Apply the liveness sweeps of several polls, in poll order, in one pass.
-
-    ``sweeps`` lists (poll, start time) of the polls allowed to sweep. A sweep
-    only acts on ads whose batch id is not above its poll, so an ad written
-    by a later poll ignores the earlier sweeps. The fold runs per row over
-    that short list, with the ad's sighted polls as an array, so no
-    ad-by-poll rows are formed.
-    """
+def _fold_sweeps(ads: DataFrame, sweeps: list[tuple[int, object]]) -> DataFrame:
+    """Fold the sweeps over rows carrying ``_seen`` (the polls each ad was sighted in)."""
     if not sweeps:
         return ads.select(*ADS_COLUMNS)
-    seen = sightings.groupBy("id").agg(F.collect_set("batch_id").alias("_seen"))
     steps = F.array(*[F.struct(F.lit(q).cast("long").alias("poll"),
                                AF.wall_time(start).alias("start")) for q, start in sweeps])
     init = F.struct(F.col("active").alias("active"), F.col("became_inactive").alias("off"),
@@ -258,7 +250,7 @@ def sweep_many(ads: DataFrame, sightings: DataFrame, sweeps: list[tuple[int, obj
             .otherwise(acc)
         )
 
-    folded = ads.join(seen, "id", "left").withColumn("_f", F.aggregate(steps, init, step))
+    folded = ads.withColumn("_f", F.aggregate(steps, init, step))
     return folded.select(
         *[c for c in ADS_COLUMNS if c not in ("batch_id", "active", "became_inactive")],
         F.col("_f.batch").alias("batch_id"), F.col("_f.active").alias("active"),
@@ -266,6 +258,33 @@ def sweep_many(ads: DataFrame, sightings: DataFrame, sweeps: list[tuple[int, obj
     ).select(*ADS_COLUMNS)
 
 
+def merge_ads(ads: DataFrame, surv: DataFrame, sightings: DataFrame,
+              sweeps: list[tuple[int, object]]) -> DataFrame:
+    """The ads table after the upsert and the liveness sweeps of one or more polls.
+
+    Per id, the poll facts (the written row, if any, and the polls it was
+    sighted in) are one small table joined to ads once, so the stored table
+    is read and joined a single time; adaptive execution can broadcast the
+    facts when a run touches few ads. New ids are found with an anti-join on
+    ids alone. Sweeps then fold per row in poll order: a sweep only acts on
+    an ad whose batch id is not above its poll, so an ad written by a later
+    poll ignores the earlier sweeps, and no ad-by-poll rows are formed.
+    """
+    fields = [c for c in ADS_COLUMNS if c != "id"]
+    written = written_rows(surv).select("id", F.struct(*fields).alias("_w"))
+    seen = sightings.groupBy("id").agg(F.collect_set("batch_id").alias("_seen"))
+    facts = written.join(seen, "id", "full")
+    stored = ads.join(facts, "id", "left").select(
+        "id", *[F.when(F.col("_w").isNotNull(), F.col("_w")[c]).otherwise(F.col(c)).alias(c) for c in fields],
+        "_seen")
+    added = (
+        facts.filter(F.col("_w").isNotNull())
+        .join(ads.select("id"), "id", "left_anti")
+        .select("id", *[F.col("_w")[c].alias(c) for c in fields], "_seen")
+    )
+    return _fold_sweeps(stored.unionByName(added), sweeps)
+
+
 def sweep_plan(pages: DataFrame, polls: DataFrame, poll_ids: list[int]) -> list[tuple[int, object]]:
     """(poll, start time) of the given polls that may sweep: active-only and without error pages.
 
