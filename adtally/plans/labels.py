@@ -28,11 +28,16 @@ def load_affiliation_sheet(spark: SparkSession, sheets: DataFrame, stored: DataF
     """Parse the latest upload and validate every party and stance before anything is written.
 
     Any label outside the allowed lists rejects the whole upload; the stored
-    dimension is then kept as it is. Accepted rows keep repeats and are
+    dimension is then kept as it is, as it is when there is no upload at all. Accepted rows keep repeats and are
     stamped with ``loaded_at``.
     """
+    files = latest_upload(sheets)
+    if files.limit(1).count() == 0:
+        # Nothing was uploaded: keep the stored dimension.
+        kept = stored.select("funding_entity", "affiliation_party", "affiliation_brexit", "date_added")
+        return LabelLoad(False, kept, kept.limit(0).drop("date_added"))
     landing = landing or fresh_folder(spark, "label-sheets")
-    rows = parse_sheet_files(spark, latest_upload(sheets), landing).cache()
+    rows = parse_sheet_files(spark, files, landing).cache()
     rejected = check_domains(rows)
     accepted = rejected.limit(1).count() == 0
     if accepted:

@@ -114,3 +114,11 @@ def test_create_tables_then_merge_nothing(spark, tmp_path):
     assert jobs.apply_landed_polls(spark, root).count() == 0
     from adtally.sources.tables import Tables
     assert sorted(r.term for r in Tables(spark, root).search_terms.collect()) == ["ballot box", "vote"]
+
+
+def test_no_upload_keeps_stored_labels(spark, tmp_path):
+    stored = spark.createDataFrame([("Kept", "snp", None, dt.datetime(2019, 1, 1))], AFFILIATIONS)
+    load = load_affiliation_sheet(spark, _sheets(spark, []), stored, dt.datetime(2019, 11, 2),
+                                  landing=str(tmp_path / "land"))
+    assert not load.accepted
+    assert [r.funding_entity for r in load.labels.collect()] == ["Kept"]
