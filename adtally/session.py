@@ -7,7 +7,6 @@ funder can hold a tenth of all ads), and timestamps stay wall-clock.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark import StorageLevel
