@@ -445,3 +445,7 @@ def suggest_funder_affiliation(spark: SparkSession, root: str) -> DataFrame:
 def funder_name_variants(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return funders.funder_name_variants(t.ads, t.affiliations)
+
+
+def party_daily_share(spark: SparkSession, root: str) -> DataFrame:
+    return rollups.party_daily_share(_daily(Tables(spark, root)))

@@ -221,3 +221,20 @@ def creative_reuse(ads: DataFrame) -> DataFrame:
     return groups.join(texts, "_rep", "inner").select(
         *CREATIVE_COLUMNS, "ads", "funders", "anonymous_ads", "total_spend_upper", "first_start",
     )
+
+
+def party_daily_share(daily: DataFrame) -> DataFrame:
+    """Each party's mid spend per day and its share of that day's total (NULL party a group).
+
+    Pre-aggregated to one row per (day, party) before the per-day window, so
+    a window partition holds a handful of rows however many ads ran.
+    """
+    per_party = daily.groupBy("delivery_day", "affiliation_party").agg(
+        F.coalesce(F.sum("spend_gbp_mid"), F.lit(0.0)).alias("spend_gbp_mid"),
+        F.count_distinct("ad_id").alias("ads"),
+    )
+    day_total = F.sum("spend_gbp_mid").over(Window.partitionBy("delivery_day"))
+    return per_party.select(
+        "delivery_day", "affiliation_party", "spend_gbp_mid",
+        F.when(day_total > 0, F.col("spend_gbp_mid") / day_total).alias("share_of_day"), "ads",
+    )
