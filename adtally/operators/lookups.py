@@ -42,12 +42,16 @@ def captured_since(ads: DataFrame, since: dt.datetime = dt.datetime(2019, 11, 20
     return ads.filter(F.col("capture_date_time") > AF.wall_time(since))
 
 
-def select_ads(ads: DataFrame, terms: DataFrame, status: str = "ACTIVE") -> DataFrame:
+def select_ads(ads: DataFrame, terms: DataFrame, status: str = "ACTIVE",
+               max_broadcast_terms: int = 100_000) -> DataFrame:
     """Ads whose creative body contains a search term, case-insensitively, once per ad and term.
 
-    The term list is small and fixed by the poller, so each ad is matched
-    against all distinct terms inside its own task (a broadcast nested-loop
-    join of a tiny list against ads, with no shuffle of ads).
+    The term list is configuration and normally small: after a count check
+    it is broadcast and each ad is matched against every term inside its own
+    task, with no shuffle of ads. Beyond ``max_broadcast_terms`` the match
+    becomes an equi-join: for each distinct term length, every substring of
+    that length of the body is joined to the terms of that length, which is
+    exact and shuffles on the substring.
     """
     if status not in ("ACTIVE", "ALL"):
         raise ValueError(f"status must be ACTIVE or ALL, not {status!r}")
@@ -56,7 +60,19 @@ def select_ads(ads: DataFrame, terms: DataFrame, status: str = "ACTIVE") -> Data
         scope = scope.filter(~F.col("active").eqNullSafe(F.lit(False)))
     bodies = scope.select("id", F.lower("creative_body").alias("_body"))
     distinct_terms = terms.filter(F.col("term").isNotNull()).select("term").distinct()
-    return (
-        bodies.join(F.broadcast(distinct_terms), F.col("_body").contains(F.lower(F.col("term"))), "inner")
-        .select("id", "term")
-    )
+    keyed = distinct_terms.select("term", F.lower("term").alias("_key"), F.length(F.lower("term")).alias("_len"))
+    if keyed.count() <= max_broadcast_terms:
+        return (
+            bodies.join(F.broadcast(keyed), F.col("_body").contains(F.col("_key")), "inner")
+            .select("id", "term")
+        )
+    lengths = sorted(r[0] for r in keyed.select("_len").distinct().collect() if r[0])
+    parts = []
+    for n in lengths:
+        windows = F.expr(f"transform(sequence(1, greatest(length(_body) - {n} + 1, 0)), i -> substring(_body, i, {n}))")
+        grams = bodies.select("id", F.explode(windows).alias("_key")).filter(F.length("_key") == n)
+        parts.append(grams.join(keyed.filter(F.col("_len") == n), "_key", "inner").select("id", "term"))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    return found.distinct()

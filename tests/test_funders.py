@@ -32,3 +32,12 @@ def test_counts(spark, data_dir, folder):
     assert count_large_funders(t.ads, t.affiliations).first()[0] == _brute(root, False, False)
     assert count_large_affiliated(t.ads, t.affiliations).first()[0] == _brute(root, True, False)
     assert count_large_affiliated(t.ads, t.affiliations, strict=True).first()[0] == _brute(root, True, True)
+
+
+def test_select_ads_substring_join_equals_broadcast(spark, data_dir):
+    from adtally.operators.lookups import select_ads
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    for status in ("ACTIVE", "ALL"):
+        broadcast = sorted(map(tuple, select_ads(t.ads, t.search_terms, status).collect()))
+        joined = sorted(map(tuple, select_ads(t.ads, t.search_terms, status, max_broadcast_terms=0).collect()))
+        assert broadcast == joined and len(broadcast) > 0
