@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from adtally.plans.merge import Archive, apply_polls, open_archive
 from adtally.schemas import AD_PAGES
 from adtally.session import work_root
-from adtally.sources.pages import audit_pages
+from adtally.sources.pages import parsed_pages
 from adtally.sources.store import VersionedStore
 
 
@@ -34,9 +34,15 @@ def complete_polls(pages: DataFrame, polls: DataFrame, terms: DataFrame, after:
     Only the run of complete polls directly following ``after`` counts: a
     poll waits while any lower landed poll is incomplete.
     """
-    walks = audit_pages(pages.filter(F.col("batch_id") > F.lit(after)))
+    walks = (
+        parsed_pages(pages.filter(F.col("batch_id") > F.lit(after)))
+        .groupBy("batch_id", "term").agg(
+            F.bool_or(F.col("page.error").isNotNull()).alias("has_error"),
+            F.max_by(F.col("page.data").isNotNull() & F.col("page.paging.next").isNull(), "page_no").alias("ends"),
+        )
+    )
     per_poll = walks.groupBy("batch_id").agg(
-        F.bool_and(F.col("complete") | F.col("error_message").isNotNull()).alias("walks_ended"),
+        F.bool_and(F.col("has_error") | F.col("ends")).alias("walks_ended"),
         F.collect_set("term").alias("walked"),
     )
     expected = (
