@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from adtally.plans.export import export_ads_delta, export_funder_worksheet
@@ -122,3 +124,36 @@ def test_no_upload_keeps_stored_labels(spark, tmp_path):
                                   landing=str(tmp_path / "land"))
     assert not load.accepted
     assert [r.funding_entity for r in load.labels.collect()] == ["Kept"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_label_sheet_matches_python_csv(spark, data_dir, folder, tmp_path):
+    import csv
+    import io
+
+    import pyarrow.parquet as pq
+
+    from adtally.settings import PARTIES, STANCES
+    from adtally.sources.tables import Tables
+
+    root = f"{data_dir}/{folder}"
+    sheets = pq.read_table(f"{root}/affiliation_sheets.parquet").to_pylist()
+    latest = max(s["upload_no"] for s in sheets)
+    rows = []
+    for s in sheets:
+        if s["upload_no"] != latest:
+            continue
+        records = list(csv.reader(io.StringIO(s["body"], newline="")))[1:]
+        for rec in records:
+            if not rec:
+                continue
+            fields = (rec + [""] * 4)[1:4]
+            rows.append(tuple(f if f != "" else None for f in fields))
+    bad = [r for r in rows if (r[1] is not None and r[1] not in PARTIES) or (r[2] is not None and r[2] not in STANCES)]
+    t = Tables(spark, root)
+    load = load_affiliation_sheet(spark, t.affiliation_sheets, t.affiliations, dt.datetime(2019, 12, 1),
+                                  landing=str(tmp_path / "land"))
+    assert load.accepted == (not bad)
+    if load.accepted:
+        got = [tuple(r) for r in load.labels.select("funding_entity", "affiliation_party", "affiliation_brexit").collect()]
+        assert sorted(got, key=str) == sorted(rows, key=str)
