@@ -187,14 +187,24 @@ def top_ads(spark: SparkSession, root: str) -> DataFrame:
     return rollups.top_ads_from_fact(fact, t.ads)
 
 
+def _fact_with(t: Tables, per_ad: DataFrame, column: str) -> DataFrame:
+    """The daily fact with a per-ad array column attached before the day expansion,
+    so a rollup over it needs no join of ad-days."""
+    checks.assert_unique_ids(t.ads)
+    return daily.daily_fact(t.ads, t.affiliations, t.exchange_rates, DEFAULTS.as_of, _now(),
+                            attach=per_ad.select("id", column))
+
+
 def regional_daily_spend(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return rollups.regional_daily_spend(_daily(t), t.ad_regions)
+    shares = rollups.share_lists(t.ad_regions, ["region", "percentage"], "_regions")
+    return rollups.regional_daily_spend_from_fact(_fact_with(t, shares, "_regions"))
 
 
 def demographic_profile_by_party(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return rollups.demographic_profile_by_party(_daily(t), t.ad_demographics)
+    shares = rollups.share_lists(t.ad_demographics, ["age", "gender", "percentage"], "_demographics")
+    return rollups.demographic_profile_from_fact(_fact_with(t, shares, "_demographics"))
 
 
 def party_cumulative_spend(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +213,7 @@ def party_cumulative_spend(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_daily_spend(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return rollups.keyword_daily_spend(_daily(t), t.ad_keywords)
+    return rollups.keyword_daily_spend_from_fact(_fact_with(t, rollups.keyword_lists(t.ad_keywords), "_keywords"))
 
 
 def funder_lifetime_spend(spark: SparkSession, root: str) -> DataFrame:

@@ -167,16 +167,22 @@ def routed_ads(ads: DataFrame, aff: DataFrame | None, settings: Settings = DEFAU
 def daily_fact(ads: DataFrame, aff: DataFrame, rates: DataFrame,
                as_of: dt.date = DEFAULTS.as_of, refreshed_at: dt.datetime | None = None,
                settings: Settings = DEFAULTS, fill: bool = True, labels: str = "collapsed",
-               since: dt.datetime | None = None, carry: dict[str, Column] | None = None) -> DataFrame:
+               since: dt.datetime | None = None, carry: dict[str, Column] | None = None,
+               attach: DataFrame | None = None) -> DataFrame:
     """The daily fact with its ``route`` column (see the module docstring).
 
     ``carry`` adds per-ad columns (name to expression over the ads row) to
-    every ad-day, so a rollup needing them does not join the fact back to ads.
+    every ad-day, so a rollup needing them does not join the fact back to
+    ads. ``attach`` is a frame with one row per ad id and extra columns; it
+    is joined to the routed ads before the day expansion, so the join is per
+    ad, not per ad-day.
     """
     first, last = calendar_bounds(ads)
     first = reported_first_day(first, settings.cutoff)
     carried = ads if not carry else ads.withColumns(carry)
     routed = with_delivery(routed_ads(carried, aff, settings, labels, since), as_of)
+    if attach is not None:
+        routed = routed.join(attach, "id", "left")
     days = explode_days(routed.withColumnRenamed("id", "ad_id"), first, last, day="delivery_day")
     rated = with_day_rate(days, rates, settings)
     stamp = AF.wall_time(refreshed_at) if refreshed_at else F.localtimestamp()
@@ -185,6 +191,7 @@ def daily_fact(ads: DataFrame, aff: DataFrame, rates: DataFrame,
         "page_id", "page_name",
         *measures(F.col("gbp_value"), F.col("days_running"), fill=fill),
         stamp.alias("added_date_time"), "batch_id", "route", *(carry or {}).keys(),
+        *([c for c in attach.columns if c != "id"] if attach is not None else []),
     )
 
 

@@ -91,6 +91,49 @@ def _weighted_sum(measure: str):
     return F.sum(F.col(measure) * F.col("percentage")).alias(measure)
 
 
+def share_lists(shares: DataFrame, fields: list[str], name: str) -> DataFrame:
+    """Per ad, its current share rows as one array column ``name`` (one row per ad)."""
+    return current_shares(shares).groupBy(F.col("ad_id").alias("id")).agg(
+        F.collect_list(F.struct(*fields)).alias(name))
+
+
+def keyword_lists(keywords: DataFrame, name: str = "_keywords") -> DataFrame:
+    """Per ad, its distinct keywords as one array column ``name`` (one row per ad)."""
+    return keywords.groupBy(F.col("ad_id").alias("id")).agg(F.collect_set("keyword").alias(name))
+
+
+def _spread(facts: DataFrame, column: str, keys: list[str]) -> DataFrame:
+    """Ad-days carrying a share array, spread over its entries and summed by ``keys``."""
+    return (
+        facts.select(*[k for k in keys if k not in ("region", "age", "gender")],
+                     "spend_gbp_mid", "impressions_mid", F.inline(column))
+        .groupBy(*keys)
+        .agg(_weighted_sum("spend_gbp_mid"), _weighted_sum("impressions_mid"))
+    )
+
+
+def regional_daily_spend_from_fact(facts: DataFrame) -> DataFrame:
+    """Regional rollup over ad-days that carry ``_regions`` (the ad's current region shares)."""
+    return _spread(facts, "_regions", ["delivery_day", "region", "affiliation_party"])
+
+
+def demographic_profile_from_fact(facts: DataFrame) -> DataFrame:
+    """Demographic rollup over ad-days that carry ``_demographics``."""
+    return _spread(facts, "_demographics", ["affiliation_party", "age", "gender"])
+
+
+def keyword_daily_spend_from_fact(facts: DataFrame) -> DataFrame:
+    """Keyword rollup over ad-days that carry ``_keywords`` (the ad's distinct keywords)."""
+    return (
+        facts.select("ad_id", "delivery_day", "spend_gbp_mid", "impressions_mid",
+                     F.explode("_keywords").alias("keyword"))
+        .groupBy("delivery_day", "keyword")
+        .agg(F.sum("spend_gbp_mid").alias("spend_gbp_mid"),
+             F.sum("impressions_mid").alias("impressions_mid"),
+             F.count_distinct("ad_id").alias("ads"))
+    )
+
+
 def regional_daily_spend(daily: DataFrame, regions: DataFrame) -> DataFrame:
     """Mid spend and impressions by day, region and party over each ad's current region shares."""
     shares = current_shares(regions).select("ad_id", "region", "percentage")
