@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally import functions as AF
 from adtally.operators.funders import large_funders
+from adtally.operators.sizing import broadcast_if_small
 from adtally.settings import DEFAULTS, Settings
 
 
@@ -64,8 +65,9 @@ def route_column(is_large: Column, funder: Column, currency: Column,
 
 def route_ads(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Route of every ad: large funders by currency, anonymous GBP ads, the rest dropped."""
-    large = large_funders(ads, settings.large_funder_min_spend).select(
-        "funding_entity", F.lit(True).alias("is_large"))
+    large = broadcast_if_small(
+        large_funders(ads, settings.large_funder_min_spend).select("funding_entity", F.lit(True).alias("is_large")),
+        settings.funder_broadcast_max_rows)
     named = ads.filter(F.col("funding_entity").isNotNull()).join(large, "funding_entity", "left")
     anonymous = ads.filter(F.col("funding_entity").isNull()).withColumn("is_large", F.lit(False))
     routed = named.unionByName(anonymous)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally import functions as AF
 from adtally.operators.delivery import expand_days
+from adtally.operators.sizing import broadcast_if_small
 from adtally.schemas import CREATIVE_COLUMNS
 from adtally.settings import DEFAULTS
 
@@ -18,7 +19,10 @@ def with_any_rate(ads: DataFrame, rates: DataFrame) -> DataFrame:
 
     Rows multiply by the number of rate dates of the currency.
     """
-    return ads.select("id", "currency", "spend_lower").join(rates, "currency", "inner").select(
+    # One rate row per currency and day: small, so broadcast after a size check
+    # (the base currency is a hot key for a shuffle join).
+    side = broadcast_if_small(rates, DEFAULTS.rate_broadcast_max_rows)
+    return ads.select("id", "currency", "spend_lower").join(side, "currency", "inner").select(
         "id", "currency", "rate_date", "gbp_value",
         (F.col("spend_lower").cast("double") / F.col("gbp_value")).alias("spend_lower_gbp"),
     )
