@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators.daily import rates_by_day, with_delivery
 from adtally.operators.delivery import calendar_bounds, explode_days
+from adtally.operators.sizing import broadcast_if_small
 from adtally.settings import DEFAULTS
 
 PREVIEW_COLUMNS = [
@@ -23,7 +24,8 @@ def _candidates(ads: DataFrame, rates: DataFrame, as_of: dt.date, started_after:
     scope = ads if scope_filter is None else ads.filter(scope_filter)
     scope = with_delivery(scope, as_of).filter(F.col("delivery_start") > F.lit(started_after))
     days = explode_days(scope.withColumnRenamed("id", "ad_id"), first, last)
-    keyed = rates_by_day(rates).withColumnRenamed("rate_date", "day")
+    keyed = broadcast_if_small(rates_by_day(rates).withColumnRenamed("rate_date", "day"),
+                               DEFAULTS.rate_broadcast_max_rows)
     return days.join(keyed, ["currency", "day"], "inner").withColumn(
         "spend_per_day", F.col("spend_lower") / F.col("gbp_value") / F.col("days_running")
     ).withColumn("impressions_per_day", F.col("impressions_lower") / F.col("days_running"))
