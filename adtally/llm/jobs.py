@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm import licenses, ngram_join, packing, quality, secrets, sentencepiece_bpe, vectors
+from adtally.llm import licenses, line_dedup, ngram_join, packing, quality, secrets, sentencepiece_bpe, vectors
 from adtally.llm.storage import stored
 
 
@@ -70,3 +70,9 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return ngram_join.near_duplicates(_table(spark, root, "documents")).drop("text_hash")
+
+
+def deduplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without later copies of repeated passages, and how many lines each lost."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs)
