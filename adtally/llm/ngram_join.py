@@ -22,21 +22,25 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.llm.batches import slices
 from adtally.llm.components import components
 from adtally.llm.storage import stored
+from adtally.operators.sizing import broadcast_if_small
 
 WORDS = 5
 PERCENT = 80
 BUCKETS = 1 << 18
 SLICE_ROWS = 50_000
+#: Up to so many pairs of hashes go to every executor (under 50 MB).
+BROADCAST_ROWS = 1_000_000
 RANGES = 16
 #: Odd multipliers, one for each word of a shingle.
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                     0x85EBCA77C2B2AE63], dtype=np.uint64)
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of a text's five-word shingles; of all its words, if fewer."""
+def shingles_of(text: str | None) -> np.ndarray:
+    """Hashes of a text's five-word shingles in order; of all its words together, if fewer."""
     words = (text or "").encode().lower().split()  # bytes: only A-Z change, only ASCII blanks split
     if not words:
         return np.empty(0, np.uint64)
@@ -48,7 +52,12 @@ def shingle_set(text: str | None) -> np.ndarray:
     mixed ^= mixed >> np.uint64(29)
     mixed *= FACTORS[0]
     mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed)
+    return mixed
+
+
+def shingle_set(text: str | None) -> np.ndarray:
+    """The sorted distinct hashes of a text's shingles."""
+    return np.unique(shingles_of(text))
 
 
 def _shingle_counts(docs: DataFrame, text_column: str) -> np.ndarray:
@@ -57,8 +66,9 @@ def _shingle_counts(docs: DataFrame, text_column: str) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for text in batch.iloc[:, 0]:
-                np.add.at(total, (shingle_set(text) % np.uint64(BUCKETS)).astype(np.int64), 1)
+            for texts in slices(batch.iloc[:, 0].tolist()):
+                shingles = np.concatenate([np.empty(0, np.uint64), *map(shingles_of, texts)])
+                total += np.bincount((shingles % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         yield pd.DataFrame({"part": range(64), "counts": [x.tobytes() for x in np.split(total, 64)]})
 
     def add(part: pd.DataFrame) -> pd.DataFrame:
@@ -131,9 +141,9 @@ def _sets(docs: DataFrame, text_column: str, found: DataFrame, wanted: DataFrame
     def shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t).tobytes() for t in texts], dtype=object)
 
-    one = found.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("text_hash"))
+    one = stored(found.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("text_hash")), "wanted")
     texts = docs.select(F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
-    return (texts.join(one, "text_hash").select("node", shingles("text").alias("shingles"))
+    return (texts.join(broadcast_if_small(one, BROADCAST_ROWS), "text_hash").select("node", shingles("text").alias("shingles"))
             .groupBy("node").agg(F.first("shingles").alias("shingles")))
 
 
@@ -148,7 +158,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     signed = docs.select(F.col(id_column), F.xxhash64(text_column).alias("text_hash"),
                          _signatures(F.col(text_column), counts).alias("s")).select(id_column, "text_hash", "s.*")
     found = stored(signed, "signatures")
-    nodes = found.where("n > 0").dropDuplicates(["node"])
+    # Only the first of all documents with the same set goes on. Copies are few or many: where
+    # their keys fit a broadcast, the prefixes needn't be shuffled to leave the copies out.
+    row = F.struct(F.col(id_column).alias("id"), F.col("text_hash").alias("text"))
+    repeated = found.where("n > 0").groupBy("node").agg(F.min(row).alias("one"), F.count("*").alias("rows")).where("rows > 1")
+    copies = stored(found.select("node", row.alias("row")).join(repeated, "node").where("row != one").select("row"), "copies")
+    nodes = (found.where("n > 0").withColumn("row", row)
+             .join(broadcast_if_small(copies, BROADCAST_ROWS), "row", "left_anti"))
 
     entry = F.explode(F.arrays_zip("prefix", "slices", F.sequence(F.lit(1), F.size("prefix")).alias("at")))
     entries = (nodes.select("node", "n", entry.alias("e"))
@@ -165,9 +181,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     near = (shared.where("previous IS NOT NULL").select("node", "n", "at", F.explode(F.array("previous", "first")).alias("other"))
             .where(_may_link(F.col("n"), F.col("at"), F.col("other.n"), F.col("other.at")))
-            .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct())
+            .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
+            .where("a != b").distinct())
     tried = stored(near, "pairs")
-    narrow = nodes.select("node", "n", "ranges")
+    narrow = nodes.select("node", "n", "ranges").dropDuplicates(["node"])
     sets = stored(_sets(docs, text_column, found.where("n > 0").select("node", "text_hash"), shared.select("node")), "shingle-sets")
     links = stored(_verified(tried, narrow, sets), "links")
     roots = components(links)
