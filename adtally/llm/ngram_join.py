@@ -14,7 +14,8 @@ verified. No link between components can be missed, so the components are exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -115,13 +116,30 @@ def _may_link(n: Column, at: Column, m: Column, other_at: Column) -> Column:
             & (1 + F.least(n - at, m - other_at) - 1 >= _least_overlap(n, m)))
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+def _sets(docs: DataFrame, id_column: str, text_column: str, found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Whole shingle sets of the wanted nodes, each from one document."""
+
+    @F.pandas_udf("binary")
+    def shingles(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(t).tobytes() for t in texts], dtype=object)
+
+    one = stored(found.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row")), "wanted")
+    texts = docs.select(_row(id_column, F.xxhash64(text_column)).alias("row"), F.col(text_column).alias("text"))
+    return stored(texts.join(broadcast_if_small(one, BROADCAST_ROWS), "row")
+                  .select("node", shingles("text").alias("shingles")), "shingle-sets")
+
+
+def _row(id_column: str, text_hash: Column) -> Column:
+    return F.struct(F.col(id_column).alias("id"), text_hash.alias("text"))
+
+
+def _verified(pairs: DataFrame, nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough; first by ranges, then exactly."""
     side = lambda df, c, *cols: df.select(F.col("node").alias(c), *(F.col(x).alias(f"{x}_{c}") for x in cols))
     apart = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
     size = F.col("n_a") + F.col("n_b")
-    likely = (pairs.join(side(nodes, "a", "n", "ranges"), "a").join(side(nodes, "b", "n", "ranges"), "b")
-              .where(apart <= size - 2 * _least_overlap(F.col("n_a"), F.col("n_b"))).select("a", "b"))
+    likely = stored(pairs.join(side(nodes, "a", "n", "ranges"), "a").join(side(nodes, "b", "n", "ranges"), "b")
+                    .where(apart <= size - 2 * _least_overlap(F.col("n_a"), F.col("n_b"))).select("a", "b"), "likely-pairs")
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -130,21 +148,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
             return 100 * both >= PERCENT * ((len(x) + len(y)) // 8 - both)
         return pd.Series(map(test, a, b), dtype=bool)
 
-    return (likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
-            .where(similar("shingles_a", "shingles_b")).select("a", "b"))
-
-
-def _sets(docs: DataFrame, text_column: str, found: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Whole shingle sets of the wanted nodes, from one document each."""
-
-    @F.pandas_udf("binary")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t).tobytes() for t in texts], dtype=object)
-
-    one = stored(found.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("text_hash")), "wanted")
-    texts = docs.select(F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
-    return (texts.join(broadcast_if_small(one, BROADCAST_ROWS), "text_hash").select("node", shingles("text").alias("shingles"))
-            .groupBy("node").agg(F.first("shingles").alias("shingles")))
+    sets = sets_of(likely.select(F.explode(F.array("a", "b")).alias("node")))
+    return stored(likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+                  .where(similar("shingles_a", "shingles_b")).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -155,16 +161,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts have no shingles and stand alone. Rows with the same id count by their texts.
     """
     counts = _shingle_counts(docs, text_column)
-    signed = docs.select(F.col(id_column), F.xxhash64(text_column).alias("text_hash"),
-                         _signatures(F.col(text_column), counts).alias("s")).select(id_column, "text_hash", "s.*")
-    found = stored(signed, "signatures")
+    found = stored(docs.select(F.col(id_column), F.xxhash64(text_column).alias("text_hash"),
+                               _signatures(F.col(text_column), counts).alias("s"))
+                   .select(id_column, "text_hash", "s.*"), "signatures")
     # Only the first of all documents with the same set goes on. Copies are few or many: where
     # their keys fit a broadcast, the prefixes needn't be shuffled to leave the copies out.
-    row = F.struct(F.col(id_column).alias("id"), F.col("text_hash").alias("text"))
-    repeated = found.where("n > 0").groupBy("node").agg(F.min(row).alias("one"), F.count("*").alias("rows")).where("rows > 1")
-    copies = stored(found.select("node", row.alias("row")).join(repeated, "node").where("row != one").select("row"), "copies")
-    nodes = (found.where("n > 0").withColumn("row", row)
-             .join(broadcast_if_small(copies, BROADCAST_ROWS), "row", "left_anti"))
+    signed = found.where("n > 0").withColumn("row", _row(id_column, F.col("text_hash")))
+    repeated = signed.groupBy("node").agg(F.min("row").alias("one"), F.count("*").alias("rows")).where("rows > 1")
+    copies = stored(signed.select("node", "row").join(repeated, "node").where("row != one").select("row"), "copies")
+    nodes = (signed.join(broadcast_if_small(copies, BROADCAST_ROWS), "row", "left_anti"))
 
     entry = F.explode(F.arrays_zip("prefix", "slices", F.sequence(F.lit(1), F.size("prefix")).alias("at")))
     entries = (nodes.select("node", "n", entry.alias("e"))
@@ -185,8 +190,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .where("a != b").distinct())
     tried = stored(near, "pairs")
     narrow = nodes.select("node", "n", "ranges").dropDuplicates(["node"])
-    sets = stored(_sets(docs, text_column, found.where("n > 0").select("node", "text_hash"), shared.select("node")), "shingle-sets")
-    links = stored(_verified(tried, narrow, sets), "links")
+    sets_of = partial(_sets, docs, id_column, text_column, signed.select("node", "row"))
+    links = _verified(tried, narrow, sets_of)
     roots = components(links)
 
     labelled = (shared.select("shingle", "node", "n", "at").join(roots, "node", "left")
@@ -201,7 +206,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                      & _may_link(F.col("n"), F.col("at"), F.col("o_n"), F.col("o_at")))
               .select(F.least("node", "o_node").alias("a"), F.greatest("node", "o_node").alias("b")).distinct()
               .join(tried, ["a", "b"], "left_anti"))
-    more = stored(_verified(across, narrow, sets), "links")
+    more = _verified(across, narrow, sets_of)
     if not more.isEmpty():
         roots = components(links.union(more))
 
