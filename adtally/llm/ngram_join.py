@@ -6,10 +6,10 @@ share a prefix shingle are candidates unless their sizes, the shingle's position
 counts by shingle range rule out the required overlap. The rest are verified on whole sets,
 once a pair.
 
-A group of n near copies has up to n² pairs, so candidates are taken in two steps. First each
-node only meets its predecessor and the first one under every shared shingle. What that links
-needs no further comparison inside; then all candidate pairs between different components are
-verified. No link between components can be missed, so the components are exact.
+A group of n near copies has up to n² pairs, so most candidates wait. First each node meets a few
+neighbours under its shared shingles, then the best-linked nodes of the components so formed.
+What is linked needs no comparison inside; at last all candidate pairs between different
+components are verified. No link between components can be missed, so they are exact.
 """
 
 from __future__ import annotations
@@ -32,9 +32,10 @@ WORDS = 5
 PERCENT = 80
 BUCKETS = 1 << 18
 SLICE_ROWS = 50_000
+FIRST_PARTNERS = 12
 #: Up to so many pairs of hashes go to every executor (under 50 MB).
 BROADCAST_ROWS = 1_000_000
-RANGES = 16
+RANGES = 64
 #: Odd multipliers, one for each word of a shingle.
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                     0x85EBCA77C2B2AE63], dtype=np.uint64)
@@ -84,7 +85,7 @@ def _shingle_counts(docs: DataFrame, text_column: str) -> np.ndarray:
 def _signatures(text: Column, counts: Column | np.ndarray) -> Column:
     """Size, node (a hash of the set), counts by range, and the prefix with its slices."""
 
-    @F.pandas_udf("n long, node long, ranges array<int>, prefix array<long>, slices array<int>")
+    @F.pandas_udf("n long, node long, ranges array<tinyint>, prefix array<long>, slices array<int>")
     def signature(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for shingles in map(shingle_set, texts):
@@ -95,7 +96,7 @@ def _signatures(text: Column, counts: Column | np.ndarray) -> Column:
             often = counts[(shingles % np.uint64(BUCKETS)).astype(np.int64)]
             first = np.lexsort((shingles, often))[:n - (PERCENT * n + 99) // 100 + 1]
             node = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
-            rows.append((n, node, np.bincount((shingles >> np.uint64(60)).astype(np.int64), minlength=RANGES),
+            rows.append((n, node, np.minimum(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=RANGES), 127).astype(np.int8),
                          shingles[first].view(np.int64), often[first] // SLICE_ROWS + 1))
         return pd.DataFrame(rows, columns=["n", "node", "ranges", "prefix", "slices"]).astype({"node": "Int64"})
 
@@ -107,13 +108,17 @@ def _least_overlap(n: Column, m: Column) -> Column:
     return F.ceil(PERCENT * (n + m) / F.lit(100 + PERCENT))
 
 
+def _sizes_allow(n: Column, m: Column) -> Column:
+    return 100 * F.least(n, m) >= PERCENT * F.greatest(n, m)
+
+
 def _may_link(n: Column, at: Column, m: Column, other_at: Column) -> Column:
     """Length and positional filter for two sets that share a shingle at these places.
 
     At their first common shingle, all others follow in both. So a pair that links passes there.
     """
-    return ((100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
-            & (1 + F.least(n - at, m - other_at) - 1 >= _least_overlap(n, m)))
+    return (_sizes_allow(n, m)
+            & (F.least(n - at, m - other_at) + 1 >= _least_overlap(n, m)))
 
 
 def _sets(docs: DataFrame, id_column: str, text_column: str, found: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -133,13 +138,15 @@ def _row(id_column: str, text_hash: Column) -> Column:
     return F.struct(F.col(id_column).alias("id"), text_hash.alias("text"))
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough; first by ranges, then exactly."""
-    side = lambda df, c, *cols: df.select(F.col("node").alias(c), *(F.col(x).alias(f"{x}_{c}") for x in cols))
-    apart = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    size = F.col("n_a") + F.col("n_b")
-    likely = stored(pairs.join(side(nodes, "a", "n", "ranges"), "a").join(side(nodes, "b", "n", "ranges"), "b")
-                    .where(apart <= size - 2 * _least_overlap(F.col("n_a"), F.col("n_b"))).select("a", "b"), "likely-pairs")
+def _ranges_allow(n: Column, ranges: Column, m: Column, other_ranges: Column) -> Column:
+    """Suffix filter: sets differ by no fewer shingles than their counts by hash range do."""
+    apart = F.aggregate(F.zip_with(ranges, other_ranges, lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda s, x: s + x)
+    return apart <= n + m - 2 * _least_overlap(n, m)
+
+
+def _verified(likely: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole sets are similar enough."""
+    side = lambda df, c: df.select(F.col("node").alias(c), F.col("shingles").alias(f"shingles_{c}"))
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -149,10 +156,23 @@ def _verified(pairs: DataFrame, nodes: DataFrame, sets_of: Callable[[DataFrame],
         return pd.Series(map(test, a, b), dtype=bool)
 
     sets = sets_of(likely.select(F.explode(F.array("a", "b")).alias("node")))
-    return stored(likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+    return stored(likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
                   .where(similar("shingles_a", "shingles_b")).select("a", "b"), "links")
 
 
+def _main_roots(shared: DataFrame, links: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Shared shingles with their nodes' components, and for each shingle with several
+    components its largest one (``main``) with the node there that has most links (``hub``)."""
+    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    known = roots.join(degree.withColumnRenamed("count", "degree"), "node", "left")
+    labelled = stored(shared.select("shingle", "node", "n", "at").join(known, "node", "left")
+                      .withColumn("root", F.coalesce("root", "node")), "labelled-shingles")
+    main = (labelled.groupBy("shingle", "root").agg(F.count("*").alias("size"), F.max(F.struct("degree", "node")).alias("best"))
+            .groupBy("shingle").agg(F.max(F.struct("size", "root", "best")).alias("x"), F.count("*").alias("roots"))
+            .where("roots > 1").select("shingle", F.col("x.root").alias("main"), F.col("x.best.node").alias("hub")))
+    return labelled, main
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``n_shingles`` and ``component_id`` of every row of ``docs``, with its id and ``text_hash``.
 
@@ -184,29 +204,42 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                              F.lead("node").over(order).alias("next"))
     shared = stored(chained.where("previous IS NOT NULL OR next IS NOT NULL OR slices > 1").drop("next", "slice", "slices"), "shared-shingles")
 
+    # Each node tries a few of those that it meets, in random order; the last step leaves none out.
     near = (shared.where("previous IS NOT NULL").select("node", "n", "at", F.explode(F.array("previous", "first")).alias("other"))
-            .where(_may_link(F.col("n"), F.col("at"), F.col("other.n"), F.col("other.at")))
-            .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
-            .where("a != b").distinct())
-    tried = stored(near, "pairs")
+            .where(_may_link(F.col("n"), F.col("at"), F.col("other.n"), F.col("other.at")) & (F.col("node") != F.col("other.node")))
+            .groupBy("node").agg(F.array_sort(F.collect_set(F.struct(F.xxhash64("node", "other.node"), "other.node"))).alias("met"))
+            .select("node", F.explode(F.slice("met", 1, FIRST_PARTNERS)["node"]).alias("other")))
     narrow = nodes.select("node", "n", "ranges").dropDuplicates(["node"])
+    other = narrow.select(*(F.col(c).alias(f"o_{c}") for c in narrow.columns))
+    fits = _ranges_allow(F.col("n"), F.col("ranges"), F.col("o_n"), F.col("o_ranges"))
+    pair = F.least("node", "o_node").alias("a"), F.greatest("node", "o_node").alias("b")
+    tried = stored(near.withColumnRenamed("other", "o_node").join(narrow, "node").join(other, "o_node").where(fits)
+                   .select(*pair).distinct(), "tried-pairs")
     sets_of = partial(_sets, docs, id_column, text_column, signed.select("node", "row"))
-    links = _verified(tried, narrow, sets_of)
+    links = _verified(tried, sets_of)
     roots = components(links)
 
-    labelled = (shared.select("shingle", "node", "n", "at").join(roots, "node", "left")
-                .withColumn("root", F.coalesce("root", "node")))
-    main = (labelled.groupBy("shingle", "root").count().groupBy("shingle")
-            .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
-            .where("roots > 1").drop("roots"))
-    mixed = labelled.join(main, "shingle")
-    outside = mixed.where("root != main").select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("node", "n", "at", "root")))
-    across = (mixed.join(outside, "shingle")
-              .where((F.col("root") != F.col("o_root")) & ((F.col("root") == F.col("main")) | (F.col("node") < F.col("o_node")))
-                     & _may_link(F.col("n"), F.col("at"), F.col("o_n"), F.col("o_at")))
-              .select(F.least("node", "o_node").alias("a"), F.greatest("node", "o_node").alias("b")).distinct()
-              .join(tried, ["a", "b"], "left_anti"))
-    more = _verified(across, narrow, sets_of)
+    while True:
+        labelled, main = _main_roots(shared, links, roots)
+        # Nodes outside a shingle's largest component try that component's best-linked node.
+        hubs = (labelled.join(main, "shingle").where("root != main").select("node", F.col("hub").alias("o_node")).distinct()
+                .join(narrow, "node").join(other, "o_node").where(_sizes_allow(F.col("n"), F.col("o_n")) & fits)
+                .select(*pair).distinct().join(tried, ["a", "b"], "left_anti"))
+        hubs = stored(hubs, "hub-pairs")
+        more = _verified(hubs, sets_of)
+        tried = tried.union(hubs)
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        roots = components(links)
+
+    mixed = labelled.join(main, "shingle").join(narrow.select("node", "ranges"), "node")
+    outside = mixed.where("root != main").select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("node", "n", "at", "root", "ranges")))
+    across = stored(mixed.join(outside, "shingle")
+                    .where((F.col("root") != F.col("o_root")) & ((F.col("root") == F.col("main")) | (F.col("node") < F.col("o_node")))
+                           & _may_link(F.col("n"), F.col("at"), F.col("o_n"), F.col("o_at")) & fits)
+                    .select(*pair).distinct().join(tried, ["a", "b"], "left_anti"), "other-pairs")
+    more = _verified(across, sets_of)
     if not more.isEmpty():
         roots = components(links.union(more))
 
