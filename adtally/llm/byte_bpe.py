@@ -15,10 +15,13 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 CACHED_PARTS = 400_000
 CACHED_LENGTH = 48
+#: The split pattern that this kind of vocabulary was made with.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CUT = re.compile(r"(?<=\S)(?= )")
 _BLANKS = [c for c in map(chr, range(0x3001)) if c.isspace()]
 
@@ -31,39 +34,60 @@ def parts_of(text: str) -> list[str]:
     return [first, *[" " + x for x in rest]] if first else []
 
 
+def _ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The vocabulary by raw bytes. Its letters stand for bytes: printable ones for themselves,
+    the rest, in order, for the characters from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = {chr(b): b for b in plain}
+    letters |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    return {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items()}
+
+
 class ByteBpe:
-    """The tokenizer of a ``tokenizers`` JSON file."""
+    """The tokenizer of a ``tokenizers`` JSON file whose ids are in the order of its merges.
+
+    New parts go through ``tiktoken``, which merges the same vocabulary at a third of the time;
+    those with a special token's string go through ``tokenizers`` itself.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = {t: i for t, i in self.tokenizer.get_vocab().items() if t not in self.special}
+        self.fast = tiktoken.Encoding("parts", pat_str=SPLIT, mergeable_ranks=_ranks(vocabulary), special_tokens={})
         self.parts: dict[str, bytes] = {}  # ids as 32-bit integers, quick to join
 
-    def learn(self, split: list[list[str]]) -> None:
-        """Put the ids of every part into the cache."""
+    def _ids(self, part: str) -> list[int]:
+        if any(s in part for s in self.special):
+            return self.tokenizer.encode(part, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(part)
+
+    def learn(self, split: list[list[str]]) -> list[str]:
+        """Put the ids of every part into the cache; returns new long parts, to be forgotten."""
         if len(self.parts) > CACHED_PARTS:
             self.parts.clear()
-        new = [p for p in set(chain.from_iterable(split)) if p not in self.parts]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.parts.update(zip(new, (array("I", x.ids).tobytes() for x in found)))
+        new = set(chain.from_iterable(split)).difference(self.parts)
+        self.parts.update((p, array("I", self._ids(p)).tobytes()) for p in new)
+        return [p for p in new if len(p) > CACHED_LENGTH]
 
-    def forget(self, split: list[list[str]]) -> None:
+    def forget(self, parts: list[str]) -> None:
         """Drop long parts, which rarely come again."""
-        for part in {p for parts in split for p in parts if len(p) > CACHED_LENGTH}:
+        for part in parts:
             del self.parts[part]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = list(map(parts_of, texts))
-        self.learn(split)
+        long = self.learn(split)
         ids = [np.frombuffer(b"".join(map(self.parts.__getitem__, parts)), np.uint32) for parts in split]
-        self.forget(split)
+        self.forget(long)
         return ids
 
     def counts(self, split: list[list[str]]) -> list[list[int]]:
         """The number of tokens of each part."""
-        self.learn(split)
+        long = self.learn(split)
         out = [[len(self.parts[p]) // 4 for p in parts] for parts in split]
-        self.forget(split)
+        self.forget(long)
         return out
 
 

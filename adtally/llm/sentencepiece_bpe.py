@@ -170,10 +170,10 @@ class PieceModel:
             if len(self.words) > CACHED_WORDS:
                 self.words.clear()
             known = self.words
-            found = self.learn({w for w in set(chain.from_iterable(split)) if w not in known})
+            found = self.learn(set(chain.from_iterable(split)).difference(known))
             known.update((w, array("i", ids).tobytes()) for w, ids in found.items())
             out += [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
-            for w in {w for words in split for w in words if len(w) > CACHED_LENGTH}:
+            for w in [w for w in found if len(w) > CACHED_LENGTH]:
                 del known[w]
         return out
 
