@@ -13,9 +13,10 @@ from adtally.operators.affiliations import domain_violation
 class DuplicateIdsError(RuntimeError):
     """Raised when the ads table holds an id more than once; a refresh must not go on."""
 
-    def __init__(self, ids: list[int]):
-        super().__init__(f"ads has repeated ids, for example {ids}")
-        self.ids = ids
+    def __init__(self, count: int, duplicates: DataFrame):
+        super().__init__(f"ads has {count} repeated ids; the error's ``duplicates`` lists them all")
+        self.count = count
+        self.duplicates = duplicates
 
 
 def id_multiplicity(ads: DataFrame) -> DataFrame:
@@ -34,11 +35,11 @@ def duplicate_ids(ads: DataFrame) -> DataFrame:
     )
 
 
-def assert_unique_ids(ads: DataFrame, sample: int = 20) -> None:
-    """Fail when any id occurs twice; reports up to ``sample`` offending ids."""
-    found = [r["id"] for r in duplicate_ids(ads).select("id").limit(sample).collect()]
-    if found:
-        raise DuplicateIdsError(found)
+def assert_unique_ids(ads: DataFrame) -> None:
+    """Fail when any id occurs twice; the error holds their number and a frame of all of them."""
+    repeated = duplicate_ids(ads)
+    if count := repeated.count():
+        raise DuplicateIdsError(count, repeated)
 
 
 REQUIRED = {

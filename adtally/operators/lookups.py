@@ -71,7 +71,8 @@ def select_ads(ads: DataFrame, terms: DataFrame, status: str = "ACTIVE",
             .select("id", "term")
         )
     lengths = sorted(r[0] for r in keyed.select("_len").distinct().collect() if r[0])
-    parts = []
+    # Every body contains an empty term, which has no substring to join on.
+    parts = [bodies.join(F.broadcast(keyed.filter(F.col("_len") == 0)), F.lit(True), "inner").select("id", "term")]
     for n in lengths:
         windows = F.expr(f"transform(sequence(1, greatest(length(_body) - {n} + 1, 0)), i -> substring(_body, i, {n}))")
         grams = bodies.select("id", F.explode(windows).alias("_key")).filter(F.length("_key") == n)

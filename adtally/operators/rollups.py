@@ -66,7 +66,7 @@ def top_ads_from_fact(facts: DataFrame, ads: DataFrame, min_mid: float = DEFAULT
             F.min("snapshot_url").alias("snapshot_url"),
             F.min("page_id").alias("page_id"),
             F.min("page_name").alias("page_name"),
-            F.count_distinct("ad_id").alias("instances"),
+            F.count(F.lit(1)).alias("instances"),
             F.min("ad_id").alias("_rep"),
         )
         .filter(F.col("spend_gbp_mid") > min_mid)
@@ -130,7 +130,7 @@ def keyword_daily_spend_from_fact(facts: DataFrame) -> DataFrame:
         .groupBy("delivery_day", "keyword")
         .agg(F.sum("spend_gbp_mid").alias("spend_gbp_mid"),
              F.sum("impressions_mid").alias("impressions_mid"),
-             F.count_distinct("ad_id").alias("ads"))
+             F.count(F.lit(1)).alias("ads"))
     )
 
 
@@ -165,7 +165,7 @@ def party_cumulative_spend(daily: DataFrame) -> DataFrame:
     """
     per_day = daily.groupBy("affiliation_party", "delivery_day").agg(
         F.coalesce(F.sum("spend_gbp_mid"), F.lit(0.0)).alias("daily_mid"),
-        F.count_distinct("ad_id").alias("ads"),
+        F.count(F.lit(1)).alias("ads"),
     )
     to_date = (
         Window.partitionBy("affiliation_party").orderBy("delivery_day")
@@ -210,7 +210,7 @@ def page_daily_spend(daily: DataFrame) -> DataFrame:
         F.min("page_name").alias("page_name"),
         F.sum("spend_gbp_mid").alias("spend_gbp_mid"),
         F.sum("impressions_mid").alias("impressions_mid"),
-        F.count_distinct("ad_id").alias("ads"),
+        F.count(F.lit(1)).alias("ads"),
     )
 
 
@@ -274,7 +274,7 @@ def party_daily_share(daily: DataFrame) -> DataFrame:
     """
     per_party = daily.groupBy("delivery_day", "affiliation_party").agg(
         F.coalesce(F.sum("spend_gbp_mid"), F.lit(0.0)).alias("spend_gbp_mid"),
-        F.count_distinct("ad_id").alias("ads"),
+        F.count(F.lit(1)).alias("ads"),
     )
     day_total = F.sum("spend_gbp_mid").over(Window.partitionBy("delivery_day"))
     return per_party.select(

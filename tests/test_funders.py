@@ -41,3 +41,13 @@ def test_select_ads_substring_join_equals_broadcast(spark, data_dir):
         broadcast = sorted(map(tuple, select_ads(t.ads, t.search_terms, status).collect()))
         joined = sorted(map(tuple, select_ads(t.ads, t.search_terms, status, max_broadcast_terms=0).collect()))
         assert broadcast == joined and len(broadcast) > 0
+
+
+def test_select_ads_empty_and_odd_terms_match_on_both_paths(spark):
+    from adtally.operators.lookups import select_ads
+    ads = spark.createDataFrame([(1, "Vote X now", True), (2, "", True), (3, None, True), (4, "yes", None)],
+                                "id long, creative_body string, active boolean")
+    for terms, expected in ((["", "x", "VOTE"], [(1, ""), (1, "VOTE"), (1, "x"), (4, "")]), ([""], [(1, ""), (4, "")]), ([], [])):
+        table = spark.createDataFrame([(t,) for t in terms], "term string")
+        for bound in (100, -1):
+            assert sorted(map(tuple, select_ads(ads, table, max_broadcast_terms=bound).collect())) == expected

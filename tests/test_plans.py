@@ -36,10 +36,18 @@ def test_gate_refuses_repeated_ids(spark, tmp_path):
     with pytest.raises(checks.DuplicateIdsError) as err:
         build_marts(spark, twice, aff, rates, VersionedStore(spark, str(tmp_path / "marts")),
                     dt.datetime(2019, 11, 10), golden.AS_OF)
-    assert err.value.ids == [3]
+    assert err.value.count == 1 and [r["id"] for r in err.value.duplicates.collect()] == [3]
     assert VersionedStore(spark, str(tmp_path / "marts")).latest() is None
 
 
+def test_gate_reports_every_repeated_id(spark):
+    ids = spark.range(30).union(spark.range(25))
+    with pytest.raises(checks.DuplicateIdsError) as err:
+        checks.assert_unique_ids(ids)
+    assert err.value.count == 25
+    assert sorted(r["id"] for r in err.value.duplicates.collect()) == list(range(25))
+
+
 def test_build_marts_publishes_four_tables(spark, tmp_path):
     ads, aff, rates = golden.frames(spark)
     store = VersionedStore(spark, str(tmp_path / "marts"))
