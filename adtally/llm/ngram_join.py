@@ -30,7 +30,8 @@ from adtally.operators.sizing import broadcast_if_small
 
 WORDS = 5
 PERCENT = 80
-BUCKETS = 1 << 18
+#: Counters for shingles (16 MB). More of them tell rare shingles from common ones in larger tables.
+BUCKETS = 1 << 22
 SLICE_ROWS = 50_000
 FIRST_PARTNERS = 12
 #: Up to so many pairs of hashes go to every executor (under 50 MB).
@@ -70,16 +71,23 @@ def _shingle_counts(docs: DataFrame, text_column: str) -> np.ndarray:
         for batch in batches:
             for texts in slices(batch.iloc[:, 0].tolist()):
                 shingles = np.concatenate([np.empty(0, np.uint64), *map(shingles_of, texts)])
-                total += np.bincount((shingles % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        yield pd.DataFrame({"part": range(64), "counts": [x.tobytes() for x in np.split(total, 64)]})
+                np.add.at(total, (shingles % np.uint64(BUCKETS)).astype(np.int64), 1)
+        if total.any():
+            yield pd.DataFrame({"part": range(64), "counts": [x.tobytes() for x in np.split(total, 64)]})
 
-    def add(part: pd.DataFrame) -> pd.DataFrame:
-        total = sum(map(np.frombuffer, part["counts"], [np.int64] * len(part)))
-        return pd.DataFrame({"part": part["part"][:1], "counts": [total.tobytes()]})
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"], batch["counts"]):
+                total[part] = total.get(part, 0) + np.frombuffer(counts, np.int64)
+        yield pd.DataFrame({"part": total.keys(), "counts": [x.tobytes() for x in total.values()]})
 
-    parts = docs.select(text_column).mapInPandas(count, "part int, counts binary")
-    rows = parts.groupBy("part").applyInPandas(add, "part int, counts binary").collect()  # 2 MB in all
-    return np.concatenate([np.frombuffer(r[1], np.int64) for r in sorted(rows)]) if rows else np.zeros(BUCKETS, np.int64)
+    schema = "part int, counts binary"
+    parts = docs.select(text_column).mapInPandas(count, schema).repartition(64, "part")
+    total = np.zeros((64, BUCKETS // 64), np.uint32)
+    for part, counts in parts.mapInPandas(add, schema).collect():  # 32 MB in all
+        total[part] = np.minimum(np.frombuffer(counts, np.int64), 2**32 - 1)
+    return total.ravel()
 
 
 def _signatures(text: Column, counts: Column | np.ndarray) -> Column:
@@ -97,7 +105,7 @@ def _signatures(text: Column, counts: Column | np.ndarray) -> Column:
             first = np.lexsort((shingles, often))[:n - (PERCENT * n + 99) // 100 + 1]
             node = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
             rows.append((n, node, np.minimum(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=RANGES), 127).astype(np.int8),
-                         shingles[first].view(np.int64), often[first] // SLICE_ROWS + 1))
+                         shingles[first].view(np.int64), (often[first] // SLICE_ROWS + 1).astype(np.int32)))
         return pd.DataFrame(rows, columns=["n", "node", "ranges", "prefix", "slices"]).astype({"node": "Int64"})
 
     return signature(text)
@@ -160,17 +168,17 @@ def _verified(likely: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> D
                   .where(similar("shingles_a", "shingles_b")).select("a", "b"), "links")
 
 
-def _main_roots(shared: DataFrame, links: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Shared shingles with their nodes' components, and for each shingle with several
-    components its largest one (``main``) with the node there that has most links (``hub``)."""
+def _between_components(shared: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
+    """The shared shingles that several components have, with each node's component (``root``),
+    the shingle's largest one (``main``) and the node there that has most links (``hub``)."""
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    known = roots.join(degree.withColumnRenamed("count", "degree"), "node", "left")
-    labelled = stored(shared.select("shingle", "node", "n", "at").join(known, "node", "left")
-                      .withColumn("root", F.coalesce("root", "node")), "labelled-shingles")
+    known = stored(roots.join(degree.withColumnRenamed("count", "degree"), "node", "left"), "linked-nodes")
+    labelled = (shared.select("shingle", "node", "n", "at").join(broadcast_if_small(known, BROADCAST_ROWS), "node", "left")
+                .withColumn("root", F.coalesce("root", "node")))
     main = (labelled.groupBy("shingle", "root").agg(F.count("*").alias("size"), F.max(F.struct("degree", "node")).alias("best"))
             .groupBy("shingle").agg(F.max(F.struct("size", "root", "best")).alias("x"), F.count("*").alias("roots"))
             .where("roots > 1").select("shingle", F.col("x.root").alias("main"), F.col("x.best.node").alias("hub")))
-    return labelled, main
+    return stored(labelled.drop("degree").join(main, "shingle"), "shingles-between-components")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -209,7 +217,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .where(_may_link(F.col("n"), F.col("at"), F.col("other.n"), F.col("other.at")) & (F.col("node") != F.col("other.node")))
             .groupBy("node").agg(F.array_sort(F.collect_set(F.struct(F.xxhash64("node", "other.node"), "other.node"))).alias("met"))
             .select("node", F.explode(F.slice("met", 1, FIRST_PARTNERS)["node"]).alias("other")))
-    narrow = nodes.select("node", "n", "ranges").dropDuplicates(["node"])
+    narrow = stored(nodes.select("node", "n", "ranges").dropDuplicates(["node"]), "nodes")
     other = narrow.select(*(F.col(c).alias(f"o_{c}") for c in narrow.columns))
     fits = _ranges_allow(F.col("n"), F.col("ranges"), F.col("o_n"), F.col("o_ranges"))
     pair = F.least("node", "o_node").alias("a"), F.greatest("node", "o_node").alias("b")
@@ -219,10 +227,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = _verified(tried, sets_of)
     roots = components(links)
 
+    mixed = shared
     while True:
-        labelled, main = _main_roots(shared, links, roots)
+        # Components only grow, so a shingle that is left to one of them needs no further look.
+        mixed = _between_components(mixed, links, roots)
         # Nodes outside a shingle's largest component try that component's best-linked node.
-        hubs = (labelled.join(main, "shingle").where("root != main").select("node", F.col("hub").alias("o_node")).distinct()
+        hubs = (mixed.where("root != main").select("node", F.col("hub").alias("o_node")).distinct()
                 .join(narrow, "node").join(other, "o_node").where(_sizes_allow(F.col("n"), F.col("o_n")) & fits)
                 .select(*pair).distinct().join(tried, ["a", "b"], "left_anti"))
         hubs = stored(hubs, "hub-pairs")
@@ -233,7 +243,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         links = links.union(more)
         roots = components(links)
 
-    mixed = labelled.join(main, "shingle").join(narrow.select("node", "ranges"), "node")
+    mixed = mixed.join(narrow.select("node", "ranges"), "node")
     outside = mixed.where("root != main").select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("node", "n", "at", "root", "ranges")))
     across = stored(mixed.join(outside, "shingle")
                     .where((F.col("root") != F.col("o_root")) & ((F.col("root") == F.col("main")) | (F.col("node") < F.col("o_node")))

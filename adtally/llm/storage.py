@@ -6,13 +6,25 @@ from pyspark.sql import DataFrame
 
 from adtally.session import fresh_folder
 
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as a compressed table under ``spark.checkpoint.dir`` and read back.
 
     This cuts the lineage: a lost executor rereads the files instead of recomputing what
-    led to them, and values that depend on the partitioning stay fixed.
+    led to them, and values that depend on the partitioning stay fixed. The shuffle files
+    behind the table have served their purpose then, so Spark deletes them at once.
     """
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    before = spark.conf.get(CLEAN_SHUFFLES, None)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEAN_SHUFFLES)
+        else:
+            spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
