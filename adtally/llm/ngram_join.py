@@ -14,6 +14,7 @@ components are verified. No link between components can be missed, so they are e
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.batches import slices
 from adtally.llm.components import components
-from adtally.llm.storage import stored
+from adtally.llm.storage import scratch, stored
 from adtally.operators.sizing import broadcast_if_small
 
 WORDS = 5
@@ -73,13 +74,13 @@ def _shingle_counts(docs: DataFrame, text_column: str) -> np.ndarray:
                 shingles = np.concatenate([np.empty(0, np.uint64), *map(shingles_of, texts)])
                 np.add.at(total, (shingles % np.uint64(BUCKETS)).astype(np.int64), 1)
         if total.any():
-            yield pd.DataFrame({"part": range(64), "counts": [x.tobytes() for x in np.split(total, 64)]})
+            yield pd.DataFrame({"part": range(64), "counts": [zlib.compress(x.tobytes(), 1) for x in np.split(total, 64)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch["part"], batch["counts"]):
-                total[part] = total.get(part, 0) + np.frombuffer(counts, np.int64)
+                total[part] = total.get(part, 0) + np.frombuffer(zlib.decompress(counts), np.int64)
         yield pd.DataFrame({"part": total.keys(), "counts": [x.tobytes() for x in total.values()]})
 
     schema = "part int, counts binary"
@@ -138,8 +139,7 @@ def _sets(docs: DataFrame, id_column: str, text_column: str, found: DataFrame, w
 
     one = stored(found.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row")), "wanted")
     texts = docs.select(_row(id_column, F.xxhash64(text_column)).alias("row"), F.col(text_column).alias("text"))
-    return stored(texts.join(broadcast_if_small(one, BROADCAST_ROWS), "row")
-                  .select("node", shingles("text").alias("shingles")), "shingle-sets")
+    return texts.join(broadcast_if_small(one, BROADCAST_ROWS), "row").select("node", shingles("text").alias("shingles"))
 
 
 def _row(id_column: str, text_hash: Column) -> Column:
@@ -163,9 +163,9 @@ def _verified(likely: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> D
             return 100 * both >= PERCENT * ((len(x) + len(y)) // 8 - both)
         return pd.Series(map(test, a, b), dtype=bool)
 
-    sets = sets_of(likely.select(F.explode(F.array("a", "b")).alias("node")))
-    return stored(likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
-                  .where(similar("shingles_a", "shingles_b")).select("a", "b"), "links")
+    with scratch(sets_of(likely.select(F.explode(F.array("a", "b")).alias("node"))), "shingle-sets") as sets:
+        return stored(likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
+                      .where(similar("shingles_a", "shingles_b")).select("a", "b"), "links")
 
 
 def _between_components(shared: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:

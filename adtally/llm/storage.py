@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from adtally.session import fresh_folder
@@ -16,8 +19,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     led to them, and values that depend on the partitioning stay fixed. The shuffle files
     behind the table have served their purpose then, so Spark deletes them at once.
     """
+    return _written(df, fresh_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def scratch(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As ``stored``, for a large table that only the ``with`` block reads: its folder is deleted after it."""
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
+    try:
+        yield _written(df, path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
     before = spark.conf.get(CLEAN_SHUFFLES, None)
     spark.conf.set(CLEAN_SHUFFLES, "true")
     try:
