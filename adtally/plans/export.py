@@ -19,7 +19,7 @@ WORKSHEET = T.StructType([
 
 def export_funder_worksheet(spark: SparkSession, ads: DataFrame, aff: DataFrame, path: str) -> DataFrame:
     """Write the worksheet as one CSV file with a header, smallest spend first; returns it read back."""
-    write_single_csv(funder_worksheet(ads, aff), path)
+    write_single_csv(funder_worksheet(ads, aff), path, ["spend", "funding_entity"])
     return load_csv(spark, path, WORKSHEET)
 
 

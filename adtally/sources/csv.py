@@ -29,9 +29,9 @@ def write_csv_parts(df: DataFrame, path: str, max_rows: int = 10_000) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).option("maxRecordsPerFile", max_rows).csv(path)
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as one CSV file, keeping its row order (for hand-edited sheets)."""
-    df.coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def write_single_csv(df: DataFrame, path: str, order: list[str]) -> None:
+    """Write ``df`` as one CSV file sorted by ``order``, NULL first (for hand-edited sheets)."""
+    df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
