@@ -3,7 +3,8 @@
 Texts that mention a sensitive name are lexed as source or configuration: names, literals,
 assignment signs and joins. Literals follow from one name to the next (``key = "..."``, then
 ``password = key``) and across joined strings. What ends up in a sensitive name is scored by
-that name and by how random the literal looks.
+that name and by how random the literal looks. Configuration often has no quotes: a single
+word up to the end of its line, or to a comment, is a literal too.
 """
 
 from __future__ import annotations
@@ -44,6 +45,13 @@ LEXEME = re.compile(r"""
     | (?P<call>[\[(])
     | (?P<other>[^\s])
     """, re.VERBOSE)
+UNQUOTED = re.compile(r"""[ \t]*([^\s"'`]\S*+)(?=[ \t]*(?:[\r\n]|\Z)|[ \t]+(?:\#|;|//))""")
+#: Right sides without quotes that stand for something else: variables, calls and look-ups, quoted parts.
+REFERENCE = re.compile(r"""
+      \$\{.*\} | \$\(.*\) | \$[A-Z_][A-Z0-9_]* | \{\{.*\}\}
+    | [A-Za-z_$][\w$.:]*[(\[{](?:.*[)\]}](?:\.[\w.]+)?)?
+    | .*(["'`]).*\1.*
+    """, re.VERBOSE)
 
 
 @dataclass(frozen=True)
@@ -53,8 +61,12 @@ class Literal:
     text: str
 
 
+def _plain(name: str) -> str:
+    return re.sub(r"[-_.$]", "", name).lower()
+
+
 def _weight(name: str) -> float:
-    plain = re.sub(r"[-_.$]", "", name).lower()
+    plain = _plain(name)
     return max((w for part, w in NAME_WEIGHTS.items() if part in plain), default=0.0)
 
 
@@ -66,6 +78,22 @@ def _randomness(text: str) -> float:
     return min(1.0, -sum(k / n * math.log2(k / n) for k in Counter(text).values()) / 4)
 
 
+def _unquoted(text: str, at: int, name: str, constants: dict[str, list[Literal]]) -> Literal | None:
+    """The word without quotes that is all there is to the right of ``name`` and its sign, if it is a value."""
+    found = UNQUOTED.match(text, at)
+    if not found:
+        return None
+    word = found[1].rstrip(";,")
+    inner, sign, _ = word.partition("=")
+    passed_on = re.split(r"[.>]", word)[-1]
+    if (not word or REFERENCE.fullmatch(word) or any(x in constants for x in re.split(r"\+|\.\.", word)) or word in constants
+            or sign and _weight(inner)  # an assignment of its own
+            or word != found[1] and re.fullmatch(r"[A-Za-z_$.]+", word)  # a statement's end: the name of a variable
+            or _weight(passed_on) and _plain(name).endswith(_plain(passed_on))):  # self.private_key = private_key
+        return None
+    return Literal(found.start(1), found.start(1) + len(word), word)
+
+
 def named_literals(text: str) -> list[tuple[str, Literal]]:
     """Pairs of a name and each literal that reaches it, directly or through other names."""
     constants: dict[str, list[Literal]] = {}
@@ -77,13 +105,17 @@ def named_literals(text: str) -> list[tuple[str, Literal]]:
             constants[target] = value
             pairs.extend((target, x) for x in value)
 
-    for m in LEXEME.finditer(text):
-        kind, word = m.lastgroup, m[0]
+    at = 0
+    while m := LEXEME.search(text, at):
+        kind, word, at = m.lastgroup, m[0], m.end()
         if kind == "assign":
             if last is not None:
                 if value is not None:
                     finish()
                 target, value = last, []
+                if plain := _unquoted(text, at, target, constants):
+                    pairs.append((target, plain))
+                    target, value, at = None, None, plain.end
             last = None
         elif kind in ("literal", "name"):
             if kind == "literal":
