@@ -45,6 +45,16 @@ LEXEME = re.compile(r"""
     | (?P<call>[\[(])
     | (?P<other>[^\s])
     """, re.VERBOSE)
+#: A type between a name and its value, as in ``key: Optional[str] = "..."`` or ``var key string = "..."``.
+TYPED = re.compile(r"""
+    (?P<type>(?:[ \t]*+(?:
+        [&*?|!] | :: | '[a-z_]++(?!') | (?P<word>[A-Za-z_$][A-Za-z0-9_$.-]*+)
+      | \[(?:[^\[\]\n]|\[[^\[\]\n]{0,200}+\]){0,200}+\] | <(?:[^<>\n]|<[^<>\n]{0,200}+>){0,200}+>
+    )){1,20}+)
+    (?:[ \t]++=(?![=>]) | =(?=[ \t]*+["'`]))
+    """, re.VERBOSE)
+DECLARES = ("var", "const", "let", "dim", "static")
+BUILT_IN = ("str", "string", "char", "byte", "bytes", "text", "varchar", "any", "object")
 UNQUOTED = re.compile(r"""[ \t]*([^\s"'`]\S*+)(?=[ \t]*(?:[\r\n]|\Z)|[ \t]+(?:\#|;|//))""")
 #: Right sides without quotes that stand for something else: variables, calls and look-ups, quoted parts.
 REFERENCE = re.compile(r"""
@@ -84,26 +94,42 @@ def _unquoted(text: str, at: int, name: str, constants: dict[str, list[Literal]]
     if not found:
         return None
     word = found[1].rstrip(";,")
-    inner, sign, _ = word.partition("=")
+    inner, _, rest = word.rpartition("=")
     passed_on = re.split(r"[.>]", word)[-1]
     if (not word or REFERENCE.fullmatch(word) or any(x in constants for x in re.split(r"\+|\.\.", word)) or word in constants
-            or sign and _weight(inner)  # an assignment of its own
+            or rest and _weight(inner)  # an assignment of its own
             or word != found[1] and re.fullmatch(r"[A-Za-z_$.]+", word)  # a statement's end: the name of a variable
             or _weight(passed_on) and _plain(name).endswith(_plain(passed_on))):  # self.private_key = private_key
         return None
     return Literal(found.start(1), found.start(1) + len(word), word)
 
 
+def _typed(text: str, at: int, name: str, before: str | None) -> tuple[int, list[str]] | None:
+    """Where the value starts, and the names it may belong to, if a type follows ``name``.
+
+    ``before`` is the sign or name that the type needs. The last word can be the name too, as in
+    ``const string key = "..."`` and ``if changed: key = "..."``.
+    """
+    found = TYPED.match(text, at)
+    if not found:
+        return None
+    word = found["word"]
+    built_in = word is not None and word.lower() in BUILT_IN
+    if before != ":" and (before or "").lower() not in DECLARES and not (built_in and found["type"].strip() == word):
+        return None
+    return found.end(), [x for x in (name, word) if x and x.lower() not in BUILT_IN]
+
+
 def named_literals(text: str) -> list[tuple[str, Literal]]:
     """Pairs of a name and each literal that reaches it, directly or through other names."""
     constants: dict[str, list[Literal]] = {}
     pairs: list[tuple[str, Literal]] = []
-    target, value, last = None, None, None  # value: what stands right of the sign so far
+    targets, value, last = [], None, None  # value: what stands right of the sign so far
 
     def finish() -> None:
-        if target is not None and value:
-            constants[target] = value
-            pairs.extend((target, x) for x in value)
+        if value:
+            constants.update(dict.fromkeys(targets, value))
+            pairs.extend((target, x) for target in targets for x in value)
 
     at = 0
     while m := LEXEME.search(text, at):
@@ -112,11 +138,17 @@ def named_literals(text: str) -> list[tuple[str, Literal]]:
             if last is not None:
                 if value is not None:
                     finish()
-                target, value = last, []
-                if plain := _unquoted(text, at, target, constants):
-                    pairs.append((target, plain))
-                    target, value, at = None, None, plain.end
+                targets, value = [last], []
+                if word == ":" and (typed := _typed(text, at, last, word)):
+                    at, targets = typed
+                elif _weight(last) and (plain := _unquoted(text, at, last, constants)):
+                    pairs.append((last, plain))
+                    targets, value, at = [], None, plain.end
             last = None
+        elif kind == "name" and (typed := _typed(text, at, word, last)):
+            finish()
+            at, targets = typed
+            value, last = [], None
         elif kind in ("literal", "name"):
             if kind == "literal":
                 found, name = [Literal(m.start() + 1, m.end() - 1, word[1:-1])], word[1:-1]
@@ -127,9 +159,9 @@ def named_literals(text: str) -> list[tuple[str, Literal]]:
             last = name
         elif kind == "end":
             finish()
-            target = value = last = None
+            targets, value, last = [], None, None
         elif kind == "call":
-            target = value = last = None  # what a call or look-up returns isn't known
+            targets, value, last = [], None, None  # what a call or look-up returns isn't known
         elif kind == "other":
             last = None
     finish()
