@@ -18,9 +18,11 @@ NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases whose every place counts, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Openings of well-known license notices, and their labels.
+#: Openings of well-known license notices, and their labels. Of one-line notices only the words
+#: that name the license, as those around them vary.
 NOTICES = (
-    ("mit", "released under the mit license"),
+    ("mit", "mit license"),
+    ("mit", "mit licensed"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files the software to deal in the software without restriction"),
     ("apache-2.0", "licensed under the apache license version 2 0"),
@@ -31,8 +33,8 @@ NOTICES = (
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
             "general public license as published by the free software foundation"),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by-nc", "licensed under cc by nc"),
-    ("cc-by-sa", "licensed under cc by sa"),
+    ("cc-by-nc", "cc by nc"),
+    ("cc-by-sa", "cc by sa"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 )
 
@@ -91,7 +93,8 @@ def license_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     diagonals = (found.groupBy("doc", "label", "template", "phrase", "n_grams", "n_words", (F.col("pos") - F.col("at")).alias("diagonal"))
                  .agg(F.count("*").alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last")))
     along = Window.partitionBy("doc", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("phrase"), 0).otherwise(drift)
+    whole = F.col("phrase") | (F.col("n_grams") == 1)  # one run has no rest that could have moved
+    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.when(whole, 0).otherwise(drift)
     merged = (diagonals.withColumn("run", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(along))
               .groupBy("doc", "label", "template", "phrase", "n_grams", "n_words", "run")
               .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last")))
