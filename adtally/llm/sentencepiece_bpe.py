@@ -48,9 +48,7 @@ class PieceModel:
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(pieces) if byte[i]}
         if len(self.bytes) < 256 or any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError(f"{path}: needs byte pieces, and pieces that don't span words")
-        self.surface = [b"" if special[i] else bytes([int(p[3:5], 16)]) if byte[i]
-                        else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
-        self.surface[self.library.unk_id()] = " ⁇ ".encode()
+        self.size = len(pieces)
         self.words: dict[str, bytes] = {}  # ids as 32-bit integers, quick to join
         self._index_pairs()
 
@@ -58,8 +56,8 @@ class PieceModel:
         """Every pair of symbols whose union is a piece, as arrays sorted by the pair."""
         self.symbols = dict(self.ids)  # single characters without an id of their own follow the ids
         for char in sorted({c for p in self.ids for c in p} - set(self.ids)):
-            self.symbols[char] = len(self.surface) + len(self.symbols) - len(self.ids)
-        self.base = len(self.surface) + len(self.symbols) + 1
+            self.symbols[char] = self.size + len(self.symbols) - len(self.ids)
+        self.base = self.size + len(self.symbols) + 1
         self.of_char = np.full(0x110000, self.base - 1, dtype=np.int64)
         self.of_char[:128] = [self.bytes[i] for i in range(128)]
         for symbol, i in self.symbols.items():
@@ -113,7 +111,7 @@ class PieceModel:
         ends = np.cumsum(np.bincount(word, minlength=len(words))).tolist()
         ids = symbol[order].tolist()
         out = [ids[a:b] for a, b in zip([0, *ends], ends)]
-        for i in set(word[symbol >= len(self.surface)].tolist()):
+        for i in set(word[symbol >= self.size].tolist()):
             out[i] = self.merge(words[i])  # it has characters that become byte pieces
         return out
 
@@ -178,11 +176,8 @@ class PieceModel:
         return out
 
     def decode(self, ids: np.ndarray | None) -> str:
-        """The text of ``ids``; the space that encoding put in front is taken off."""
-        if ids is None or len(ids) == 0:
-            return ""
-        data = b"".join(map(self.surface.__getitem__, ids.tolist()))
-        return data.removeprefix(b" ").decode("utf-8", "replace")
+        """The text of ``ids``, as the library gives it."""
+        return "" if ids is None else self.library.decode(ids.tolist())
 
 
 @lru_cache(maxsize=2)
