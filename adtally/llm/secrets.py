@@ -184,7 +184,7 @@ def find_spans(text: str | None, least_score: float = 0.6) -> list[tuple]:
         literals = {}
         for name, value in named_literals(text):
             score = _weight(name) * _randomness(value.text)
-            if score >= least_score and not any(a < value.end and value.start < b for a, b in known):
+            if score >= least_score and not any(a <= value.start and value.end <= b for a, b in known):
                 literals[value] = max(literals.get(value, (0.0, "")), (score, name))
         found += [("literal", v.start, v.end, v.start, v.end, name, score) for v, (score, name) in literals.items()]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
