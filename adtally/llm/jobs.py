@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm import licenses, line_dedup, ngram_join, packing, quality, secrets, sentencepiece_bpe, vectors
+from adtally.llm import alignment, licenses, line_dedup, ngram_join, packing, quality, secrets, sentencepiece_bpe, vectors
 from adtally.llm.storage import stored
 
 
@@ -76,3 +76,9 @@ def deduplicate_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without later copies of repeated passages, and how many lines each lost."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_lines(docs)
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Where the tokens of two tokenizers end together in each document."""
+    return alignment.alignment_report(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                      tokenizer_file("piece_bpe_32k.model"))
