@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from adtally.llm.batches import slices
 from adtally.llm.byte_bpe import ByteBpe
 from adtally.llm.sentencepiece_bpe import SPACE, PieceModel
-from adtally.llm.storage import stored
+from adtally.llm.storage import discard, stored, writing
 
 ALIGNED = "a array<int>, b array<int>, a_ends array<int>, b_ends array<int>"
 DIGEST = "n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
@@ -222,6 +222,10 @@ def alignment_report(docs: DataFrame, a_path: str, b_path: str, id_column: str =
     """
     found = alignment_digest(align_tokens(F.col(text_column), a_path, b_path))
     aligned = stored(docs.select(F.col(id_column), found.alias("found")).select(id_column, "found.*"), "aligned-tokens")
-    counted = link_counts(aligned.select("links")).toPandas()  # bounded by the vocabularies
-    return (aligned.withColumn("strength", link_strength(F.col("links"), counted))
-            .select(id_column, "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "strength.*", "groups_sha256"))
+    with writing(docs.sparkSession):
+        counted = link_counts(aligned.select("links")).toPandas()  # bounded by the vocabularies
+    report = stored(aligned.withColumn("strength", link_strength(F.col("links"), counted))
+                    .select(id_column, "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "strength.*", "groups_sha256"),
+                    "alignment-report")
+    discard(aligned)
+    return report

@@ -18,7 +18,8 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-CACHED_PARTS = 400_000
+#: Parts kept by each Python worker, about 25 MB.
+CACHED_PARTS = 100_000
 CACHED_LENGTH = 48
 #: The split pattern that this kind of vocabulary was made with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -56,10 +56,10 @@ def sentencepiece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text decoded from them."""
     model = tokenizer_file("piece_bpe_32k.model")
     ids = _table(spark, root, "documents").select("doc_id", sentencepiece_bpe.encode(F.col("text"), model).alias("ids"))
-    return (ids.withColumn("decoded", sentencepiece_bpe.decode(F.col("ids"), model))
-            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                    F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                    F.sha2("decoded", 256).alias("decoded_sha256")))
+    return stored(ids.withColumn("decoded", sentencepiece_bpe.decode(F.col("ids"), model))
+                  .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256")), "token-digests")
 
 
 def license_scan(spark: SparkSession, root: str) -> DataFrame:

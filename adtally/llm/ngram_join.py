@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.batches import slices
 from adtally.llm.components import components
-from adtally.llm.storage import scratch, stored
+from adtally.llm.storage import discard, scratch, stored, writing
 from adtally.operators.sizing import broadcast_if_small
 
 WORDS = 5
@@ -34,7 +34,7 @@ PERCENT = 80
 #: Counters for shingles (16 MB). More of them tell rare shingles from common ones in larger tables.
 BUCKETS = 1 << 22
 SLICE_ROWS = 50_000
-FIRST_PARTNERS = 12
+FIRST_PARTNERS = 3
 #: Up to so many pairs of hashes go to every executor (under 50 MB).
 BROADCAST_ROWS = 1_000_000
 RANGES = 64
@@ -86,7 +86,9 @@ def _shingle_counts(docs: DataFrame, text_column: str) -> np.ndarray:
     schema = "part int, counts binary"
     parts = docs.select(text_column).mapInPandas(count, schema).repartition(64, "part")
     total = np.zeros((64, BUCKETS // 64), np.uint32)
-    for part, counts in parts.mapInPandas(add, schema).collect():  # 32 MB in all
+    with writing(docs.sparkSession):
+        summed = parts.mapInPandas(add, schema).collect()  # 32 MB in all
+    for part, counts in summed:
         total[part] = np.minimum(np.frombuffer(counts, np.int64), 2**32 - 1)
     return total.ravel()
 
@@ -230,7 +232,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     mixed = shared
     while True:
         # Components only grow, so a shingle that is left to one of them needs no further look.
-        mixed = _between_components(mixed, links, roots)
+        wider, mixed = mixed, _between_components(mixed, links, roots)
+        discard(wider)
         # Nodes outside a shingle's largest component try that component's best-linked node.
         hubs = (mixed.where("root != main").select("node", F.col("hub").alias("o_node")).distinct()
                 .join(narrow, "node").join(other, "o_node").where(_sizes_allow(F.col("n"), F.col("o_n")) & fits)

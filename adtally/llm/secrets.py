@@ -28,13 +28,19 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 
-#: Sensitive parts of names without ``_``, ``-`` and ``.``, and how surely each tells a secret.
+#: Sensitive parts of names, and how surely each tells a secret. A hyphen stands for an optional ``-``, ``_``, ``.`` or ``$``.
 NAME_WEIGHTS = {
-    "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9,
-    "apikey": 1.0, "privatekey": 1.0, "accesskey": 0.9, "credential": 0.9, "authkey": 0.9, "signingkey": 0.9,
+    "pass-word": 1.0, "pass-wd": 1.0, "pass-phrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9,
+    "api-key": 1.0, "private-key": 1.0, "access-key": 0.9, "credential": 0.9, "auth-key": 0.9, "signing-key": 0.9,
 }
-SENSITIVE = re.compile(r"passw(?:or)?d|passphrase|pwd|secret|token|credential|(?:api|private|access|auth|signing)[-_.]?key",
+#: ``pass`` tells one only as a word of its own that ends the name.
+SENSITIVE = re.compile("|".join(x.replace("-", "[-_.$]?") for x in NAME_WEIGHTS) + r"""|(?<![a-z])pass(?=["']?\s*[:=,])""",
                        re.IGNORECASE | re.ASCII)
+#: Names and values side by side: ``define('DB_PWD', '...')``, ``{"name": "db_pwd", "value": "..."}``.
+BESIDE = re.compile(r"""
+      \(\s*+(["'])(?P<called>[\w.$-]++)\1\s*+,\s*+(["'])(?P<given>[^"'\\\n]++)\3
+    | \b(?:name|key)["']?\s*+[:=]\s*+["']?(?P<named>[\w.$-]++)["']?\s*+,?\s*+["']?value["']?\s*+[:=]\s*+["']?(?P<set>[^\s"',}]++)
+    """, re.VERBOSE)
 LEXEME = re.compile(r"""
       (?P<literal>"(?:[^"\\\n]|\\.)*" | '(?:[^'\\\n]|\\.)*' | `[^`\n]*`)
     | (?P<name>[A-Za-z_$][A-Za-z0-9_$.-]*)
@@ -76,8 +82,8 @@ def _plain(name: str) -> str:
 
 
 def _weight(name: str) -> float:
-    plain = _plain(name)
-    return max((w for part, w in NAME_WEIGHTS.items() if part in plain), default=0.0)
+    weights = {x.replace("-", ""): w for x, w in NAME_WEIGHTS.items()}
+    return max((weights.get(_plain(m[0]), 0.9) for m in SENSITIVE.finditer(name + "=")), default=0.0)
 
 
 def _randomness(text: str) -> float:
@@ -88,7 +94,7 @@ def _randomness(text: str) -> float:
     return min(1.0, -sum(k / n * math.log2(k / n) for k in Counter(text).values()) / 4)
 
 
-def _unquoted(text: str, at: int, name: str, constants: dict[str, list[Literal]]) -> Literal | None:
+def _unquoted(text: str, at: int, name: str, constants: dict[str, Assignment]) -> Literal | None:
     """The word without quotes that is all there is to the right of ``name`` and its sign, if it is a value."""
     found = UNQUOTED.match(text, at)
     if not found:
@@ -96,7 +102,7 @@ def _unquoted(text: str, at: int, name: str, constants: dict[str, list[Literal]]
     word = found[1].rstrip(";,")
     inner, _, rest = word.rpartition("=")
     passed_on = re.split(r"[.>]", word)[-1]
-    if (not word or REFERENCE.fullmatch(word) or any(x in constants for x in re.split(r"\+|\.\.", word)) or word in constants
+    if (not word or word in "([{" or REFERENCE.fullmatch(word) or any(x in constants for x in re.split(r"\+|\.\.", word)) or word in constants
             or rest and _weight(inner)  # an assignment of its own
             or word != found[1] and re.fullmatch(r"[A-Za-z_$.]+", word)  # a statement's end: the name of a variable
             or _weight(passed_on) and _plain(name).endswith(_plain(passed_on))):  # self.private_key = private_key
@@ -120,16 +126,24 @@ def _typed(text: str, at: int, name: str, before: str | None) -> tuple[int, list
     return found.end(), [x for x in (name, word) if x and x.lower() not in BUILT_IN]
 
 
-def named_literals(text: str) -> list[tuple[str, Literal]]:
-    """Pairs of a name and each literal that reaches it, directly or through other names."""
-    constants: dict[str, list[Literal]] = {}
-    pairs: list[tuple[str, Literal]] = []
-    targets, value, last = [], None, None  # value: what stands right of the sign so far
+@dataclass(eq=False)
+class Assignment:
+    """What stands right of a sign: literals, and earlier assignments through the names used there."""
+
+    targets: list[str]
+    parts: list[Literal | Assignment]
+
+
+def assignments(text: str) -> list[Assignment]:
+    """Every assignment that holds a literal, directly or through other names."""
+    constants: dict[str, Assignment] = {}
+    made: list[Assignment] = []
+    targets, value, last, group = [], None, None, 0  # value: what stands right of the sign so far
 
     def finish() -> None:
         if value:
-            constants.update(dict.fromkeys(targets, value))
-            pairs.extend((target, x) for target in targets for x in value)
+            made.append(Assignment(targets, value))
+            constants.update(dict.fromkeys(targets, made[-1]))
 
     at = 0
     while m := LEXEME.search(text, at):
@@ -138,33 +152,59 @@ def named_literals(text: str) -> list[tuple[str, Literal]]:
             if last is not None:
                 if value is not None:
                     finish()
-                targets, value = [last], []
+                targets, value, group = [last], [], 0
                 if word == ":" and (typed := _typed(text, at, last, word)):
                     at, targets = typed
                 elif _weight(last) and (plain := _unquoted(text, at, last, constants)):
-                    pairs.append((last, plain))
+                    made.append(Assignment([last], [plain]))
                     targets, value, at = [], None, plain.end
             last = None
         elif kind == "name" and (typed := _typed(text, at, word, last)):
             finish()
             at, targets = typed
-            value, last = [], None
+            value, last, group = [], None, 0
         elif kind in ("literal", "name"):
-            if kind == "literal":
-                found, name = [Literal(m.start() + 1, m.end() - 1, word[1:-1])], word[1:-1]
-            else:
-                found, name = constants.get(word, []), word
-            if value is not None:
-                value = value + found
-            last = name
-        elif kind == "end":
+            last = word[1:-1] if kind == "literal" else word
+            if value is not None and kind == "literal":
+                value.append(Literal(m.start() + 1, m.end() - 1, last))
+            elif value is not None and word in constants:
+                value.append(constants[word])
+        elif kind == "end" and not (group and word == "\n"):
             finish()
-            targets, value, last = [], None, None
+            targets, value, last, group = [], None, None, 0
+        elif kind == "call" and word == "(" and value is not None and last is None:
+            group += 1  # brackets around a value, which may go on in the next line
+        elif kind == "close" and group:
+            group -= 1
         elif kind == "call":
-            targets, value, last = [], None, None  # what a call or look-up returns isn't known
+            targets, value, last, group = [], None, None, 0  # what a call or look-up returns isn't known
         elif kind == "other":
             last = None
     finish()
+    return made
+
+
+def named_literals(text: str) -> list[tuple[str, Literal]]:
+    """Each literal that reaches a sensitive name, directly or through other names, with the most
+    sensitive such name.
+
+    The walk goes back from the most sensitive names first and visits every assignment once, so
+    it takes no longer than the text is long, however often names are joined.
+    """
+    pairs = [(m["called"] or m["named"], Literal(*m.span("given" if m["called"] else "set"), m["given"] or m["set"]))
+             for m in BESIDE.finditer(text)]
+    pairs = [(name, literal) for name, literal in pairs if _weight(name)]
+    starts = [(_weight(name), name, i, made) for i, made in enumerate(assignments(text)) for name in made.targets]
+    seen: set[int] = set()
+    for weight, name, _, made in sorted((x for x in starts if x[0]), key=lambda x: x[:3], reverse=True):
+        open_ = [made]
+        while open_:
+            part = open_.pop()
+            if isinstance(part, Literal):
+                pairs.append((name, part))
+            elif id(part) not in seen:
+                seen.add(id(part))
+                open_ += part.parts
     return pairs
 
 

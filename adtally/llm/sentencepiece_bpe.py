@@ -28,9 +28,12 @@ from pyspark.sql import functions as F
 from adtally.llm.batches import slices
 
 SPACE = "▁"
-CACHED_WORDS = 400_000
+#: Words kept by each Python worker, about 25 MB.
+CACHED_WORDS = 100_000
 CACHED_LENGTH = 48
 LONG_WORD = 64
+#: The arrays of an agenda take about 100 bytes for each character of new words.
+MERGED_CHARS = 200_000
 _WORD = re.compile(" +[^ ]*")
 
 
@@ -163,7 +166,7 @@ class PieceModel:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, exactly as the library gives them without begin and end ids."""
         out: list[np.ndarray] = []
-        for some in slices(texts):
+        for some in slices(texts, MERGED_CHARS):
             split = [_WORD.findall(" " + t.replace(SPACE, " ")) if t else [] for t in some]
             if len(self.words) > CACHED_WORDS:
                 self.words.clear()

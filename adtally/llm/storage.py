@@ -5,11 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from adtally.session import fresh_folder
 
-CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: While a table is written: shuffle files go as soon as they have served, and Python workers get
+#: few texts at once, since their memory grows with a batch.
+WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+}
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -19,7 +24,20 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     led to them, and values that depend on the partitioning stay fixed. The shuffle files
     behind the table have served their purpose then, so Spark deletes them at once.
     """
-    return _written(df, fresh_folder(df.sparkSession, purpose))
+    path = fresh_folder(df.sparkSession, purpose)
+    out = _written(df, path)
+    out.stored_at = path
+    return out
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned, once nothing reads it any more."""
+    _delete(df.sparkSession, df.stored_at)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @contextmanager
@@ -30,19 +48,24 @@ def scratch(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     try:
         yield _written(df, path)
     finally:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _delete(spark, path)
+
+
+@contextmanager
+def writing(spark: SparkSession) -> Iterator[None]:
+    """The session with the settings of ``WRITING``, which the plans made in the ``with`` block keep."""
+    before = {name: spark.conf.get(name, None) for name in WRITING}
+    for name, value in WRITING.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    before = spark.conf.get(CLEAN_SHUFFLES, None)
-    spark.conf.set(CLEAN_SHUFFLES, "true")
-    try:
+    with writing(spark):
         df.write.option("compression", "zstd").parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(CLEAN_SHUFFLES)
-        else:
-            spark.conf.set(CLEAN_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -21,6 +21,7 @@ from adtally.llm.byte_bpe import ByteBpe, byte_bpe, parts_of
 LEAF_PARTS = 16
 TREE = "struct<chars:array<int>,tokens:array<int>>"
 EDITED = f"text string, tree {TREE}, n_tokens long, n_encoded_chars long"
+EDITED_COLUMNS = ["text", "tree", "n_tokens", "n_encoded_chars"]
 
 
 @dataclass
@@ -76,15 +77,31 @@ class CountTree:
         return text[:start] + new + text[end:], len(region)
 
 
+def _trees(texts: list[str], encoder: ByteBpe) -> list[CountTree]:
+    out = []
+    for some in slices(texts):
+        split = list(map(parts_of, some))
+        out += [CountTree.build(list(map(len, parts)), n) for parts, n in zip(split, encoder.counts(split))]
+    return out
+
+
+def _edit(text: str, sums: CountTree, changes: list | None, encoder: ByteBpe) -> tuple:
+    """A row of ``EDITED``; corrects ``sums``."""
+    encoded = 0
+    for change in changes if changes is not None else ():
+        start = min(max(0, int(change["start"] or 0)), len(text))
+        end = min(max(start, int(change["end"] or 0)), len(text))
+        text, n = sums.edit(text, start, end, change["replacement"] or "", encoder)
+        encoded += n
+    return text, {"chars": sums.chars, "tokens": sums.tokens}, int(sums.tokens[1]), encoded
+
+
 def count_tree(text: Column, tokenizer_path: str) -> Column:
     """Each text's tree of counts; its token count is ``tokens[1]``. NULL counts as empty."""
 
     @F.pandas_udf(TREE)
     def trees(texts: pd.Series) -> pd.DataFrame:
-        encoder, out = byte_bpe(tokenizer_path), []
-        for some in slices([t or "" for t in texts]):
-            split = list(map(parts_of, some))
-            out += [CountTree.build(list(map(len, parts)), n) for parts, n in zip(split, encoder.counts(split))]
+        out = _trees([t or "" for t in texts], byte_bpe(tokenizer_path))
         return pd.DataFrame({"chars": [t.chars for t in out], "tokens": [t.tokens for t in out]})
 
     return trees(text)
@@ -99,16 +116,23 @@ def apply_edits(text: Column, tree: Column, edits: Column, tokenizer_path: str)
 
     @F.pandas_udf(EDITED)
     def edited(texts: pd.Series, trees: pd.DataFrame, lists: pd.Series) -> pd.DataFrame:
-        encoder, out = byte_bpe(tokenizer_path), []
-        for text, chars, tokens, changes in zip(texts, trees["chars"], trees["tokens"], lists):
-            text, encoded = text or "", 0
-            sums = CountTree(np.array(chars, np.int32), np.array(tokens, np.int32))
-            for change in changes if changes is not None else ():
-                start = min(max(0, int(change["start"] or 0)), len(text))
-                end = min(max(start, int(change["end"] or 0)), len(text))
-                text, n = sums.edit(text, start, end, change["replacement"] or "", encoder)
-                encoded += n
-            out.append((text, {"chars": sums.chars, "tokens": sums.tokens}, int(sums.tokens[1]), encoded))
-        return pd.DataFrame(out, columns=["text", "tree", "n_tokens", "n_encoded_chars"])
+        rows = [_edit(text or "", CountTree(np.array(chars, np.int32), np.array(tokens, np.int32)), changes, byte_bpe(tokenizer_path))
+                for text, chars, tokens, changes in zip(texts, trees["chars"], trees["tokens"], lists)]
+        return pd.DataFrame(rows, columns=EDITED_COLUMNS)
 
     return edited(text, tree, edits)
+
+
+def count_and_edit(text: Column, edits: Column, tokenizer_path: str) -> Column:
+    """``apply_edits`` on texts that have no tree yet, which is built on the way; with the count before (``n_tokens_before``)."""
+
+    @F.pandas_udf(f"{EDITED}, n_tokens_before long")
+    def edited(texts: pd.Series, lists: pd.Series) -> pd.DataFrame:
+        encoder, rows = byte_bpe(tokenizer_path), []
+        texts = [t or "" for t in texts]
+        for text, sums, changes in zip(texts, _trees(texts, encoder), lists):
+            before = int(sums.tokens[1])
+            rows.append((*_edit(text, sums, changes, encoder), before))
+        return pd.DataFrame(rows, columns=[*EDITED_COLUMNS, "n_tokens_before"])
+
+    return edited(text, edits)

@@ -2,14 +2,20 @@
 
 import os
 
-from adtally.llm.storage import CLEAN_SHUFFLES, scratch, stored
+from adtally.llm.storage import WRITING, discard, scratch, stored
+
+
+def _folder(table):
+    return os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
 
 
 def test_scratch_is_deleted_and_stored_stays(spark):
-    before = spark.conf.get(CLEAN_SHUFFLES, None)
+    before = {name: spark.conf.get(name, None) for name in WRITING}
     with scratch(spark.range(5), "test") as table:
-        folder = os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
+        folder = _folder(table)
         kept = stored(table.groupBy("id").count(), "test")
     assert not os.path.exists(folder)
     assert kept.count() == 5
-    assert spark.conf.get(CLEAN_SHUFFLES, None) == before
+    assert {name: spark.conf.get(name, None) for name in WRITING} == before
+    discard(kept)
+    assert not os.path.exists(_folder(kept))
