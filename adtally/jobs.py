@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators import affiliations as aff_ops
-from adtally.operators import checks, daily, delivery, funders, lookups, polls, previews, publish, rollups
+from adtally.operators import (
+    checks, coverage, daily, delivery, funders, late, lookups, polls, previews, publish, rollups, words,
+)
 from adtally.operators import rates as rate_ops
 from adtally.operators import suggest
-from adtally.plans import export, marts, merge, refresh
+from adtally.plans import export, ledger, marts, merge, publishing, refresh, repair
 from adtally.plans import labels as label_plans
 from adtally.plans import rates as rate_plans
 from adtally.session import fresh_folder
+from adtally.schemas import REPORT_TABLES
 from adtally.settings import DEFAULTS
 from adtally.sources import pages
 from adtally.sources import rates as rate_sources
@@ -277,14 +280,25 @@ def preview_demographic(spark: SparkSession, root: str) -> DataFrame:
 # Landed pages and poll merges
 
 def first_landed_poll(t: Tables) -> int:
-    """The first poll with landed pages above the stored state: the next one to merge."""
+    """The first poll with landed pages above the stored state: the next one to merge.
+
+    Where nothing new has landed it is the number that the next poll takes, which has no pages yet.
+    """
     mark = t.ads.agg(F.coalesce(F.max("batch_id"), F.lit(0))).scalar()
-    return int(t.ad_pages.filter(F.col("batch_id") > mark).agg(F.min("batch_id")).first()[0])
+    newer = t.ad_pages.filter(F.col("batch_id") > mark).agg(F.min("batch_id"))
+    return int(newer.select(F.coalesce(F.col("min(batch_id)"), mark + 1)).first()[0])
 
 
 def latest_landed_poll(t: Tables) -> int:
-    """The newest poll with landed pages."""
-    return int(t.ad_pages.agg(F.max("batch_id")).first()[0])
+    """The newest poll with landed pages, 0 without any."""
+    return int(t.ad_pages.agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0])
+
+
+def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """``df`` written as a new version of table ``name`` and read back."""
+    store = VersionedStore(spark, fresh_folder(spark, name))
+    store.publish(snapshots={name: df})
+    return store.read(name)
 
 
 def read_ad_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +314,7 @@ def flatten_ads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unparsable_sightings(spark: SparkSession, root: str) -> DataFrame:
-    return pages.unparsable_sightings(Tables(spark, root).ad_pages)
+    return _published(spark, "unparsable_sightings", pages.unparsable_sightings(Tables(spark, root).ad_pages))
 
 
 def region_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -323,9 +337,10 @@ def detect_changes(spark: SparkSession, root: str) -> DataFrame:
     return polls.detect_changes(polls.poll_sightings(t.ad_pages, poll), t.ads, t.ad_regions, t.ad_demographics)
 
 
-def upsert_ads(spark: SparkSession, root: str) -> DataFrame:
+def upsert_ads(spark: SparkSession, root: str, poll: int | None = None) -> DataFrame:
+    """The ads after one poll, by default the next one to merge, written as a new version."""
     t = Tables(spark, root)
-    return polls.upsert_ads(t.ads, polls.survivors(_classified(t)))
+    return _published(spark, "ads", polls.upsert_ads(t.ads, polls.survivors(_classified(t, poll))))
 
 
 def replace_region_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -341,7 +356,7 @@ def replace_demographic_shares(spark: SparkSession, root: str) -> DataFrame:
 def supersede_ads(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     delta = polls.written_rows(polls.survivors(_classified(t)))
-    return publish.supersede_ads(t.ads, delta)
+    return _published(spark, "published_ads", publish.supersede_ads(t.ads, delta))
 
 
 def seen_ads(spark: SparkSession, root: str) -> DataFrame:
@@ -373,8 +388,11 @@ def accumulate_keywords(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The sighting log of all landed polls, from a ledger that gets both tables in one version."""
     t = Tables(spark, root)
-    return polls.sighting_log(polls.poll_sightings(t.ad_pages, keep_shares=False))
+    store = VersionedStore(spark, fresh_folder(spark, "ledger"))
+    ledger.record_polls(store, t.ad_pages, t.polls)
+    return store.read("sighting_log")
 
 
 def poll_churn(spark: SparkSession, root: str) -> DataFrame:
@@ -396,7 +414,7 @@ def read_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def load_exchange_rates(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return rate_plans.load_exchange_rates(t.rate_fetches, t.exchange_rates)
+    return _published(spark, "exchange_rates", rate_plans.load_exchange_rates(t.rate_fetches, t.exchange_rates))
 
 
 def rate_revisions(spark: SparkSession, root: str) -> DataFrame:
@@ -405,8 +423,14 @@ def rate_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_affiliation_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """The labels after the latest upload; they and any rejected rows are published together."""
     t = Tables(spark, root)
-    return label_plans.load_affiliation_sheet(spark, t.affiliation_sheets, t.affiliations, _now()).labels
+    store = VersionedStore(spark, fresh_folder(spark, "labels"))
+    load = label_plans.load_affiliation_sheet(spark, t.affiliation_sheets, t.affiliations, _now())
+    upload = t.affiliation_sheets.agg(F.max("upload_no")).scalar()
+    store.publish(snapshots={"funding_entity_affiliations": load.labels},
+                  appends={"rejected_labels": load.rejected.withColumn("upload_no", upload)})
+    return store.read("funding_entity_affiliations")
 
 
 def export_funder_worksheet(spark: SparkSession, root: str) -> DataFrame:
@@ -417,8 +441,10 @@ def export_funder_worksheet(spark: SparkSession, root: str) -> DataFrame:
 def export_ads_delta(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     last_batch = 20
-    published = t.ads.filter(t.ads.batch_id <= last_batch)
-    delta, _ = export.export_ads_delta(spark, t.ads, published, last_batch, fresh_folder(spark, "ads-export"))
+    folder = fresh_folder(spark, "ads-export")
+    delta, published = export.export_ads_delta(spark, t.ads, t.ads.filter(t.ads.batch_id <= last_batch), last_batch, f"{folder}/parts")
+    mark = delta.agg(F.max("batch_id")).first()[0] or last_batch
+    VersionedStore(spark, f"{folder}/published").publish(snapshots={"published_ads": published}, meta={"published_mark": mark})
     return delta
 
 
@@ -443,7 +469,7 @@ def stream_poll_ingest(spark: SparkSession, root: str) -> DataFrame:
     # A glob, so that a single landed file can be a stream source too.
     pages_glob = f"{root.rstrip('/')}/ad_pages.parque[t]"
     store = ingest.stream_poll_ingest(spark, pages_glob, root, state,
-                                      f"{state}/_checkpoint", t.polls, t.search_terms)
+                                      f"{state}/_checkpoint", t.polls, t.walk_closings)
     return merge.Archive.read(store).ads
 
 
@@ -459,3 +485,66 @@ def funder_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def party_daily_share(spark: SparkSession, root: str) -> DataFrame:
     return rollups.party_daily_share(_daily(Tables(spark, root)))
+
+
+def with_known_affiliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return aff_ops.with_known_affiliation(t.ads, t.affiliations)
+
+
+def spend_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return coverage.spend_coverage(t.ads, t.exchange_rates, DEFAULTS.as_of)
+
+
+def party_key_words(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return words.party_key_words(t.ads, t.ad_transcripts, t.affiliations)
+
+
+def late_pages(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return late.late_pages(t.ad_pages, t.page_landings, t.walk_closings)
+
+
+def repair_late_polls(spark: SparkSession, root: str) -> DataFrame:
+    """The ads that merging each poll again with its late pages added, removed or changed."""
+    t = Tables(spark, root)
+    return repair.repair_late_polls(spark, t.ad_pages, t.page_landings, t.walk_closings, t.polls, root,
+                                    fresh_folder(spark, "repairs")).read("poll_repairs")
+
+
+def publish_each_poll(spark: SparkSession, root: str) -> DataFrame:
+    """The log of publications: the stored ads, then what each landed poll changed."""
+    t = Tables(spark, root)
+    return publishing.publish_each_poll(spark, t.ad_pages, t.polls, root, fresh_folder(spark, "publications")).read("publications")
+
+
+def catch_up_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.catch_up_refresh(spark, root, fresh_folder(spark, "catch-up"))
+
+
+def ad_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each ad: the stored one, then one for each landed poll that wrote it."""
+    t = Tables(spark, root)
+    store = merge.open_archive(spark, root, fresh_folder(spark, "history"))
+    merge.keep_history(store)
+    merge.apply_landed_polls(spark, t.ad_pages, t.polls, store)
+    return polls.version_history(store.read("ad_versions"))
+
+
+def report_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """The declared columns of the report tables, with the NULLs that each has in the tables just built."""
+    t = Tables(spark, root)
+    store = VersionedStore(spark, fresh_folder(spark, "marts"))
+    marts.build_marts(spark, t.ads, t.affiliations, t.exchange_rates, store, _now(), DEFAULTS.as_of)
+    return checks.declared_columns({name: store.read(name) for name in REPORT_TABLES}, REPORT_TABLES)
+
+
+def party_platform_spend(spark: SparkSession, root: str, platforms: list[str] | None = None) -> DataFrame:
+    """Spend and impressions by party and platform, over the ads after all landed polls."""
+    t = Tables(spark, root)
+    store = merge.open_archive(spark, root, fresh_folder(spark, "archive"))
+    ads = merge.apply_landed_polls(spark, t.ad_pages, t.polls, store).ads
+    fact = daily.ads_daily(ads, t.affiliations, t.exchange_rates, DEFAULTS.as_of, _now())
+    return rollups.party_platform_spend(fact, store.read("ad_platforms"), platforms)

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adtally.operators.affiliations import domain_violation
 
@@ -129,3 +130,14 @@ def high_water_marks(polls: DataFrame, ads: DataFrame) -> DataFrame:
         F.min(F.to_date("delivery_start_time")).alias("earliest_start"),
         F.max(F.to_date("delivery_stop_time")).alias("latest_stop"),
     ).select(latest_poll.alias("latest_poll"), "latest_ads_batch", "earliest_start", "latest_stop")
+
+
+def declared_columns(tables: dict[str, DataFrame], declared: dict[str, T.StructType]) -> DataFrame:
+    """One row per column of the declared tables: its type, whether it is required, and its NULLs (one pass a table)."""
+    parts = []
+    for name, schema in declared.items():
+        column = lambda f: F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
+                                    F.lit(f.dataType.simpleString()).alias("column_type"), F.lit(not f.nullable).alias("required"),
+                                    F.count_if(F.col(f.name).isNull()).alias("nulls"))
+        parts.append(tables[name].agg(F.array(*map(column, schema)).alias("columns")).select(F.inline("columns")))
+    return reduce(DataFrame.unionByName, parts)

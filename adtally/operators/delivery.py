@@ -63,8 +63,8 @@ def route_column(is_large: Column, funder: Column, currency: Column,
     )
 
 
-def route_ads(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Route of every ad: large funders by currency, anonymous GBP ads, the rest dropped."""
+def with_route(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Ads with ``route``: large funders by currency, anonymous GBP ads, the rest dropped."""
     large = broadcast_if_small(
         large_funders(ads, settings.large_funder_min_spend).select("funding_entity", F.lit(True).alias("is_large")),
         settings.funder_broadcast_max_rows)
@@ -72,10 +72,14 @@ def route_ads(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     anonymous = ads.filter(F.col("funding_entity").isNull()).withColumn("is_large", F.lit(False))
     routed = named.unionByName(anonymous)
     is_large = F.coalesce(F.col("is_large"), F.lit(False))
-    return routed.select(
-        F.col("id").alias("ad_id"),
-        route_column(is_large, F.col("funding_entity"), F.col("currency"), settings.base_currency).alias("route"),
-    )
+    route = route_column(is_large, F.col("funding_entity"), F.col("currency"), settings.base_currency)
+    return routed.withColumn("route", route).drop("is_large")
+
+
+def route_ads(ads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Route of every ad (see ``with_route``)."""
+    return with_route(ads.select("id", "funding_entity", "currency", "spend_upper"), settings).select(
+        F.col("id").alias("ad_id"), "route")
 
 
 def explode_days(intervals: DataFrame, first: Column | None, last: Column | None,

@@ -62,9 +62,10 @@ def stored_share_lists(ids: DataFrame, regions: DataFrame, demographics: DataFra
     return reg.join(dem, "ad_id", "full")
 
 
-def classify_sightings(sightings: DataFrame, ads: DataFrame, regions: DataFrame,
+def compared_sightings(sightings: DataFrame, ads: DataFrame, regions: DataFrame,
                        demographics: DataFrame, compared: list[str] = COMPARED_COLUMNS) -> DataFrame:
-    """Sightings of one or more polls with ``status``: new, changed or unchanged.
+    """Sightings of one or more polls with ``status`` (new, changed or unchanged) and compared
+    values ``_v``, beside the matching stored rows (``_stored``, as of poll -1).
 
     Each sighting is compared with the previous sighting of its id in
     arrival order (poll, term, page, position), the first one with the
@@ -105,7 +106,51 @@ def classify_sightings(sightings: DataFrame, ads: DataFrame, regions: DataFrame,
         .when(prev.eqNullSafe(F.col("_v")), "unchanged")
         .otherwise("changed")
     )
-    return both.withColumn("status", status).filter(~F.col("_stored")).drop("_stored", "_v")
+    return both.withColumn("status", status)
+
+
+def classify_sightings(sightings: DataFrame, ads: DataFrame, regions: DataFrame,
+                       demographics: DataFrame, compared: list[str] = COMPARED_COLUMNS) -> DataFrame:
+    """Sightings with their ``status`` alone (see ``compared_sightings``)."""
+    both = compared_sightings(sightings, ads, regions, demographics, compared)
+    return both.filter(~F.col("_stored")).drop("_stored", "_v")
+
+
+def first_versions(ads: DataFrame) -> DataFrame:
+    """Version 1 of each stored ad."""
+    return ads.select(F.col("id").alias("ad_id"), F.lit(1).alias("version"), F.col("batch_id").alias("from_batch"),
+                      "funding_entity", "spend_lower", "spend_upper", "impressions_lower", "impressions_upper",
+                      F.array().cast("array<string>").alias("changed"))
+
+
+def new_versions(compared: DataFrame, versions: DataFrame) -> DataFrame:
+    """A version for each ad and poll that writes it, numbered on from ``versions``.
+
+    ``changed`` names what differs from the previous version, in binary order.
+    """
+    written = compared.filter(F.col("_stored") | F.col("status").isin("new", "changed"))
+    per_poll = written.groupBy("id", "batch_id").agg(F.max_by("_v", F.struct(*ORDER_COLUMNS)).alias("v"))
+    order = Window.partitionBy("id").orderBy("batch_id")
+    names = sorted([*COMPARED_COLUMNS, "regions", "demographics"])
+    differ = F.array_compact(F.array(*(F.when(~F.col(f"v.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in names)))
+    fresh = (
+        per_poll.withColumn("before", F.lag("v").over(order))
+        .withColumn("changed", F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(differ))
+        .filter(F.col("batch_id") >= 0).withColumn("n", F.row_number().over(order))
+    )
+    known = versions.join(fresh.select(F.col("id").alias("ad_id")), "ad_id", "left_semi").groupBy(
+        F.col("ad_id").alias("id")).agg(F.max("version").alias("known"))
+    return fresh.join(known, "id", "left").select(
+        F.col("id").alias("ad_id"), (F.coalesce("known", F.lit(0)) + F.col("n")).cast("int").alias("version"),
+        F.col("batch_id").alias("from_batch"),
+        *(F.col(f"v.{c}").alias(c) for c in ("funding_entity", "spend_lower", "spend_upper", "impressions_lower", "impressions_upper")),
+        "changed")
+
+
+def version_history(versions: DataFrame) -> DataFrame:
+    """Versions with ``to_batch``: the poll that wrote the next one, NULL for the latest."""
+    until = F.lead("from_batch").over(Window.partitionBy("ad_id").orderBy("version"))
+    return versions.withColumn("to_batch", until).select("ad_id", "version", "from_batch", "to_batch", *versions.columns[3:])
 
 
 def detect_changes(sightings: DataFrame, ads: DataFrame, regions: DataFrame,
@@ -311,6 +356,13 @@ def new_keywords(sightings: DataFrame, keywords: DataFrame) -> DataFrame:
     return pairs.join(keywords.select("ad_id", "keyword"), ["ad_id", "keyword"], "left_anti")
 
 
+def new_platforms(sightings: DataFrame, stored: DataFrame) -> DataFrame:
+    """(ad, platform) pairs of the sightings that ``stored`` doesn't hold yet, with their first poll."""
+    pairs = sightings.select(F.col("id").alias("ad_id"), "batch_id", F.explode("publisher_platforms").alias("platform"))
+    first = pairs.filter(F.col("platform").isNotNull()).groupBy("ad_id", "platform").agg(F.min("batch_id").alias("batch_id"))
+    return first.join(stored.select("ad_id", "platform"), ["ad_id", "platform"], "left_anti")
+
+
 def accumulate_keywords(keywords: DataFrame, sightings: DataFrame) -> DataFrame:
     """The keyword table plus every newly sighted pair; nothing is removed or updated."""
     return keywords.select("ad_id", "keyword", "batch_id").unionByName(new_keywords(sightings, keywords))

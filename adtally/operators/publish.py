@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.operators.sizing import broadcast_if_small
 from adtally.schemas import ADS_COLUMNS
 
 
-def supersede_ads(published: DataFrame, delta: DataFrame) -> DataFrame:
+def supersede_ads(published: DataFrame, delta: DataFrame, max_broadcast: int = 1_000_000) -> DataFrame:
     """Published ads merged with a delta so each id keeps only its newest row.
 
-    The greatest batch id wins; on a tie the delta row wins. One window per
-    id (ids are unique keys, so no partition is hot).
+    The greatest batch id wins; on a tie the delta row wins. Only the delta is grouped; published
+    rows, unique by id, are streamed past its ids, which are broadcast if they are few.
     """
-    both = published.select(*ADS_COLUMNS, F.lit(0).alias("_from_delta")).unionByName(
-        delta.select(*ADS_COLUMNS, F.lit(1).alias("_from_delta")))
-    newest = Window.partitionBy("id").orderBy(F.desc_nulls_last("batch_id"), F.desc("_from_delta"))
-    return both.withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") == 1).select(*ADS_COLUMNS)
+    newest = F.max_by(F.struct(*ADS_COLUMNS), F.coalesce("batch_id", F.lit(-1))).alias("row")
+    fresh = delta.groupBy("id").agg(newest).select("row.*")
+    ids = broadcast_if_small(fresh.select("id", F.coalesce("batch_id", F.lit(-1)).alias("_delta")), max_broadcast)
+    met = published.select(*ADS_COLUMNS).join(ids, "id", "left")
+    newer = F.coalesce(F.col("batch_id") > F.col("_delta"), F.lit(False))
+    kept = met.filter(F.col("_delta").isNull() | newer).select(*ADS_COLUMNS)
+    outdated = met.filter(F.col("_delta").isNotNull() & newer).select("id")
+    return kept.unionByName(fresh.join(outdated, "id", "left_anti"))
 
 
 def pending_rows(ads: DataFrame, keywords: DataFrame, regions: DataFrame, demographics: DataFrame,

@@ -281,3 +281,19 @@ def party_daily_share(daily: DataFrame) -> DataFrame:
         "delivery_day", "affiliation_party", "spend_gbp_mid",
         F.when(day_total > 0, F.col("spend_gbp_mid") / day_total).alias("share_of_day"), "ads",
     )
+
+
+def party_platform_spend(daily: DataFrame, platforms: DataFrame, chosen: list[str] | None = None) -> DataFrame:
+    """Estimated spend and impressions per party and publisher platform, for all platforms or the chosen ones.
+
+    ``platforms`` has one row per ad and platform. An ad counts in full under each of its
+    platforms, and under NULL if none is known. Ad-days are summed per ad before the join.
+    """
+    per_ad = daily.groupBy("ad_id", "affiliation_party").agg(
+        F.sum("spend_gbp_mid").alias("spend"), F.sum("impressions_mid").alias("impressions"))
+    if chosen is None:
+        placed = per_ad.join(platforms.select("ad_id", "platform"), "ad_id", "left")
+    else:
+        placed = per_ad.join(platforms.filter(F.col("platform").isin(chosen)).select("ad_id", "platform"), "ad_id")
+    return placed.groupBy("affiliation_party", "platform").agg(
+        F.count(F.lit(1)).alias("ads"), F.sum("spend").alias("spend_gbp_mid"), F.sum("impressions").alias("impressions_mid"))

@@ -55,6 +55,9 @@ AFFILIATIONS = _struct(
 AFFILIATION_SHEETS = _struct(
     ("sheet_id", L), ("upload_no", I), ("file_no", I), ("uploaded_at", TS), ("body", S),
 )
+PAGE_LANDINGS = _struct(("landing_id", L), ("landed_at", TS))
+WALK_CLOSINGS = _struct(("closing_id", L), ("batch_id", L), ("term", S), ("pages", L), ("closed_at", TS))
+AD_TRANSCRIPTS = _struct(("ad_id", L), ("transcript", S))
 SIGHTING_LOG = _struct(("batch_id", L), ("ad_id", L))
 
 TABLES: dict[str, T.StructType] = {
@@ -69,6 +72,9 @@ TABLES: dict[str, T.StructType] = {
     "rate_fetches": RATE_FETCHES,
     "funding_entity_affiliations": AFFILIATIONS,
     "affiliation_sheets": AFFILIATION_SHEETS,
+    "page_landings": PAGE_LANDINGS,
+    "walk_closings": WALK_CLOSINGS,
+    "ad_transcripts": AD_TRANSCRIPTS,
 }
 
 QUARANTINE = _struct(
@@ -76,10 +82,49 @@ QUARANTINE = _struct(
     ("ad_snapshot_url", S),
 )
 
-# Tables kept by the archive's versioned store, beside the stored inputs.
+AD_PLATFORMS = _struct(("ad_id", L), ("platform", S), ("batch_id", L))
+# One row per version of an ad; the poll that ends it is the next version's.
+AD_VERSIONS = _struct(
+    ("ad_id", L), ("version", I), ("from_batch", L), ("funding_entity", S),
+    ("spend_lower", L), ("spend_upper", L), ("impressions_lower", L), ("impressions_upper", L),
+    ("changed", T.ArrayType(S)),
+)
+PUBLICATIONS = _struct(
+    ("batch_id", L), ("mark_before", L), ("mark_after", L), ("exported", L), ("superseded", L), ("published", L),
+)
+POLL_REPAIRS = _struct(("batch_id", L), ("ad_id", L), ("effect", S), ("changed", T.ArrayType(S)))
+REJECTED_LABELS = _struct(
+    ("funding_entity", S), ("affiliation_party", S), ("affiliation_brexit", S), ("upload_no", I),
+)
+
+
+def _report(required: tuple[str, ...], *fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t, n not in required) for n, t in fields])
+
+
+_LABELLED = (("funding_entity", S), ("affiliation_party", S), ("affiliation_brexit", S))
+_MEASURES = tuple((f"{kind}_{bound}", D) for kind in ("spend_gbp", "impressions") for bound in ("lower", "upper", "mid"))
+
+# The report tables. Columns that are not nullable are required: a table with a NULL there is refused.
+REPORT_TABLES: dict[str, T.StructType] = {
+    "ads_delivery": _report(("ad_id",), ("ad_id", L), ("delivery_start", DATE), ("delivery_end", DATE),
+                            ("currently_running", B), ("days_running", L), ("batch_id", L)),
+    "ads_daily": _report(("ad_id", "delivery_day", "added_date_time"), ("ad_id", L), ("delivery_day", DATE), *_LABELLED,
+                         ("page_id", S), ("page_name", S), *_MEASURES, ("added_date_time", TS), ("batch_id", L)),
+    "ads_daily_agg": _report(("delivery_day",), ("delivery_day", DATE), *_LABELLED, *_MEASURES),
+    "top_ads": _report(("delivery_day",), ("delivery_day", DATE), *_LABELLED, *((c, S) for c in CREATIVE_COLUMNS),
+                       *_MEASURES, ("snapshot_url", S), ("page_id", S), ("page_name", S), ("instances", L)),
+}
+
+# Tables kept by versioned stores, beside the stored inputs.
 STORE_TABLES: dict[str, T.StructType] = {
-    **TABLES, "sighting_log": SIGHTING_LOG, "unparsable_sightings": QUARANTINE,
+    **TABLES, "sighting_log": SIGHTING_LOG, "unparsable_sightings": QUARANTINE, "ad_platforms": AD_PLATFORMS,
+    "ad_versions": AD_VERSIONS, "published_ads": ADS, "publications": PUBLICATIONS, "rejected_labels": REJECTED_LABELS,
+    "poll_repairs": POLL_REPAIRS,
+    **REPORT_TABLES,
 }
+# Logs that are stored in one folder for each value of a column.
+PARTITIONED = {"sighting_log": "batch_id"}
 
 # One landed response page of the ad archive. Numbers arrive as text and are
 # cast later, so an odd value becomes NULL instead of failing the page.

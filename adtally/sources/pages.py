@@ -120,11 +120,12 @@ def flatten_sightings(raw: DataFrame, keep_shares: bool = False) -> DataFrame:
         F.col("ad.spend.upper_bound").try_cast("long").alias("spend_upper"),
         F.col("ad.impressions.lower_bound").try_cast("long").alias("impressions_lower"),
         F.col("ad.impressions.upper_bound").try_cast("long").alias("impressions_upper"),
+        F.col("ad.publisher_platforms").alias("publisher_platforms"),
         F.col("ad.region_distribution").alias("region_distribution"),
         F.col("ad.demographic_distribution").alias("demographic_distribution"),
     )
     if not keep_shares:
-        flat = flat.drop("region_distribution", "demographic_distribution")
+        flat = flat.drop("publisher_platforms", "region_distribution", "demographic_distribution")
     return flat
 
 

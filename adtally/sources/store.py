@@ -15,7 +15,27 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.schemas import STORE_TABLES
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from adtally.schemas import PARTITIONED, REPORT_TABLES, STORE_TABLES
+
+
+class BrokenDeclaration(ValueError):
+    """A table that was about to be published doesn't have its declared columns."""
+
+
+def check_declared(name: str, df: DataFrame, declared: T.StructType) -> int:
+    """The number of rows of ``df``, or an error if its columns, their types or required values aren't as declared."""
+    want, have = ({f.name: f.dataType.simpleString() for f in schema} for schema in (declared, df.schema))
+    if want != have:
+        wrong = sorted(c for c in want.keys() | have.keys() if want.get(c) != have.get(c))
+        raise BrokenDeclaration(f"{name}: missing, extra or of another type: {', '.join(wrong)}")
+    required = [f.name for f in declared if not f.nullable]
+    rows, *nulls = df.agg(F.count(F.lit(1)), *(F.count_if(F.col(c).isNull()) for c in required)).first()
+    if any(nulls):
+        raise BrokenDeclaration(f"{name}: NULL in required columns: {', '.join(c for c, n in zip(required, nulls) if n)}")
+    return rows
 
 
 class _FS:
@@ -93,24 +113,45 @@ class VersionedStore:
     def stage(self, name: str, df: DataFrame, version: int) -> str:
         """Write ``df`` to the folder of table ``name`` in ``version``; not visible until committed."""
         path = f"{self.root}/{name}/v={version}"
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        if name in PARTITIONED:
+            writer = writer.partitionBy(PARTITIONED[name])
+        writer.parquet(path)
         return path
 
+    @staticmethod
+    def schema(name: str) -> T.StructType:
+        """The declared schema of a stored table."""
+        return STORE_TABLES[name]
+
     def commit(self, version: int, snapshots: dict[str, str] | None = None,
                appends: dict[str, str] | None = None, meta: dict | None = None) -> dict:
-        """Publish staged folders as ``version``: snapshots replace, appends extend."""
+        """Publish staged folders as ``version``: snapshots replace, appends extend.
+
+        Report tables are held against their declaration first. If one breaks it, nothing is
+        published. The manifest has their row counts under ``rows``.
+        """
         current = self.manifest()
         if current["version"] is not None and version <= current["version"]:
             raise ValueError(f"version {version} is not newer than {current['version']}")
+        rows = {name: check_declared(name, self.spark.read.parquet(path), REPORT_TABLES[name])
+                for name, path in (snapshots or {}).items() if name in REPORT_TABLES}
         tables = {k: list(v) for k, v in current["tables"].items()}
         for name, path in (snapshots or {}).items():
             tables[name] = [path]
         for name, path in (appends or {}).items():
             tables[name] = tables.get(name, []) + [path]
-        manifest = {"version": version, "tables": tables, "meta": {**current.get("meta", {}), **(meta or {})}}
+        manifest = {"version": version, "tables": tables, "rows": {**current.get("rows", {}), **rows},
+                    "meta": {**current.get("meta", {}), **(meta or {})}}
         self._fs.write_text(self._commit_path(version), json.dumps(manifest))
         return manifest
 
+    def restore(self, version: int) -> dict:
+        """Publish the tables and ``meta`` of an earlier version as the newest one; nothing is copied or deleted."""
+        manifest = {**self.manifest(version), "version": self.next_version()}
+        self._fs.write_text(self._commit_path(manifest["version"]), json.dumps(manifest))
+        return manifest
+
     def publish(self, version: int | None = None, snapshots: dict[str, DataFrame] | None = None,
                 appends: dict[str, DataFrame] | None = None, meta: dict | None = None) -> dict:
         """Write and commit a new version in one call."""
@@ -130,10 +171,13 @@ class VersionedStore:
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """The table as of a version (default the newest), with its declared schema."""
         paths = self.manifest(version)["tables"].get(name)
-        if paths is None:
+        if paths is None and name not in STORE_TABLES:
             raise KeyError(f"no table {name!r} in {self.root}")
         schema = STORE_TABLES.get(name)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         if not paths:
             return self.spark.createDataFrame([], schema)
+        if name in PARTITIONED:
+            # The folders' own column is part of the table, that of the versions isn't.
+            return reader.option("basePath", f"{self.root}/{name}").parquet(*paths).select(*schema.names)
         return reader.parquet(*paths)

@@ -9,11 +9,8 @@ polls were applied. A restart therefore neither loses pages nor applies a
 poll twice, and after the whole input is consumed the archive equals the
 batch merge of the same pages.
 
-A poll is complete when its ledger row has an end time, every search term
-added before it started has a walk in it, and every walk ended (an error
-page, or a last page with data and no link to a next page). Pages carry no
-link to their predecessor, so a missing page in the middle of an ended walk
-cannot be seen from the pages alone.
+A poll is complete when every walk that closed has landed all its pages: each walk's closing rows
+say how many pages it fetched.
 """
 
 from __future__ import annotations
@@ -24,44 +21,25 @@ from pyspark.sql import functions as F
 from adtally.plans.merge import Archive, apply_polls, open_archive
 from adtally.schemas import AD_PAGES
 from adtally.session import work_root
-from adtally.sources.pages import parsed_pages
 from adtally.sources.store import VersionedStore
 
 
-def complete_polls(pages: DataFrame, polls: DataFrame, terms: DataFrame, after: int) -> list[int]:
+def complete_polls(pages: DataFrame, closings: DataFrame, after: int) -> list[int]:
     """Ids of the landed polls above ``after`` that can be applied now, in order.
 
-    Only the run of complete polls directly following ``after`` counts: a
-    poll waits while any lower landed poll is incomplete.
+    A poll waits while any lower landed poll is incomplete. Only page numbers are read, no bodies.
     """
-    walks = (
-        parsed_pages(pages.filter(F.col("batch_id") > F.lit(after)))
-        .groupBy("batch_id", "term").agg(
-            F.bool_or(F.col("page.error").isNotNull()).alias("has_error"),
-            F.max_by(F.col("page.data").isNotNull() & F.col("page.paging.next").isNull(), "page_no").alias("ends"),
-        )
-    )
-    per_poll = walks.groupBy("batch_id").agg(
-        F.bool_and(F.col("has_error") | F.col("ends")).alias("walks_ended"),
-        F.collect_set("term").alias("walked"),
-    )
-    expected = (
-        polls.filter(F.col("id") > F.lit(after)).alias("p")
-        .join(terms.alias("t"), F.col("t.date_added").isNull() | (F.col("t.date_added") <= F.col("p.start_time")), "left")
-        .groupBy(F.col("p.id").alias("batch_id"), F.col("p.end_time").alias("end_time"))
-        .agg(F.collect_set("t.term").alias("expected"))
-    )
-    status = per_poll.join(expected, "batch_id", "left").select(
-        "batch_id",
-        (F.col("walks_ended") & F.col("end_time").isNotNull()
-         & (F.size(F.array_except(F.coalesce("expected", F.array()), "walked")) == 0)).alias("ready"),
-    )
-    ordered = sorted((int(r["batch_id"]), bool(r["ready"])) for r in status.collect())
+    later = F.col("batch_id") > F.lit(after)
+    landed = (pages.filter(later).select("batch_id", "term", "page_no").distinct()
+              .groupBy("batch_id", "term").agg(F.count(F.lit(1)).alias("landed")))
+    walks = closings.filter(later).groupBy("batch_id", "term").agg(F.sum("pages").alias("fetched"))
+    status = landed.join(walks, ["batch_id", "term"], "full").groupBy("batch_id").agg(
+        F.bool_and(F.col("landed").eqNullSafe(F.col("fetched"))).alias("ready"))
     ready = []
-    for poll, ok in ordered:
+    for poll, ok in sorted(tuple(r) for r in status.collect()):  # one row a poll
         if not ok:
             break
-        ready.append(poll)
+        ready.append(int(poll))
     return ready
 
 
@@ -69,12 +47,12 @@ class PollIngest:
     """The foreachBatch sink of the stream: land pages, then apply complete polls."""
 
     def __init__(self, spark: SparkSession, source_root: str, state_root: str,
-                 polls: DataFrame, terms: DataFrame):
+                 polls: DataFrame, closings: DataFrame):
         self.spark = spark
         self.landing = f"{state_root.rstrip('/')}/landed_pages"
         self.store = open_archive(spark, source_root, f"{state_root.rstrip('/')}/archive")
         self.polls = polls
-        self.terms = terms
+        self.closings = closings
 
     def landed(self) -> DataFrame:
         return self.spark.read.schema(AD_PAGES).option("basePath", self.landing).parquet(self.landing) \
@@ -86,17 +64,18 @@ class PollIngest:
             return applied
         pages = self.landed()
         mark = Archive.read(self.store).applied_poll
-        applied = complete_polls(pages, self.polls, self.terms, mark)
+        applied = complete_polls(pages, self.closings, mark)
         apply_polls(self.store, pages, self.polls, applied)
         return applied
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.landing}/micro_batch={batch_id}")
+        # One folder a poll, so that polls applied earlier aren't read again.
+        batch.write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.landing}/micro_batch={batch_id}")
         self.apply_ready()
 
 
 def stream_poll_ingest(spark: SparkSession, pages_path: str, source_root: str, state_root: str,
-                       checkpoint: str, polls: DataFrame, terms: DataFrame,
+                       checkpoint: str, polls: DataFrame, closings: DataFrame,
                        max_files_per_trigger: int | None = None) -> VersionedStore:
     """Consume all pages available under ``pages_path`` and merge every complete poll.
 
@@ -108,7 +87,7 @@ def stream_poll_ingest(spark: SparkSession, pages_path: str, source_root: str, s
     reader = spark.readStream.schema(AD_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    sink = PollIngest(spark, source_root, state_root, polls, terms)
+    sink = PollIngest(spark, source_root, state_root, polls, closings)
     query = (
         reader.parquet(pages_path).writeStream
         .foreachBatch(sink)

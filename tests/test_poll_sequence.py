@@ -6,10 +6,16 @@ import json
 import pytest
 
 from adtally import jobs
+from adtally.plans.ledger import record_polls
+from adtally.plans.merge import Archive, apply_polls, keep_history, merge_again, open_archive
+from adtally.plans.publishing import publish_each_poll
+from adtally.plans.refresh import catch_up_refresh
 from adtally.schemas import (
-    AD_DEMOGRAPHICS, AD_KEYWORDS, AD_PAGES, AD_REGIONS, ADS, ADS_COLUMNS, AFFILIATIONS, EXCHANGE_RATES, POLLS,
-    SEARCH_TERMS,
+    AD_DEMOGRAPHICS, AD_KEYWORDS, AD_PAGES, AD_REGIONS, ADS, ADS_COLUMNS, AFFILIATION_SHEETS, AFFILIATIONS,
+    EXCHANGE_RATES, POLLS, RATE_FETCHES, SEARCH_TERMS,
 )
+from adtally.sources.store import BrokenDeclaration, VersionedStore
+from adtally.sources.tables import Tables
 from tests.brute_polls import Archive as Sequential
 from tests.frames import assert_same_rows, spark_rows
 
@@ -25,6 +31,7 @@ def _ad(ad_id, spend=100, stop="2019-12-01T00:00:00+0000", regions=True, title="
         "ad_delivery_stop_time": stop,
         "ad_creative_body": f"body {ad_id}", "ad_creative_link_title": title,
         "currency": "GBP", "page_id": "1", "page_name": "p", "funding_entity": "F",
+        "publisher_platforms": ["feed", None, *(["video"] if spend == 700 else [])],
         "spend": {"lower_bound": str(spend), "upper_bound": str(spend + 99)},
         "impressions": {"lower_bound": "0", "upper_bound": "999"},
         "demographic_distribution": [{"age": "18-24", "gender": "male", "percentage": "1"}],
@@ -60,6 +67,10 @@ def root(spark, tmp_path_factory):
         "polls": ([(p, s, s + dt.timedelta(hours=1), True) for p, s in STARTS.items()], POLLS),
         "search_terms": ([("vote", T(2019, 1, 1)), ("poll", T(2019, 1, 1))], SEARCH_TERMS),
         "exchange_rates": ([], EXCHANGE_RATES), "funding_entity_affiliations": ([], AFFILIATIONS),
+        "rate_fetches": ([], RATE_FETCHES),
+        # The second upload has an unknown party.
+        "affiliation_sheets": ([(n, n, 1, STARTS[n], f"spend,funder,party,stance\n1,F,{party},leave\n")
+                                for n, party in ((1, "labour"), (2, "unheard of"))], AFFILIATION_SHEETS),
     }
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
@@ -95,3 +106,96 @@ def test_next_poll_id(spark, root):
     t = Tables(spark, root)
     assert next_poll_id(t.polls) == 5
     assert next_poll_id(t.polls.limit(0)) == 1
+
+
+def test_history_keeps_every_version(spark, root, tmp_path):
+    want = {(10, 1, 1, None, ()), (20, 1, 1, 2, ()), (20, 2, 2, 3, ("regions", "spend_lower", "spend_upper")),
+            (20, 3, 3, None, ()), (30, 1, 1, None, ())}
+    read = lambda rows: {(r.ad_id, r.version, r.from_batch, r.to_batch, tuple(r.changed)) for r in rows}
+    assert read(jobs.ad_version_history(spark, root).collect()) == want
+    # The same table, extended poll by poll.
+    from adtally.operators.polls import version_history
+    t = Tables(spark, root)
+    store = open_archive(spark, root, str(tmp_path))
+    keep_history(store)
+    for poll in STARTS:
+        apply_polls(store, t.ad_pages, t.polls, [poll])
+    assert read(version_history(store.read("ad_versions")).collect()) == want
+
+
+def test_platforms_gather_over_all_sightings(spark, root, tmp_path):
+    t = Tables(spark, root)
+    store = open_archive(spark, root, str(tmp_path))
+    apply_polls(store, t.ad_pages, t.polls, list(STARTS))
+    assert set(map(tuple, store.read("ad_platforms").collect())) == {
+        (10, "feed", 1), (20, "feed", 1), (30, "feed", 1), (20, "video", 3)}
+
+
+def test_publications_start_from_the_mark(spark, root, tmp_path):
+    t = Tables(spark, root)
+    want = {(0, None, None, 0, 0, 0), (1, None, 1, 3, 0, 3), (2, 1, 2, 3, 3, 3), (3, 2, 3, 3, 3, 3), (4, 3, 3, 0, 0, 3)}
+    for _ in range(2):  # the second run finds nothing to publish
+        store = publish_each_poll(spark, t.ad_pages, t.polls, root, str(tmp_path))
+        assert set(map(tuple, store.read("publications").collect())) == want
+    assert_same_rows(spark_rows(store.read("published_ads")), spark_rows(jobs.apply_landed_polls(spark, root).select(*ADS_COLUMNS)), "copy")
+
+
+def test_labels_outlive_a_rejected_upload_and_a_stop(spark, root, tmp_path):
+    t = Tables(spark, root)
+    # A run that stopped after merging the first poll.
+    apply_polls(open_archive(spark, root, f"{tmp_path}/archive"), t.ad_pages, t.polls, [1])
+    rows = set(map(tuple, catch_up_refresh(spark, root, str(tmp_path)).collect()))
+    assert {(r[0], r[3]) for r in rows} == {(1, 1), (2, 1), (3, 1), (4, 1)} and len(rows) == 16
+    assert rows == set(map(tuple, catch_up_refresh(spark, root, str(tmp_path)).collect()))
+    dims = VersionedStore(spark, f"{tmp_path}/dimensions")
+    assert [r.affiliation_party for r in dims.read("funding_entity_affiliations").collect()] == ["labour"]
+    assert [tuple(r) for r in dims.read("rejected_labels").collect()] == [("F", "unheard of", "leave", 2)]
+
+
+def test_polls_can_be_merged_again(spark, root, tmp_path):
+    t = Tables(spark, root)
+    store = open_archive(spark, root, str(tmp_path))
+    without = t.ad_pages.filter("NOT (batch_id = 2 AND term = 'vote')").unionByName(t.ad_pages.filter("landing_id = 1").selectExpr(
+        "landing_id", "2L AS batch_id", "term", "term_no", "page_no", "fetched_at", "body"))
+    apply_polls(store, t.ad_pages, t.polls, [1])
+    apply_polls(store, without, t.polls, [2])
+    merge_again(store, 2)
+    assert Archive.read(store).applied_poll == 1
+    apply_polls(store, t.ad_pages, t.polls, [2, 3, 4])
+    assert_same_rows(spark_rows(Archive.read(store).ads), spark_rows(jobs.apply_landed_polls(spark, root)), "merged again")
+
+
+def test_ledger_grows_once(spark, root, tmp_path):
+    t = Tables(spark, root)
+    store = VersionedStore(spark, str(tmp_path))
+    assert record_polls(store, t.ad_pages.filter("batch_id < 3"), t.polls) == [1, 2]
+    assert record_polls(store, t.ad_pages, t.polls) == [3, 4]
+    assert record_polls(store, t.ad_pages, t.polls) == [] and store.versions() == [0, 1]
+    assert sorted(r.id for r in store.read("polls").collect()) == [1, 2, 3, 4]
+    log = sorted(map(tuple, store.read("sighting_log").collect()))
+    assert log == [(1, 10), (1, 10), (1, 20), (1, 30), (2, 10), (2, 20), (3, 20), (3, 20), (3, 30)]
+
+
+def test_undeclared_tables_stay_unpublished(spark, tmp_path):
+    store = VersionedStore(spark, str(tmp_path))
+    good = "1L AS ad_id, DATE'2019-01-01' AS delivery_start, DATE'2019-01-01' AS delivery_end, true AS currently_running, 1L AS days_running"
+    store.publish(snapshots={"ads_delivery": spark.sql(f"SELECT {good}, 1L AS batch_id")})
+    for bad in ("1 AS batch_id", "1L AS batch", "1L AS batch_id, 2 AS more"):
+        with pytest.raises(BrokenDeclaration, match="batch|more"):
+            store.publish(snapshots={"ads_delivery": spark.sql(f"SELECT {good}, {bad}")})
+    with pytest.raises(BrokenDeclaration, match="required columns: ad_id"):
+        store.publish(snapshots={"ads_delivery": spark.sql(f"SELECT {good}, 1L AS batch_id").selectExpr(
+            "nullif(ad_id, 1L) AS ad_id", "delivery_start", "delivery_end", "currently_running", "days_running", "batch_id")})
+    assert store.versions() == [0] and store.read("ads_delivery").count() == 1
+
+
+def test_nothing_new_has_landed(spark, root, tmp_path):
+    merged = jobs.apply_landed_polls(spark, root)
+    merged.write.parquet(f"{tmp_path}/ads.parquet")
+    t = Tables(spark, root)
+    for name in ("ad_pages", "ad_regions", "ad_demographics"):
+        getattr(t, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    later = t.ad_pages.filter("batch_id <= 3")
+    later.write.mode("overwrite").parquet(f"{tmp_path}/ad_pages.parquet")
+    assert jobs.detect_changes(spark, str(tmp_path)).count() == 0
+    assert_same_rows(spark_rows(jobs.upsert_ads(spark, str(tmp_path))), spark_rows(merged), "no new poll")
