@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 from adtally.llm.batches import slices
 
 SPACE = "▁"
-#: Words kept by each Python worker, about 25 MB.
-CACHED_WORDS = 100_000
+#: Words kept by each Python worker, about 100 MB.
+CACHED_WORDS = 400_000
 CACHED_LENGTH = 48
 LONG_WORD = 64
 #: The arrays of an agenda take about 100 bytes for each character of new words.
-MERGED_CHARS = 200_000
+MERGED_CHARS = 1_000_000
 _WORD = re.compile(" +[^ ]*")
 
 
