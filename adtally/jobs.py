@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators import affiliations as aff_ops
 from adtally.operators import (
-    checks, coverage, daily, delivery, funders, late, lookups, polls, previews, publish, rollups, words,
+    checks, coverage, daily, delivery, funders, late, lookups, polls, previews, publish, rollups, topics, words,
 )
 from adtally.operators import rates as rate_ops
 from adtally.operators import suggest
@@ -475,7 +475,17 @@ def stream_poll_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def suggest_funder_affiliation(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return suggest.suggest_funder_affiliation(t.ads, t.affiliations)
+    return suggest.suggest_funder_affiliation(t.ads, t.affiliations, transcripts=t.ad_transcripts)
+
+
+def label_suggestion_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return suggest.label_suggestion_accuracy(t.ads, t.affiliations, t.ad_transcripts)
+
+
+def ad_topics_and_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return topics.ad_topics_and_sentiment(t.ads, t.ad_transcripts)
 
 
 def funder_name_variants(spark: SparkSession, root: str) -> DataFrame:

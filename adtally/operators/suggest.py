@@ -1,12 +1,12 @@
 """Suggest party and stance labels for large funders nobody has labelled yet.
 
-A multinomial naive Bayes over the words of each funder's ads (the funder
-name as written on the ad, the four creative texts and the page name),
-trained on the hand-labelled funders.
-Everything is a Spark aggregation or equi-join: word counts per funder,
-word counts per class, and per-class constants. The candidate classes are
-the fixed party and stance lists, attached by exploding a literal array,
-so no funder-by-class join is formed.
+A naive Bayes over the words that a funder uses: in its name, its ads' texts and page names, and
+in what is heard in its video ads. A word counts once for each funder, so a funder with many ads
+doesn't drown the others, and words that no class stands out by hardly count. A funder's own label is taken out of the counts that judge it, so the
+same step suggests labels for new funders and tells how right it would have been on known ones.
+
+Everything is a Spark aggregation or equi-join. The word table has one row a word, with a count
+for each class of the fixed lists, so no funder-by-class join is formed.
 """
 
 from __future__ import annotations
@@ -20,62 +20,55 @@ from adtally.settings import DEFAULTS, PARTIES, STANCES
 
 TEXT_COLUMNS = ["funding_entity", "creative_body", "creative_link_caption", "creative_link_description",
                 "creative_link_title", "page_name"]
+#: How many funders' worth of the general use of a word is mixed into each class.
+SMOOTHING = 2.0
+#: A word counts in full if some class's use of it is so many standard errors away from that of all
+#: funders; below, its weight falls with the sixth power, so that thousands of common words don't outvote a telling one.
+DISTINCT = 3.0
 
 
-def funder_words(ads: DataFrame, min_length: int = 3) -> DataFrame:
-    """(funder, word, n): how often each word occurs in a named funder's ads."""
-    text = F.lower(F.concat_ws(" ", *[F.col(c) for c in TEXT_COLUMNS]))
-    words = ads.filter(F.col("funding_entity").isNotNull()).select(
-        "funding_entity", F.explode(F.split(text, r"[^\p{L}\p{N}]+")).alias("word"))
-    return (
-        words.filter(F.length("word") >= min_length)
-        .groupBy("funding_entity", "word").agg(F.count(F.lit(1)).alias("n"))
-    )
+def funder_words(ads: DataFrame, transcripts: DataFrame | None = None, min_length: int = 3) -> DataFrame:
+    """(funder, word): the distinct words of a named funder's ads."""
+    named = ads.filter(F.col("funding_entity").isNotNull()).select("id", *TEXT_COLUMNS)
+    texts = [named.select("funding_entity", F.concat_ws(" ", *TEXT_COLUMNS).alias("text"))]
+    if transcripts is not None:
+        heard = transcripts.select(F.col("ad_id").alias("id"), F.col("transcript").alias("text"))
+        texts.append(named.select("id", "funding_entity").join(heard, "id").select("funding_entity", "text"))
+    words = [t.select("funding_entity", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word")) for t in texts]
+    both = words[0] if len(words) == 1 else words[0].unionByName(words[1])
+    return both.filter(F.length("word") >= min_length).distinct()
 
 
-def naive_bayes(words: DataFrame, labels: DataFrame, candidates: DataFrame, classes: tuple[str, ...],
-                label: str, prefix: str) -> DataFrame:
-    """Most likely class of each candidate funder, with its posterior probability.
+def most_likely(words: DataFrame, labels: DataFrame, candidates: DataFrame, classes: tuple[str, ...],
+                label: str, name: str) -> DataFrame:
+    """The most likely class (``name``) of each candidate funder and how sure that is, judged by other funders alone.
 
-    ``labels`` holds (funding_entity, ``label``) training rows; Laplace
-    smoothing over the training vocabulary.
+    ``labels`` holds (funding_entity, ``label``) of known funders. Candidates without a
+    word that tells classes apart are left out: there is nothing to judge them by.
     """
-    train = labels.filter(F.col(label).isin(*classes)).select("funding_entity", F.col(label).alias("cls"))
-    class_words = words.join(train, "funding_entity").groupBy("cls", "word").agg(F.sum("n").alias("c"))
-    vocab = words.join(train, "funding_entity", "left_semi").select("word").distinct()
-    v = vocab.agg(F.count(F.lit(1))).scalar()
-    n_train = train.agg(F.count(F.lit(1))).scalar()
-    n_classes = F.lit(len(classes))
-    stats = (
-        train.groupBy("cls").agg(F.count(F.lit(1)).alias("docs"))
-        .join(class_words.groupBy("cls").agg(F.sum("c").alias("total")), "cls", "left")
-        .select("cls",
-                F.log((F.col("docs") + 1) / (n_train + n_classes)).alias("log_prior"),
-                F.log(F.coalesce("total", F.lit(0)) + v).alias("log_norm"))
-    )
-    cand_words = words.join(candidates.select("funding_entity"), "funding_entity", "left_semi")
-    seen = (
-        cand_words.join(class_words, "word")
-        .groupBy("funding_entity", "cls").agg(F.sum(F.col("n") * F.log(F.col("c") + 1)).alias("seen"))
-    )
-    sizes = cand_words.groupBy("funding_entity").agg(F.sum("n").alias("size"))
-    scored = (
-        candidates.select("funding_entity")
-        .withColumn("cls", F.explode(F.array(*[F.lit(c) for c in classes])))
-        .join(stats, "cls", "inner")
-        .join(sizes, "funding_entity", "left")
-        .join(seen, ["funding_entity", "cls"], "left")
-        .select("funding_entity", "cls",
-                (F.col("log_prior") - F.coalesce("size", F.lit(0)) * F.col("log_norm")
-                 + F.coalesce("seen", F.lit(0.0))).alias("score"))
+    train = labels.filter(F.col(label).isin(*classes)).select("funding_entity", F.col(label).alias("own"))
+    train = train.join(words, "funding_entity", "left_semi")
+    sizes = dict(map(tuple, train.groupBy("own").count().collect()))  # one row a class
+    table = words.join(train, "funding_entity").groupBy("word").agg(
+        *(F.count_if(F.col("own") == c).alias(f"n{i}") for i, c in enumerate(classes)))
+    asked = words.join(candidates.select("funding_entity").join(train, "funding_entity", "left"), "funding_entity")
+    own = [F.coalesce((F.col("own") == c).cast("int"), F.lit(0)) for c in classes]
+    others = [F.col(f"n{i}") - own[i] for i in range(len(classes))]
+    known = F.lit(sum(sizes.values())) - F.coalesce(F.col("own").isNotNull().cast("int"), F.lit(0))
+    usual = sum(others, F.lit(0)) / F.greatest(known, F.lit(1))
+    size = [F.lit(sizes.get(c, 0)) - own[i] for i, c in enumerate(classes)]
+    gain = [F.log((n + SMOOTHING * usual) / (d + SMOOTHING) / usual) for n, d in zip(others, size)]
+    error = [(n - d * usual) / F.sqrt(d * usual * (1 - usual) + 1e-9) for n, d in zip(others, size)]
+    weight = F.least(F.lit(1.0), F.pow(F.greatest(*map(F.abs, error)) / DISTINCT, F.lit(6)))
+    scores = (
+        asked.join(table, "word").filter((sum(others, F.lit(0)) > 0) & (weight > 0.01))
+        .groupBy("funding_entity", "own").agg(*(F.sum(weight * g).alias(f"s{i}") for i, g in enumerate(gain)))
     )
-    best = scored.groupBy("funding_entity").agg(
-        F.max_by("cls", "score").alias(f"{prefix}"),
-        F.max("score").alias("_best"),
-        F.collect_list("score").alias("_scores"),
-    )
-    confidence = F.lit(1.0) / F.aggregate("_scores", F.lit(0.0), lambda acc, s: acc + F.exp(s - F.col("_best")))
-    return best.select("funding_entity", prefix, confidence.alias(f"{prefix}_confidence"))
+    total = F.array(*(F.struct((F.col(f"s{i}") + F.log(F.lit(sizes.get(c, 0)) - own[i] + 0.5)).alias("score"),
+                               F.lit(c).alias("class")) for i, c in enumerate(classes)))
+    best = scores.select("funding_entity", total.alias("all")).withColumn("best", F.array_max("all"))
+    odds = F.aggregate("all", F.lit(0.0), lambda acc, x: acc + F.exp(x["score"] - F.col("best.score")))
+    return best.select("funding_entity", F.col("best.class").alias(name), (1 / odds).alias(f"{name}_confidence"))
 
 
 def unlabelled_large_funders(ads: DataFrame, aff: DataFrame,
@@ -91,19 +84,44 @@ def unlabelled_large_funders(ads: DataFrame, aff: DataFrame,
 
 
 def suggest_funder_affiliation(ads: DataFrame, aff: DataFrame, candidates: DataFrame | None = None,
-                               min_spend: int = DEFAULTS.large_funder_min_spend) -> DataFrame:
-    """Suggested party and stance, with posterior probabilities, for each candidate funder.
+                               min_spend: int = DEFAULTS.large_funder_min_spend,
+                               transcripts: DataFrame | None = None) -> DataFrame:
+    """Suggested party and stance, with how sure they are, for each candidate funder; NULL without evidence.
 
     Candidates default to the large funders without any label. Training
     uses every named funder's collapsed labels.
     """
-    words = funder_words(ads)
+    words = funder_words(ads, transcripts)
     labels = collapse_affiliations(aff).filter(F.col("funding_entity").isNotNull())
     cands = candidates if candidates is not None else unlabelled_large_funders(ads, aff, min_spend)
-    party = naive_bayes(words, labels, cands, PARTIES, "affiliation_party", "suggested_party")
-    stance = naive_bayes(words, labels, cands, STANCES, "affiliation_brexit", "suggested_stance")
+    party = most_likely(words, labels, cands, PARTIES, "affiliation_party", "suggested_party")
+    stance = most_likely(words, labels, cands, STANCES, "affiliation_brexit", "suggested_stance")
     return (
         cands.select("funding_entity", "total_spend_upper", "ads")
         .join(party, "funding_entity", "left")
         .join(stance, "funding_entity", "left")
     )
+
+
+def label_suggestion_accuracy(ads: DataFrame, aff: DataFrame, transcripts: DataFrame | None = None) -> DataFrame:
+    """How often the suggestion is right on known funders, per class and over all (class NULL).
+
+    ``majority_accuracy`` is what always suggesting the most frequent class would reach.
+    """
+    words = funder_words(ads, transcripts)
+    labels = collapse_affiliations(aff).join(ads.select("funding_entity"), "funding_entity", "left_semi")
+    parts = []
+    for label, column, classes in (("party", "affiliation_party", PARTIES), ("stance", "affiliation_brexit", STANCES)):
+        judged = labels.filter(F.col(column).isNotNull()).select("funding_entity", column)
+        got = judged.join(most_likely(words, labels, judged, classes, column, "guess"), "funding_entity", "left")
+        counts = got.groupBy(column).agg(F.count(F.lit(1)).alias("funders"), F.count("guess").alias("suggested"),
+                                         F.count_if(F.col("guess") == F.col(column)).alias("correct"))
+        # The rest is on one row a class.
+        most = counts.agg(F.min(F.struct(-F.col("funders"), F.col(column)))[column]).scalar()
+        majority = F.when(F.col(column) == most, F.col("funders")).otherwise(0)
+        summed = counts.withColumn("majority", majority).rollup(column).agg(
+            *(F.sum(c).alias(c) for c in ("funders", "suggested", "correct", "majority"))).filter(F.col("funders").isNotNull())
+        parts.append(summed.select(
+            F.lit(label).alias("label"), F.col(column).alias("class"), "funders", "suggested", "correct",
+            (F.col("correct") / F.col("funders")).alias("accuracy"), (F.col("majority") / F.col("funders")).alias("majority_accuracy")))
+    return parts[0].unionByName(parts[1])

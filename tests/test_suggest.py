@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from adtally.operators.suggest import suggest_funder_affiliation
-from adtally.schemas import ADS, AFFILIATIONS
+from adtally.operators.suggest import label_suggestion_accuracy, suggest_funder_affiliation
+from adtally.schemas import AD_TRANSCRIPTS, ADS, AFFILIATIONS
 
 # Made-up vocabularies: each party's ads use mostly its own words.
 WORDS = {
@@ -48,3 +48,29 @@ def test_default_candidates_are_unlabelled_large_funders(spark):
     unlabelled = aff.filter(~F.col("funding_entity").endswith("funder 0"))
     got = suggest_funder_affiliation(ads, unlabelled).collect()
     assert sorted(r.funding_entity for r in got) == sorted(f"{p} funder 0" for p in WORDS)
+
+
+def test_accuracy_on_known_funders(spark):
+    ads, aff = _frames(spark)
+    # One more party, with a single funder: nobody else can speak for it.
+    extra = spark.createDataFrame([("conservative funder 0", "snp", None, None)], AFFILIATIONS)
+    got = {(r.label, r["class"]): r for r in label_suggestion_accuracy(ads, aff.unionByName(extra)).collect()}
+    assert set(got) == {("party", c) for c in ("green", "labour", "conservative", "snp", None)} | {
+        ("stance", c) for c in ("leave", "remain", None)}
+    total = got["party", None]
+    assert (total.funders, total.correct) == (30, 29) and got["party", "snp"].correct == 0
+    assert total.majority_accuracy == 1 / 3 and got["party", "green"].majority_accuracy == 1.0  # ties go to the smaller name
+    assert got["stance", None].correct == 30
+
+
+def test_transcripts_speak_where_texts_are_silent(spark):
+    ads, aff = _frames(spark)
+    heard = ads.select(F.col("id").alias("ad_id"), F.upper("creative_body").alias("transcript"))
+    silent = ads.withColumn("creative_body", F.lit("vote today"))
+    # The made-up funder names hold the party; they are replaced by numbers.
+    number = F.crc32("funding_entity").cast("string")
+    silent, aff = silent.withColumn("funding_entity", number), aff.withColumn("funding_entity", number)
+    total = lambda frame: {r.label: r for r in frame.filter("class IS NULL").collect()}["party"]
+    assert total(label_suggestion_accuracy(silent, aff, heard)).correct == 30
+    without = total(label_suggestion_accuracy(silent, aff))
+    assert without.suggested == 0 and without.accuracy == 0  # no evidence, no suggestion
