@@ -133,8 +133,9 @@ def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
         return pd.DataFrame([_without(t, r) if t and r is not None else (t, 0) for t, r in zip(texts, runs)], columns=["text", "n"])
 
     copies = (repeated_runs(docs, id_column, text_column, least_words).distinct()
-              .groupBy(F.col("doc.id").alias("_id"), F.col("doc.text").alias("_text")).agg(F.collect_list(F.struct("start", "size")).alias("_runs")))
-    same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text_column) == F.col("_text"))
-    return (docs.join(copies, same, "left").withColumn("_cut", cut(text_column, "_runs"))
-            .select(*(F.col("_cut.text").alias(c) if c == text_column else F.col(c) for c in docs.columns),
-                    F.col("_cut.n").alias(count_column)))
+              .groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("runs")))
+    row = F.col("row")  # all columns of docs in one, so none can clash with those added here
+    same = row[id_column].eqNullSafe(F.col("doc.id")) & (F.xxhash64(row[text_column]) == F.col("doc.text"))
+    return (docs.select(F.struct("*").alias("row")).join(copies, same, "left").withColumn("cut", cut(row[text_column], "runs"))
+            .select(*((F.col("cut.text") if c == text_column else row[c]).alias(c) for c in docs.columns),
+                    F.col("cut.n").alias(count_column)))

@@ -31,7 +31,7 @@ from adtally.operators.sizing import broadcast_if_small
 
 WORDS = 5
 PERCENT = 80
-#: Counters for shingles (16 MB). More of them tell rare shingles from common ones in larger tables.
+#: Counters for shingles (16 MB). Many shingles share one, so the load that most of them have is taken off.
 BUCKETS = 1 << 22
 SLICE_ROWS = 50_000
 FIRST_PARTNERS = 3
@@ -65,7 +65,11 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 
 def _shingle_counts(docs: DataFrame, text_column: str) -> np.ndarray:
-    """How often shingles of each hash bucket occur in all documents; a table of fixed size."""
+    """How much oftener than usual shingles of each hash bucket occur in all documents.
+
+    The table has a fixed size, so each counter holds more rare shingles as the documents grow. Their
+    number hardly differs between counters: what exceeds the median comes from a common shingle.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(BUCKETS, np.int64)
@@ -90,7 +94,7 @@ def _shingle_counts(docs: DataFrame, text_column: str) -> np.ndarray:
         summed = parts.mapInPandas(add, schema).collect()  # 32 MB in all
     for part, counts in summed:
         total[part] = np.minimum(np.frombuffer(counts, np.int64), 2**32 - 1)
-    return total.ravel()
+    return total.ravel() - np.minimum(total.ravel(), np.uint32(np.median(total)))
 
 
 def _signatures(text: Column, counts: Column | np.ndarray) -> Column:
@@ -172,14 +176,16 @@ def _verified(likely: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> D
 
 def _between_components(shared: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
     """The shared shingles that several components have, with each node's component (``root``),
-    the shingle's largest one (``main``) and the node there that has most links (``hub``)."""
+    the shingle's largest one (``main``), the node there that has most links (``hub``) and the number
+    of parts that the shingle's nodes are dealt to (``parts``)."""
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
     known = stored(roots.join(degree.withColumnRenamed("count", "degree"), "node", "left"), "linked-nodes")
     labelled = (shared.select("shingle", "node", "n", "at").join(broadcast_if_small(known, BROADCAST_ROWS), "node", "left")
                 .withColumn("root", F.coalesce("root", "node")))
     main = (labelled.groupBy("shingle", "root").agg(F.count("*").alias("size"), F.max(F.struct("degree", "node")).alias("best"))
-            .groupBy("shingle").agg(F.max(F.struct("size", "root", "best")).alias("x"), F.count("*").alias("roots"))
-            .where("roots > 1").select("shingle", F.col("x.root").alias("main"), F.col("x.best.node").alias("hub")))
+            .groupBy("shingle").agg(F.max(F.struct("size", "root", "best")).alias("x"), F.count("*").alias("roots"), F.sum("size").alias("nodes"))
+            .where("roots > 1").select("shingle", F.col("x.root").alias("main"), F.col("x.best.node").alias("hub"),
+                                       F.floor(F.col("nodes") / SLICE_ROWS + 1).alias("parts")))
     return stored(labelled.drop("degree").join(main, "shingle"), "shingles-between-components")
 
 
@@ -246,9 +252,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         links = links.union(more)
         roots = components(links)
 
-    mixed = mixed.join(narrow.select("node", "ranges"), "node")
-    outside = mixed.where("root != main").select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("node", "n", "at", "root", "ranges")))
-    across = stored(mixed.join(outside, "shingle")
+    # The nodes of a common shingle are dealt to parts, and those outside its largest component meet each part.
+    mixed = mixed.join(narrow.select("node", "ranges"), "node").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    outside = mixed.where("root != main").select("shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), *(F.col(c).alias(f"o_{c}") for c in ("node", "n", "at", "root", "ranges")))
+    across = stored(mixed.join(outside, ["shingle", "part"])
                     .where((F.col("root") != F.col("o_root")) & ((F.col("root") == F.col("main")) | (F.col("node") < F.col("o_node")))
                            & _may_link(F.col("n"), F.col("at"), F.col("o_n"), F.col("o_at")) & fits)
                     .select(*pair).distinct().join(tried, ["a", "b"], "left_anti"), "other-pairs")

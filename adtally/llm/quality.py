@@ -3,7 +3,8 @@
 Text that repeats itself compresses far better than prose, and random characters far worse.
 How well prose compresses depends on its length, so each length class has its own band of
 allowed ratios (compressed bytes to bytes). Whole documents are tested first, then fixed
-chunks, which find long texts that are good on average but repetitive in parts.
+chunks (the last one is what remains), which find long texts that are good on average but
+repetitive in parts.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ class Bands:
     ``by_length`` holds (bytes from which the band applies, lowest, highest ratio), by
     ascending length. Shorter texts than the first entry are not judged: the frame of the
     compressed format outweighs them. A text also fails when more than ``odd_share`` of its
-    whole chunks of ``chunk_bytes`` leave the band of a text of that length.
+    chunks of ``chunk_bytes`` leave the band of a text of the chunk's length.
     """
 
     by_length: tuple[tuple[int, float, float], ...] = (
@@ -72,15 +73,15 @@ def _repeated_words(words: list[bytes]) -> int:
 
 
 def _compression(data: bytes, bands: Bands, compressor) -> tuple[float | None, int, int, bool]:
-    """Ratio of the whole text, its whole chunks, those outside their band, and the verdict."""
+    """Ratio of the whole text, its chunks, those outside their band, and the verdict."""
     if not data:
         return None, 0, 0, True
     ratio = len(compressor.compress(data)) / len(data)
-    size, chunks, odd = bands.chunk_bytes, len(data) // bands.chunk_bytes, 0
+    size, chunks, odd = bands.chunk_bytes, -(-len(data) // bands.chunk_bytes), 0
     if chunks > 1:
         view = memoryview(data)
-        odd = sum(not bands.allows(size, len(compressor.compress(view[i * size:(i + 1) * size])) / size)
-                  for i in range(chunks))
+        parts = [view[start:start + size] for start in range(0, len(data), size)]
+        odd = sum(not bands.allows(len(x), len(compressor.compress(x)) / len(x)) for x in parts)
     return ratio, chunks, odd, bands.allows(len(data), ratio) and odd <= bands.odd_share * chunks
 
 
