@@ -249,7 +249,8 @@ def with_demographics(spark: SparkSession, root: str) -> DataFrame:
 
 def with_creative(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return lookups.with_creative(_daily(t), t.ads)
+    checks.assert_unique_ids(t.ads)
+    return lookups.with_creative(t.ads, t.affiliations, t.exchange_rates, DEFAULTS.as_of)
 
 
 def captured_since(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ from adtally import functions as AF
 from adtally.operators.affiliations import collapse_affiliations, distinct_affiliations
 from adtally.operators.delivery import calendar_bounds, explode_days, route_column
 from adtally.operators.funders import large_funders
+from adtally.operators.sizing import broadcast_if_small
 from adtally.settings import DEFAULTS, Settings
 
 MEASURES = [
@@ -168,19 +169,22 @@ def daily_fact(ads: DataFrame, aff: DataFrame, rates: DataFrame,
                as_of: dt.date = DEFAULTS.as_of, refreshed_at: dt.datetime | None = None,
                settings: Settings = DEFAULTS, fill: bool = True, labels: str = "collapsed",
                since: dt.datetime | None = None, carry: dict[str, Column] | None = None,
-               attach: DataFrame | None = None) -> DataFrame:
+               attach: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
     """The daily fact with its ``route`` column (see the module docstring).
 
     ``carry`` adds per-ad columns (name to expression over the ads row) to
     every ad-day, so a rollup needing them does not join the fact back to
     ads. ``attach`` is a frame with one row per ad id and extra columns; it
     is joined to the routed ads before the day expansion, so the join is per
-    ad, not per ad-day.
+    ad, not per ad-day. ``only`` (column ``ad_id``) restricts the fact to some
+    ads before the expansion; funder totals and the calendar still cover all.
     """
     first, last = calendar_bounds(ads)
     first = reported_first_day(first, settings.cutoff)
     carried = ads if not carry else ads.withColumns(carry)
     routed = with_delivery(routed_ads(carried, aff, settings, labels, since), as_of)
+    if only is not None:
+        routed = routed.join(only.withColumnRenamed("ad_id", "id"), "id", "left_semi")
     if attach is not None:
         routed = routed.join(attach, "id", "left")
     days = explode_days(routed.withColumnRenamed("id", "ad_id"), first, last, day="delivery_day")
@@ -257,15 +261,16 @@ def _demographic_days(ads: DataFrame, aff: DataFrame, rates: DataFrame, demograp
         cut = F.lit(settings.cutoff)
         scope = scope.filter(F.col("delivery_end") > cut)
         first = F.when(first.isNotNull(), F.greatest(first, F.lit(settings.cutoff + dt.timedelta(days=1))))
-    days = explode_days(scope, first, last, day="delivery_day")
+    # Labels and shares join ads, not ad-days: far fewer rows are shuffled.
+    shares = demographics.select("ad_id", "age", "gender", "percentage")
+    labelled = scope.join(broadcast_if_small(labels, settings.funder_broadcast_max_rows), "funding_entity", "left")
+    days = explode_days(labelled.join(shares, "ad_id"), first, last, day="delivery_day")
     if any_rate_date:
         rated = days.join(rates.select("currency", "gbp_value"), "currency", "inner")
     else:
         routed = days.withColumn("route", F.when(F.col("currency") != base, "foreign").otherwise("base"))
         rated = with_day_rate(routed, rates, settings).drop("route")
-    shares = demographics.select(F.col("ad_id"), "age", "gender", "percentage")
-    joined = rated.join(shares, "ad_id", "inner").join(labels, "funding_entity", "left")
-    return joined.select(
+    return rated.select(
         "ad_id", "delivery_day", "funding_entity", "affiliation_party", "affiliation_brexit",
         "page_id", "page_name",
         *measures(F.col("gbp_value"), F.col("days_running"), fill=False, share=F.col("percentage")),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally import functions as AF
-from adtally.operators.delivery import expand_days
+from adtally.operators.daily import daily_fact
+from adtally.operators.delivery import ads_delivery, calendar_bounds, explode_days
 from adtally.operators.sizing import broadcast_if_small
 from adtally.schemas import CREATIVE_COLUMNS
 from adtally.settings import DEFAULTS
@@ -31,14 +32,17 @@ def with_any_rate(ads: DataFrame, rates: DataFrame) -> DataFrame:
 def with_demographics(ads: DataFrame, demographics: DataFrame,
                       as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
     """Delivered ad-days joined to every stored age and gender row of the ad."""
-    return expand_days(ads, as_of).join(
-        demographics.select("ad_id", "age", "gender", "percentage"), "ad_id", "inner")
+    first, last = calendar_bounds(ads)
+    # Shares join ads, not ad-days: far fewer rows are shuffled.
+    shared = ads_delivery(ads, as_of).join(demographics.select("ad_id", "age", "gender", "percentage"), "ad_id")
+    return explode_days(shared, first, last).select("ad_id", "day", "age", "gender", "percentage")
 
 
-def with_creative(daily: DataFrame, ads: DataFrame) -> DataFrame:
-    """Daily fact rows with the ad's creative texts and snapshot URL."""
-    texts = ads.select(F.col("id").alias("ad_id"), *CREATIVE_COLUMNS, "snapshot_url")
-    return daily.select("ad_id", "delivery_day", "spend_gbp_mid").join(texts, "ad_id", "inner")
+def with_creative(ads: DataFrame, aff: DataFrame, rates: DataFrame, as_of: dt.date = DEFAULTS.as_of) -> DataFrame:
+    """Daily fact rows with the ad's creative texts and snapshot URL, which come along from the ad's own row."""
+    texts = [*CREATIVE_COLUMNS, "snapshot_url"]
+    fact = daily_fact(ads, aff, rates, as_of, carry={c: F.col(c) for c in texts})
+    return fact.select("ad_id", "delivery_day", "spend_gbp_mid", *texts)
 
 
 def captured_since(ads: DataFrame, since: dt.datetime = dt.datetime(2019, 11, 20)) -> DataFrame:
@@ -47,7 +51,7 @@ def captured_since(ads: DataFrame, since: dt.datetime = dt.datetime(2019, 11, 20
 
 
 def select_ads(ads: DataFrame, terms: DataFrame, status: str = "ACTIVE",
-               max_broadcast_terms: int = 100_000) -> DataFrame:
+               max_broadcast_terms: int = 500) -> DataFrame:
     """Ads whose creative body contains a search term, case-insensitively, once per ad and term.
 
     The term list is configuration and normally small: after a count check

@@ -12,21 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally import functions as AF
+from adtally.operators.sizing import broadcast_if_small
 from adtally.schemas import AD_PAGES, PAGE_BODY
 
 PAGE_COLUMNS = ["landing_id", "batch_id", "term", "term_no", "page_no", "fetched_at"]
 ORDER_COLUMNS = ["term_no", "page_no", "position"]
+#: Up to so many landing ids go to every executor (under 100 MB).
+BROADCAST_LANDINGS = 2_000_000
 
 
 def counted_pages(pages: DataFrame) -> DataFrame:
     """The first landing (smallest ``landing_id``) of each (poll, term, page number).
 
-    One aggregation keyed on the page identity; the key includes the page
-    number, so a term holding many pages spreads over many reducers.
+    Later landings are found from the narrow columns alone and left out by their
+    ``landing_id``, so page bodies aren't shuffled while such landings are few.
     """
-    cols = [f.name for f in AD_PAGES.fields]
-    first = F.min_by(F.struct(*cols), "landing_id").alias("p")
-    return pages.groupBy("batch_id", "term", "page_no").agg(first).select("p.*")
+    key = ["batch_id", "term", "page_no"]
+    repeated = pages.groupBy(*key).agg(F.min("landing_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = pages.select(*key, "landing_id").join(repeated, key).where("landing_id > first").select("landing_id")
+    return (pages.join(broadcast_if_small(later, BROADCAST_LANDINGS), "landing_id", "left_anti")
+            .select(*(f.name for f in AD_PAGES.fields)))
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:

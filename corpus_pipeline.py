@@ -32,8 +32,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without later copies of repeated passages; copies throughout go."""
-    cut = without_repeated_lines(docs, count_column="_deleted")
-    left = cut.where("_deleted = 0 OR text RLIKE '[^ \\\\t-\\\\r]'").drop("_deleted")
+    deleted = max(docs.columns, key=len) + "_deleted"  # longer than any column's name, so it can't clash
+    cut = without_repeated_lines(docs, count_column=deleted)
+    left = cut.where((F.col(deleted) == 0) | F.col("text").rlike(r"[^ \t-\r]")).drop(deleted)
     return _with_text(left, F.col("text"))
 
 
