@@ -14,21 +14,22 @@ from pyspark.sql import functions as F
 
 from adtally.operators import affiliations as aff_ops
 from adtally.operators import (
-    checks, coverage, daily, delivery, funders, late, lookups, polls, previews, publish, rollups, topics, words,
+    audiences, checks, coverage, daily, delivery, funders, late, lookups, networks, polls, previews, publish, rollups,
+    topics, words,
 )
 from adtally.operators import rates as rate_ops
 from adtally.operators import suggest
-from adtally.plans import export, ledger, marts, merge, publishing, refresh, repair
+from adtally.plans import export, ledger, marts, merge, publishing, refresh, repair, revisions
 from adtally.plans import labels as label_plans
 from adtally.plans import rates as rate_plans
-from adtally.session import fresh_folder
+from adtally.session import checkpointed, fresh_folder
 from adtally.schemas import REPORT_TABLES
 from adtally.settings import DEFAULTS
 from adtally.sources import pages
 from adtally.sources import rates as rate_sources
 from adtally.sources.store import VersionedStore
 from adtally.sources.tables import Tables
-from adtally.streaming import ingest
+from adtally.streaming import ingest, watch
 
 
 def _now() -> dt.datetime:
@@ -559,3 +560,42 @@ def party_platform_spend(spark: SparkSession, root: str, platforms: list[str] |
     ads = merge.apply_landed_polls(spark, t.ad_pages, t.polls, store).ads
     fact = daily.ads_daily(ads, t.affiliations, t.exchange_rates, DEFAULTS.as_of, _now())
     return rollups.party_platform_spend(fact, store.read("ad_platforms"), platforms)
+
+
+def audience_targeting(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return audiences.audience_targeting(_daily(t), t.ad_demographics)
+
+
+def funder_networks(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return networks.funder_networks(t.ads, t.affiliations)
+
+
+def rising_words(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return words.rising_words(_daily(t), t.ads, t.ad_transcripts)
+
+
+def spend_between_polls(spark: SparkSession, root: str) -> DataFrame:
+    """What each landed poll added to the parties' lifetime spend; all polls are compared in one pass."""
+    t = Tables(spark, root)
+    stored = t.ads.agg(F.coalesce(F.max("batch_id"), F.lit(0))).first()[0]
+    sightings = checkpointed(polls.poll_sightings(t.ad_pages.filter(F.col("batch_id") > stored)))
+    compared = polls.compared_sightings(sightings, t.ads, t.ad_regions, t.ad_demographics)
+    return polls.spend_between_polls(compared, t.affiliations)
+
+
+def party_spend_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Party spend per day as reported after each landed poll, beside the report before."""
+    t = Tables(spark, root)
+    return revisions.party_spend_revisions(spark, t.ad_pages, t.polls, t.affiliations, t.exchange_rates, root,
+                                           fresh_folder(spark, "revisions"))
+
+
+def new_large_funders(spark: SparkSession, root: str) -> DataFrame:
+    """Funders that passed the spend threshold with a landed poll, from the stream of pages."""
+    t = Tables(spark, root)
+    state = fresh_folder(spark, "large-funders")
+    sink = watch.LargeFunderWatch(spark, root, state, t.polls, t.walk_closings, t.affiliations)
+    return watch.new_large_funders(sink, f"{root.rstrip('/')}/ad_pages.parque[t]", f"{state}/_checkpoint")

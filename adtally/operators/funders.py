@@ -30,6 +30,21 @@ def large_funders(ads: DataFrame, min_spend: int = DEFAULTS.large_funder_min_spe
     )
 
 
+def newly_large_funders(before: DataFrame, after: DataFrame, known: DataFrame, aff: DataFrame,
+                        min_spend: int = DEFAULTS.large_funder_min_spend) -> DataFrame:
+    """Funders large in the ads ``after`` a poll that ``known`` doesn't list, with their spend ``before`` it and labels."""
+    fresh = (
+        funder_spend(after).filter(F.col("funding_entity").isNotNull() & (F.col("total_spend_upper") > min_spend))
+        .join(known.select("funding_entity"), "funding_entity", "left_anti")
+    )
+    earlier = funder_spend(before).select("funding_entity", F.col("total_spend_upper").alias("spend_upper_before"))
+    return (
+        fresh.join(earlier, "funding_entity", "left").join(collapse_affiliations(aff), "funding_entity", "left")
+        .select("funding_entity", "ads", F.col("total_spend_upper").alias("spend_upper"), "spend_upper_before",
+                "affiliation_party", "affiliation_brexit")
+    )
+
+
 def funder_dimension(ads: DataFrame, aff: DataFrame,
                      min_spend: int = DEFAULTS.large_funder_min_spend) -> DataFrame:
     """Large funders with their collapsed labels: the dimension the daily fact joins to.

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally import functions as AF
+from adtally.operators.affiliations import collapse_affiliations
 from adtally.schemas import ADS_COLUMNS, COMPARED_COLUMNS
 from adtally.sources.pages import (
     ORDER_COLUMNS, PAGE_COLUMNS, flatten_sightings, parsed_pages, raw_sightings,
@@ -123,20 +124,48 @@ def first_versions(ads: DataFrame) -> DataFrame:
                       F.array().cast("array<string>").alias("changed"))
 
 
+def poll_writes(compared: DataFrame) -> DataFrame:
+    """The values ``v`` that each poll writes for an ad, and those ``before`` it (NULL for a new ad)."""
+    written = compared.filter(F.col("_stored") | F.col("status").isin("new", "changed"))
+    per_poll = written.groupBy("id", "batch_id").agg(F.max_by("_v", F.struct(*ORDER_COLUMNS)).alias("v"))
+    before = F.lag("v").over(Window.partitionBy("id").orderBy("batch_id"))
+    return per_poll.withColumn("before", before).filter(F.col("batch_id") >= 0)
+
+
+def spend_between_polls(compared: DataFrame, aff: DataFrame) -> DataFrame:
+    """Per poll, currency and party, the lifetime mid spend of new ads and the growth of known ones.
+
+    A known ad counts if its spend differs from that before the poll, in the same currency.
+    Growth is negative where bounds were corrected downwards.
+    """
+    mid = lambda v: AF.midpoint(*AF.fill_bounds(F.col(f"{v}.spend_lower"), F.col(f"{v}.spend_upper")))
+    writes = poll_writes(compared).select(
+        "batch_id", F.col("v.currency").alias("currency"), F.col("v.funding_entity").alias("funding_entity"),
+        F.col("before").isNull().alias("new"), mid("v").alias("spend"), (mid("v") - mid("before")).alias("growth"),
+        (F.col("v.currency") == F.col("before.currency")).alias("comparable"))
+    # Summed per funder first, so that labels join few rows and a large funder is no hot key.
+    known = F.col("comparable") & (F.col("growth") != 0)
+    funders = writes.filter(F.col("new") | known).groupBy("batch_id", "currency", "funding_entity").agg(
+        F.count_if("new").alias("new_ads"), F.sum(F.when(F.col("new"), F.col("spend"))).alias("new_spend"),
+        F.count_if(~F.col("new")).alias("changed_ads"), F.sum(F.when(~F.col("new"), F.col("growth"))).alias("growth"))
+    party = collapse_affiliations(aff).select("funding_entity", "affiliation_party")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    return funders.join(party, "funding_entity", "left").groupBy("batch_id", "currency", "affiliation_party").agg(
+        F.sum("new_ads").alias("new_ads"), total("new_spend").alias("new_spend_mid"),
+        F.sum("changed_ads").alias("changed_ads"), total("growth").alias("growth_mid"))
+
+
 def new_versions(compared: DataFrame, versions: DataFrame) -> DataFrame:
     """A version for each ad and poll that writes it, numbered on from ``versions``.
 
     ``changed`` names what differs from the previous version, in binary order.
     """
-    written = compared.filter(F.col("_stored") | F.col("status").isin("new", "changed"))
-    per_poll = written.groupBy("id", "batch_id").agg(F.max_by("_v", F.struct(*ORDER_COLUMNS)).alias("v"))
-    order = Window.partitionBy("id").orderBy("batch_id")
     names = sorted([*COMPARED_COLUMNS, "regions", "demographics"])
     differ = F.array_compact(F.array(*(F.when(~F.col(f"v.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in names)))
     fresh = (
-        per_poll.withColumn("before", F.lag("v").over(order))
+        poll_writes(compared)
         .withColumn("changed", F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(differ))
-        .filter(F.col("batch_id") >= 0).withColumn("n", F.row_number().over(order))
+        .withColumn("n", F.row_number().over(Window.partitionBy("id").orderBy("batch_id")))
     )
     known = versions.join(fresh.select(F.col("id").alias("ad_id")), "ad_id", "left_semi").groupBy(
         F.col("ad_id").alias("id")).agg(F.max("version").alias("known"))

@@ -47,3 +47,34 @@ def party_key_words(ads: DataFrame, transcripts: DataFrame, aff: DataFrame, k: i
         .select("affiliation_party", "word_rank", "word", "funders", party_share.alias("party_share"),
                 other_share.alias("other_share"), (party_share - other_share).alias("score"))
     )
+
+
+def rising_words(daily: DataFrame, ads: DataFrame, transcripts: DataFrame, k: int = 20) -> DataFrame:
+    """Per week, the ``k`` words whose share of all ad spend rose most over the week before.
+
+    Weeks start on Monday. A word's share is that of the ads that have it, however often. Weeks
+    without spend, and those after one, have no rows. Spend is summed exactly, and rises that agree
+    to twelve decimals are ties, which go to the smaller word.
+    """
+    week = F.date_trunc("week", "delivery_day").cast("date").alias("week_start")
+    spent = daily.groupBy("ad_id", week).agg(F.sum(F.col("spend_gbp_mid").cast("decimal(28,15)")).alias("spend"))
+    totals = spent.groupBy("week_start").agg(F.sum("spend").alias("total")).filter("total > 0")
+    heard = transcripts.groupBy("ad_id").agg(F.concat_ws(" ", F.collect_list("transcript")).alias("transcript"))
+    used = ad_words(ads.select("id", "creative_body"), heard, ["id"]).withColumnRenamed("id", "ad_id")
+    # One row per week: as few as the weeks the reports cover.
+    shares = (
+        spent.join(used, "ad_id").groupBy("week_start", "word").agg(F.count(F.lit(1)).alias("ads"), F.sum("spend").alias("spend"))
+        .join(F.broadcast(totals), "week_start")
+        .select("week_start", "word", "ads", (F.coalesce("spend", F.lit(0)).cast("double") / F.col("total").cast("double")).alias("share"))
+    )
+    earlier = Window.partitionBy("word").orderBy("week_start")
+    last_week = F.date_sub("week_start", 7)
+    previous = F.when(F.lag("week_start").over(earlier) == last_week, F.lag("share").over(earlier)).otherwise(0.0)
+    rises = (
+        shares.withColumn("previous_share", previous).withColumn("rise", F.col("share") - F.col("previous_share"))
+        .withColumn("rounded", F.round("rise", 12)).filter("rounded > 0")
+        .join(F.broadcast(totals.select(F.date_add("week_start", 7).alias("week_start"))), "week_start", "left_semi")
+    )
+    best = Window.partitionBy("week_start").orderBy(F.desc("rounded"), "word")
+    return rises.withColumn("word_rank", F.row_number().over(best)).filter(F.col("word_rank") <= k).select(
+        "week_start", "word_rank", "word", "ads", "share", "previous_share", "rise")

@@ -93,6 +93,12 @@ PUBLICATIONS = _struct(
     ("batch_id", L), ("mark_before", L), ("mark_after", L), ("exported", L), ("superseded", L), ("published", L),
 )
 POLL_REPAIRS = _struct(("batch_id", L), ("ad_id", L), ("effect", S), ("changed", T.ArrayType(S)))
+# Funders that passed the spend threshold, and the poll that made them; NULL where they had before the first poll.
+LARGE_FUNDER_LOG = _struct(
+    ("batch_id", L), ("funding_entity", S), ("ads", L), ("spend_upper", L), ("spend_upper_before", L),
+    ("affiliation_party", S), ("affiliation_brexit", S),
+)
+PARTY_SPEND_REPORTS = _struct(("batch_id", L), ("affiliation_party", S), ("delivery_day", DATE), ("daily_mid", D))
 REJECTED_LABELS = _struct(
     ("funding_entity", S), ("affiliation_party", S), ("affiliation_brexit", S), ("upload_no", I),
 )
@@ -120,7 +126,7 @@ REPORT_TABLES: dict[str, T.StructType] = {
 STORE_TABLES: dict[str, T.StructType] = {
     **TABLES, "sighting_log": SIGHTING_LOG, "unparsable_sightings": QUARANTINE, "ad_platforms": AD_PLATFORMS,
     "ad_versions": AD_VERSIONS, "published_ads": ADS, "publications": PUBLICATIONS, "rejected_labels": REJECTED_LABELS,
-    "poll_repairs": POLL_REPAIRS,
+    "poll_repairs": POLL_REPAIRS, "large_funder_log": LARGE_FUNDER_LOG, "party_spend_reports": PARTY_SPEND_REPORTS,
     **REPORT_TABLES,
 }
 # Logs that are stored in one folder for each value of a column.

@@ -74,20 +74,12 @@ class PollIngest:
         self.apply_ready()
 
 
-def stream_poll_ingest(spark: SparkSession, pages_path: str, source_root: str, state_root: str,
-                       checkpoint: str, polls: DataFrame, closings: DataFrame,
-                       max_files_per_trigger: int | None = None) -> VersionedStore:
-    """Consume all pages available under ``pages_path`` and merge every complete poll.
-
-    Runs the stream with ``availableNow`` and returns the archive store; call
-    it again after new pages land (or after a failure) to continue from the
-    checkpoint.
-    """
-    work_root(spark)
-    reader = spark.readStream.schema(AD_PAGES)
+def consume(sink: PollIngest, pages_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Stream all pages available under ``pages_path`` into ``sink``, from where ``checkpoint`` left off."""
+    work_root(sink.spark)
+    reader = sink.spark.readStream.schema(AD_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    sink = PollIngest(spark, source_root, state_root, polls, closings)
     query = (
         reader.parquet(pages_path).writeStream
         .foreachBatch(sink)
@@ -97,4 +89,17 @@ def stream_poll_ingest(spark: SparkSession, pages_path: str, source_root: str, s
     )
     query.awaitTermination()
     sink.apply_ready()
+
+
+def stream_poll_ingest(spark: SparkSession, pages_path: str, source_root: str, state_root: str,
+                       checkpoint: str, polls: DataFrame, closings: DataFrame,
+                       max_files_per_trigger: int | None = None) -> VersionedStore:
+    """Consume all pages available under ``pages_path`` and merge every complete poll.
+
+    Runs the stream with ``availableNow`` and returns the archive store; call
+    it again after new pages land (or after a failure) to continue from the
+    checkpoint.
+    """
+    sink = PollIngest(spark, source_root, state_root, polls, closings)
+    consume(sink, pages_path, checkpoint, max_files_per_trigger)
     return sink.store
