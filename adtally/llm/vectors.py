@@ -3,8 +3,8 @@
 A block's vectors are centred, scaled to length one, rotated at random and cut to one bit a
 dimension. From the packed bits and two scalars a vector, inner products with a query can be
 estimated, with a bound on the error. Only vectors whose lower bound beats the k-th best upper
-bound are compared exactly. Blocks of queries meet blocks of vectors, so no task ever holds more
-than two blocks.
+bound are compared exactly. Blocks of queries meet blocks of vectors in a shuffle join, so no
+process ever holds all of either.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from adtally.llm.storage import stored
 
+#: Into so many groups the blocks of vectors are dealt; each group gets one copy of the queries.
+GROUPS = 96
+QUERIES_AT_ONCE = 64
 INDEX = "n int, dim int, ids binary, vectors binary, codes binary, norms binary, fit binary, centre binary"
 
 
@@ -46,31 +49,30 @@ class CodedBlock:
         self.codes = np.frombuffer(row.codes, np.uint8).reshape(row.n, -1)
         self.norms, self.fit, self.centre = map(np.frombuffer, (row.norms, row.fit, row.centre))
         self.rotation, self.bits = _rotation(row.dim, bits, seed), bits
-
-    def bounds(self, query: np.ndarray, sure: float) -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper bounds of the squared distances; ``sure`` widens the error bound."""
-        apart = query - self.centre
-        norm, turned = np.linalg.norm(apart), apart @ self.rotation
-        # The sum over a code's set bits, from a table of sums for each byte.
-        table = turned.reshape(-1, 8) @ np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).T
-        ones = np.zeros(len(self.ids))
-        for sums, code in zip(table, self.codes.T):
-            ones += sums[code]
-        estimate = (2 * ones - turned.sum()) / np.sqrt(self.bits) / self.fit
-        error = sure * norm * np.sqrt(np.maximum(0, 1 - self.fit**2)) / self.fit / np.sqrt(self.bits - 1)
-        around = self.norms**2 + norm**2
+        self.signs = np.unpackbits(self.codes, axis=1).astype(np.float32).T * 2 - 1
+
+    def bounds(self, queries: np.ndarray, sure: float) -> tuple[np.ndarray, np.ndarray]:
+        """Lower and upper bounds of the squared distances, one row a query; ``sure`` widens the error bound."""
+        apart = queries - self.centre
+        norms = np.linalg.norm(apart, axis=1)[:, None]
+        turned = apart / np.maximum(norms, 1e-300) @ self.rotation
+        estimate = norms * (turned.astype(np.float32) @ self.signs) / np.sqrt(self.bits) / self.fit
+        error = sure * norms * np.sqrt(np.maximum(0, 1 - self.fit**2)) / self.fit / np.sqrt(self.bits - 1)
+        around = self.norms**2 + norms**2
         return around - 2 * self.norms * (estimate + error), around - 2 * self.norms * (estimate - error)
 
-    def nearest(self, query_id: int, query: np.ndarray, k: int, sure: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact distances of the ``k`` nearest others, ties to smaller ids."""
-        low, high = self.bounds(query, sure)
-        other = self.ids != query_id
-        high = high[other]
-        worst = np.partition(high, k - 1)[k - 1] if len(high) > k else np.inf
-        at = np.flatnonzero(other & (low <= worst))
-        exact = np.sqrt(((self.vectors[at] - query) ** 2).sum(axis=1))
-        best = np.lexsort((self.ids[at], exact))[:k]
-        return self.ids[at][best], exact[best]
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int, sure: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and exact distances of the ``k`` nearest others, ties to smaller ids."""
+        for start in range(0, len(queries), QUERIES_AT_ONCE):
+            some = slice(start, start + QUERIES_AT_ONCE)
+            for query_id, query, low, high in zip(query_ids[some], queries[some], *self.bounds(queries[some], sure)):
+                other = self.ids != query_id
+                high = high[other]
+                worst = np.partition(high, k - 1)[k - 1] if len(high) > k else np.inf
+                at = np.flatnonzero(other & (low <= worst))
+                exact = np.sqrt(((self.vectors[at] - query) ** 2).sum(axis=1))
+                best = np.lexsort((self.ids[at], exact))[:k]
+                yield self.ids[at][best], exact[best]
 
 
 def _usable(df: DataFrame) -> DataFrame:
@@ -115,21 +117,23 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10, bits: i
     """
     index = stored(_blocks(_usable(vectors), block_rows, bits, seed)
                    .withColumn("block", F.monotonically_increasing_id()), "vector-index")
-    slots = index.count()
+    slots = min(GROUPS, max(1, index.count()))
     asked = (_blocks(_usable(queries).coalesce(1 + queries.count() // block_rows), block_rows, bits, seed)
              .select("dim", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"),
-                     F.explode(F.sequence(F.lit(0), F.lit(max(0, slots - 1)))).alias("slot")))
+                     F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot")))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 block, ids = CodedBlock(row, bits, seed), np.frombuffer(row.q_ids, np.int64)
                 vectors = np.frombuffer(row.q_vectors).reshape(len(ids), row.dim)
-                yield pd.concat([pd.DataFrame(dict(zip(("vec_id", "score"), block.nearest(*query, k, sure))))
-                                 .assign(query_id=query[0]) for query in zip(ids, vectors)])
+                found, scores = zip(*block.nearest(ids, vectors, k, sure))
+                yield pd.DataFrame({"query_id": np.repeat(ids, list(map(len, found))), "vec_id": np.concatenate(found),
+                                    "score": np.concatenate(scores)})
 
-    dealt = index.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(max(1, slots))).cast("int"))
+    dealt = index.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)).cast("int"))
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (dealt.join(asked, ["dim", "slot"]).mapInPandas(search, "query_id long, vec_id long, score double")
+    # Copies of the queries compress so well that they look small enough to broadcast, which would gather them on the driver.
+    return (dealt.hint("merge").join(asked, ["dim", "slot"]).mapInPandas(search, "query_id long, vec_id long, score double")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

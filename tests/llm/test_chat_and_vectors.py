@@ -43,3 +43,12 @@ def test_nearest_vectors(spark):
         hits += len(set(expected) & set(found[q].values()))
     assert hits >= 0.9 * 40 and set(found) == set(range(0, 400, 50))
     assert list(found[50].values()) == [51, 52, 53, 54, 55]
+
+
+def test_queries_are_not_broadcast(spark):
+    """However small they look, neither queries nor vectors are gathered on one machine."""
+    vectors = np.random.default_rng(1).normal(size=(300, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<double>")
+    found = nearest_vectors(table.where("vec_id % 50 = 0"), table, k=3, block_rows=32)
+    assert len(found.collect()) == 6 * 3
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
