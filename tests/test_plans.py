@@ -23,6 +23,14 @@ def test_daily_fact_has_no_nested_loop_or_python(spark, sf_small):
     assert "Generate explode" in plan
 
 
+def test_draft_expands_days_last_and_in_all_tasks(spark, sf_tiny):
+    from adtally.sources.tables import Tables
+    t = Tables(spark, sf_tiny)
+    plan = _plan(daily.ads_daily_draft(t.ads, t.affiliations, t.exchange_rates, t.ad_demographics))
+    # From the last step to the first: days, measures with each rate, rows dealt to all tasks.
+    assert plan.index("Generate explode") < plan.index("gbp_value") < plan.index("RoundRobinPartitioning(8)")
+
+
 def test_scan_prunes_columns(spark, sf_small):
     from adtally.operators.funders import large_funders
     from adtally.sources.tables import Tables
