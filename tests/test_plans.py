@@ -63,3 +63,16 @@ def test_build_marts_publishes_four_tables(spark, tmp_path):
               build_marts(spark, ads, aff, rates, store, dt.datetime(2019, 11, 10), golden.AS_OF).collect()}
     assert counts == {"ads_delivery": 11, "ads_daily": 14, "ads_daily_agg": 10, "top_ads": 6}
     assert store.read("ads_daily").count() == 14
+
+
+def test_creative_rollup_sorts_only_rows_dealt_to_tasks(spark, monkeypatch):
+    """Ad-days are grouped where one shuffle dealt them, in more tasks as they grow."""
+    from adtally.operators import rollups
+    ads, aff, rates = golden.frames(spark)
+    fact = daily.ads_daily(ads, aff, rates, golden.AS_OF, dt.datetime(2019, 11, 10))
+    monkeypatch.setattr(rollups, "TASK_ROWS", 5)
+    top = rollups.top_ads(fact, ads)
+    plan = _plan(top)
+    assert "hashpartitioning(creative_key" in plan and ", 3), REPARTITION_BY_NUM" in plan
+    assert "hashpartitioning(delivery_day" not in plan
+    assert top.count() == 6
