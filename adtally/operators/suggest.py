@@ -5,8 +5,9 @@ in what is heard in its video ads. A word counts once for each funder, so a fund
 doesn't drown the others, and words that no class stands out by hardly count. A funder's own label is taken out of the counts that judge it, so the
 same step suggests labels for new funders and tells how right it would have been on known ones.
 
-Everything is a Spark aggregation or equi-join. The word table has one row a word, with a count
-for each class of the fixed lists, so no funder-by-class join is formed.
+Everything is a Spark aggregation or equi-join. The word table has a count for each class of the
+fixed lists, so no funder-by-class join is formed. What a word says depends on the word and on the
+label taken out, so it is worked out once for each such pair and not for each funder.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators.affiliations import collapse_affiliations
 from adtally.operators.funders import funder_spend
+from adtally.session import checkpointed
 from adtally.settings import DEFAULTS, PARTIES, STANCES
 
 TEXT_COLUMNS = ["funding_entity", "creative_body", "creative_link_caption", "creative_link_description",
@@ -51,7 +53,9 @@ def most_likely(words: DataFrame, labels: DataFrame, candidates: DataFrame, clas
     sizes = dict(map(tuple, train.groupBy("own").count().collect()))  # one row a class
     table = words.join(train, "funding_entity").groupBy("word").agg(
         *(F.count_if(F.col("own") == c).alias(f"n{i}") for i, c in enumerate(classes)))
-    asked = words.join(candidates.select("funding_entity").join(train, "funding_entity", "left"), "funding_entity")
+    # The label to take out: one that a user of the word has, or none (NULL) for funders without one.
+    owners = F.array_compact(F.array(*(F.when(F.col(f"n{i}") > 0, F.lit(c)) for i, c in enumerate(classes))))
+    table = table.select("*", F.explode(F.array_append(owners, F.lit(None).cast("string"))).alias("own"))
     own = [F.coalesce((F.col("own") == c).cast("int"), F.lit(0)) for c in classes]
     others = [F.col(f"n{i}") - own[i] for i in range(len(classes))]
     known = F.lit(sum(sizes.values())) - F.coalesce(F.col("own").isNotNull().cast("int"), F.lit(0))
@@ -60,9 +64,12 @@ def most_likely(words: DataFrame, labels: DataFrame, candidates: DataFrame, clas
     gain = [F.log((n + SMOOTHING * usual) / (d + SMOOTHING) / usual) for n, d in zip(others, size)]
     error = [(n - d * usual) / F.sqrt(d * usual * (1 - usual) + 1e-9) for n, d in zip(others, size)]
     weight = F.least(F.lit(1.0), F.pow(F.greatest(*map(F.abs, error)) / DISTINCT, F.lit(6)))
+    telling = (table.filter(sum(others, F.lit(0)) > 0).withColumn("weight", weight).filter(F.col("weight") > 0.01)
+               .select("word", F.coalesce("own", F.lit("")).alias("without"), *((F.col("weight") * g).alias(f"g{i}") for i, g in enumerate(gain))))
+    asked = words.join(candidates.select("funding_entity").join(train, "funding_entity", "left"), "funding_entity")
     scores = (
-        asked.join(table, "word").filter((sum(others, F.lit(0)) > 0) & (weight > 0.01))
-        .groupBy("funding_entity", "own").agg(*(F.sum(weight * g).alias(f"s{i}") for i, g in enumerate(gain)))
+        asked.withColumn("without", F.coalesce("own", F.lit(""))).join(telling, ["word", "without"])
+        .groupBy("funding_entity", "own").agg(*(F.sum(f"g{i}").alias(f"s{i}") for i in range(len(classes))))
     )
     total = F.array(*(F.struct((F.col(f"s{i}") + F.log(F.lit(sizes.get(c, 0)) - own[i] + 0.5)).alias("score"),
                                F.lit(c).alias("class")) for i, c in enumerate(classes)))
@@ -91,7 +98,7 @@ def suggest_funder_affiliation(ads: DataFrame, aff: DataFrame, candidates: DataF
     Candidates default to the large funders without any label. Training
     uses every named funder's collapsed labels.
     """
-    words = funder_words(ads, transcripts)
+    words = checkpointed(funder_words(ads, transcripts))  # read several times for each label
     labels = collapse_affiliations(aff).filter(F.col("funding_entity").isNotNull())
     cands = candidates if candidates is not None else unlabelled_large_funders(ads, aff, min_spend)
     party = most_likely(words, labels, cands, PARTIES, "affiliation_party", "suggested_party")
@@ -108,8 +115,9 @@ def label_suggestion_accuracy(ads: DataFrame, aff: DataFrame, transcripts: DataF
 
     ``majority_accuracy`` is what always suggesting the most frequent class would reach.
     """
-    words = funder_words(ads, transcripts)
     labels = collapse_affiliations(aff).join(ads.select("funding_entity"), "funding_entity", "left_semi")
+    # Only known funders teach and are judged. Their words are read several times for each label.
+    words = checkpointed(funder_words(ads.join(labels.select("funding_entity"), "funding_entity", "left_semi"), transcripts))
     parts = []
     for label, column, classes in (("party", "affiliation_party", PARTIES), ("stance", "affiliation_brexit", STANCES)):
         judged = labels.filter(F.col(column).isNotNull()).select("funding_entity", column)

@@ -63,6 +63,12 @@ def test_accuracy_on_known_funders(spark):
     assert got["stance", None].correct == 30
 
 
+def test_texts_are_split_into_words_once(spark):
+    ads, aff = _frames(spark)
+    plan = label_suggestion_accuracy(ads, aff)._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan
+
+
 def test_transcripts_speak_where_texts_are_silent(spark):
     ads, aff = _frames(spark)
     heard = ads.select(F.col("id").alias("ad_id"), F.upper("creative_body").alias("transcript"))
