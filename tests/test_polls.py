@@ -2,8 +2,12 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from adtally import jobs
+from adtally.operators import polls
 from adtally.schemas import ADS_COLUMNS
+from adtally.session import checkpointed
 from adtally.sources.tables import Tables
 from tests.brute_polls import Archive
 from tests.frames import assert_same_rows, spark_rows
@@ -51,6 +55,18 @@ def test_sweep_liveness(spark, root):
     assert_same_rows(spark_rows(jobs.sweep_liveness(spark, root)), want, "sweep_liveness")
 
 
+def test_merge_leaves_stored_texts_in_place(spark, data_dir):
+    """Neither classifying sightings nor merging them shuffles the texts of stored ads."""
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    sightings = checkpointed(polls.poll_sightings(t.ad_pages, 22))
+    surv = checkpointed(polls.survivors(polls.classify_sightings(sightings, t.ads, t.ad_regions, t.ad_demographics)))
+    facts = F.broadcast(checkpointed(polls.poll_facts(sightings, surv)))
+    plan = polls.merge_ads(t.ads, surv, facts, [])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+    compared = polls.compared_sightings(sightings, t.ads, t.ad_regions, t.ad_demographics, digests=True)
+    assert compared.schema["_v"].dataType.names == ["_digest", "regions", "demographics"]
+
+
 def test_apply_landed_polls(spark, root):
     a = Archive(root)
     a.apply_all()
