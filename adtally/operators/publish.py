@@ -18,8 +18,10 @@ def supersede_ads(published: DataFrame, delta: DataFrame, max_broadcast: int = 1
     rows, unique by id, are streamed past its ids, which are broadcast if they are few.
     """
     newest = F.max_by(F.struct(*ADS_COLUMNS), F.coalesce("batch_id", F.lit(-1))).alias("row")
-    fresh = delta.groupBy("id").agg(newest).select("row.*")
-    ids = broadcast_if_small(fresh.select("id", F.coalesce("batch_id", F.lit(-1)).alias("_delta")), max_broadcast)
+    # The grouped id stays a column of its own, so that the join below needs no second shuffle.
+    fresh = delta.groupBy("id").agg(newest).select(*("id" if c == "id" else f"row.{c}" for c in ADS_COLUMNS))
+    batches = delta.groupBy("id").agg(F.max(F.coalesce("batch_id", F.lit(-1))).alias("_delta"))
+    ids = broadcast_if_small(batches, max_broadcast)
     met = published.select(*ADS_COLUMNS).join(ids, "id", "left")
     newer = F.coalesce(F.col("batch_id") > F.col("_delta"), F.lit(False))
     kept = met.filter(F.col("_delta").isNull() | newer).select(*ADS_COLUMNS)
