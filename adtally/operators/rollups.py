@@ -16,6 +16,8 @@ from adtally.settings import DEFAULTS
 
 #: Ad-days that one task groups by creative, a few hundred bytes each.
 TASK_ROWS = 250_000
+#: Days of a creative that are dealt to the same task, unless very many ads use it.
+SPAN_DAYS = 31
 AGG_KEYS = ["delivery_day", "funding_entity", "affiliation_party", "affiliation_brexit"]
 
 
@@ -44,30 +46,38 @@ def top_ads(daily: DataFrame, ads: DataFrame, min_mid: float = DEFAULTS.creative
     creative hash and snapshot URL. ``top_ads_from_fact`` does the same
     rollup on a fact that carries those columns.
 
-    Ad-days are dealt to tasks of about ``TASK_ROWS`` rows before they are grouped, as grouping sorts
-    them in memory. A creative's days of one month stay together: they differ in little but the
-    day, so the shuffle compresses them well, and a creative used by very many ads is still spread.
+    Ad-days are dealt to tasks of about ``TASK_ROWS`` rows before they are joined and grouped, as both
+    sort them in memory. A creative's days of one span stay together: they differ in little but the
+    day, so the shuffle compresses them well. The more ads use a creative, the shorter its spans,
+    down to one day, so that none of them outgrows a task.
     """
     creatives = ads.select(
         F.col("id").alias("ad_id"), creative_key().alias("creative_key"),
         F.col("snapshot_url"),
     )
+    common = creatives.groupBy("creative_key").agg(F.count("*").alias("n")).filter(F.col("n") * SPAN_DAYS > TASK_ROWS)
+    spans = common.select("creative_key", F.greatest(F.lit(1), F.floor(F.lit(TASK_ROWS) / F.col("n"))).alias("_days"))
+    # At most one row for every TASK_ROWS days that all ads could run in a span.
+    creatives = (creatives.join(F.broadcast(spans), "creative_key", "left")
+                 .withColumn("_days", F.coalesce("_days", F.lit(SPAN_DAYS))))
     facts = daily.select("ad_id", *AGG_KEYS, "page_id", "page_name", *MEASURES)
     tasks = 1 + daily.count() // TASK_ROWS
-    dealt = (facts.join(creatives, "ad_id", "inner").withColumn("_month", F.trunc("delivery_day", "month"))
-             .repartition(tasks, "creative_key", "_month"))
-    return top_ads_from_fact(dealt, ads, min_mid, ["_month"])
+    span = F.floor(F.datediff("delivery_day", F.lit("1970-01-01").cast("date")) / F.col("_days"))
+    dealt = (facts.repartition(tasks, "ad_id").join(creatives.repartition(tasks, "ad_id"), "ad_id")
+             .withColumn("_span", span).repartition(tasks, "creative_key", "_span"))
+    return top_ads_from_fact(dealt, ads, min_mid, ["_span"], tasks)
 
 
 def top_ads_from_fact(facts: DataFrame, ads: DataFrame, min_mid: float = DEFAULTS.creative_min_mid,
-                      dealt_by: list[str] | None = None) -> DataFrame:
+                      dealt_by: list[str] | None = None, tasks: int | None = None) -> DataFrame:
     """The creative rollup over ad-days that carry ``creative_key`` and ``snapshot_url``.
 
     The shuffle carries a 64-character hash of the four texts instead of the
     texts, after partial aggregation; the texts of surviving groups are
     fetched afterwards from one representative ad. Page fields are
     independent minimums. ``dealt_by`` names columns that follow from the day and that the
-    ad-days are partitioned by, so that grouping needs no second shuffle.
+    ad-days are partitioned by, so that grouping needs no second shuffle. ``tasks`` is the number of
+    tasks that the texts are fetched in, by default Spark's choice.
     """
     groups = (
         facts
@@ -83,6 +93,8 @@ def top_ads_from_fact(facts: DataFrame, ads: DataFrame, min_mid: float = DEFAULT
         .filter(F.col("spend_gbp_mid") > min_mid)
     )
     texts = ads.select(F.col("id").alias("_rep"), *CREATIVE_COLUMNS)
+    if tasks is not None:
+        groups, texts = groups.repartition(tasks, "_rep"), texts.repartition(tasks, "_rep")
     return groups.join(texts, "_rep", "inner").select(
         *AGG_KEYS, *CREATIVE_COLUMNS, *MEASURES, "snapshot_url", "page_id", "page_name", "instances",
     )

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from adtally.operators import checks, daily
 from adtally.plans.marts import build_marts
@@ -76,3 +77,21 @@ def test_creative_rollup_sorts_only_rows_dealt_to_tasks(spark, monkeypatch):
     assert "hashpartitioning(creative_key" in plan and ", 3), REPARTITION_BY_NUM" in plan
     assert "hashpartitioning(delivery_day" not in plan
     assert top.count() == 6
+
+
+def test_creative_of_many_ads_is_dealt_to_many_tasks(spark, monkeypatch):
+    """Ad-days of one creative and month don't gather in a task, and the rollup stays the same."""
+    from adtally.operators import rollups
+    monkeypatch.setattr(rollups, "TASK_ROWS", 100)
+    ads = spark.range(40).selectExpr("id", "'vote' AS creative_body", "'a' AS creative_link_caption", "'b' AS creative_link_description",
+                                     "'c' AS creative_link_title", "concat('u', id) AS snapshot_url")
+    fact = ads.selectExpr("id AS ad_id", "explode(sequence(DATE'2019-11-01', DATE'2019-11-30')) AS delivery_day", "'f' AS funding_entity",
+                          "'p' AS affiliation_party", "'s' AS affiliation_brexit", "'1' AS page_id", "'page' AS page_name",
+                          *(f"1000D AS {m}" for m in daily.MEASURES))
+    dealt = []
+    grouped = rollups.top_ads_from_fact
+    monkeypatch.setattr(rollups, "top_ads_from_fact", lambda days, *rest: dealt.append(days) or grouped(days, *rest))
+    top = rollups.top_ads(fact, ads).collect()
+    assert len(top) == 30 and all(r.instances == 40 and r.spend_gbp_mid == 40000 for r in top)
+    rows = [r["count"] for r in dealt[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == 1200 and max(rows) <= 600
