@@ -95,3 +95,14 @@ def test_creative_of_many_ads_is_dealt_to_many_tasks(spark, monkeypatch):
     assert len(top) == 30 and all(r.instances == 40 and r.spend_gbp_mid == 40000 for r in top)
     rows = [r["count"] for r in dealt[0].groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows) == 1200 and max(rows) <= 600
+
+
+def test_ad_days_meet_their_ads_in_tasks_of_bounded_size(spark, monkeypatch):
+    """Both joins of the creative rollup get more tasks as the ad-days grow."""
+    from adtally.operators import rollups
+    ads, aff, rates = golden.frames(spark)
+    fact = daily.ads_daily(ads, aff, rates, golden.AS_OF, dt.datetime(2019, 11, 10))
+    monkeypatch.setattr(rollups, "TASK_ROWS", 5)
+    plan = rollups.top_ads(fact, ads)._jdf.queryExecution().optimizedPlan().toString()
+    for key in ("ad_id", "_rep"):
+        assert len([x for x in plan.splitlines() if "RepartitionByExpression [" + key in x and x.endswith(", 3")]) == 2
