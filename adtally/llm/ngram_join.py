@@ -14,13 +14,13 @@ components are verified. No link between components can be missed, so they are e
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +31,13 @@ from adtally.operators.sizing import broadcast_if_small
 
 WORDS = 5
 PERCENT = 80
-#: Counters for shingles (16 MB). Many shingles share one, so the load that most of them have is taken off.
-BUCKETS = 1 << 22
+#: Counters for shingles, a byte each. Many shingles share one, so the load that most of them have is taken off.
+#: The fewer share one, the better rare shingles are told from those that a few unlike documents have.
+BUCKETS = 1 << 24
+#: Parts of the counters that are summed apart.
+PARTS = 64
+#: Steps of a counter for each doubling of its count.
+STEPS = 8
 SLICE_ROWS = 50_000
 FIRST_PARTNERS = 3
 #: Up to so many pairs of hashes go to every executor (under 50 MB).
@@ -64,56 +69,72 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(shingles_of(text))
 
 
-def _shingle_counts(docs: DataFrame, text_column: str) -> np.ndarray:
-    """How much oftener than usual shingles of each hash bucket occur in all documents.
+def _shingle_counts(docs: DataFrame, text_column: str) -> list[bytes]:
+    """How much oftener than usual shingles of each hash bucket occur in all documents, as a level.
 
     The table has a fixed size, so each counter holds more rare shingles as the documents grow. Their
-    number hardly differs between counters: what exceeds the median comes from a common shingle.
+    number hardly differs between counters: what exceeds the median comes from a common shingle. It is
+    rounded to a logarithmic level in the tasks. The levels stay compressed on their way through the
+    driver: ``_levels`` unpacks them.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(BUCKETS, np.int64)
+        total = np.zeros(BUCKETS, np.uint32)
         for batch in batches:
             for texts in slices(batch.iloc[:, 0].tolist()):
                 shingles = np.concatenate([np.empty(0, np.uint64), *map(shingles_of, texts)])
-                np.add.at(total, (shingles % np.uint64(BUCKETS)).astype(np.int64), 1)
+                np.add.at(total, (shingles % np.uint64(BUCKETS)).astype(np.int64), np.uint32(1))
         if total.any():
-            yield pd.DataFrame({"part": range(64), "counts": [zlib.compress(x.tobytes(), 1) for x in np.split(total, 64)]})
+            yield pd.DataFrame({"part": range(PARTS), "counts": [zstandard.compress(x.tobytes(), 1) for x in np.split(total, PARTS)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch["part"], batch["counts"]):
-                total[part] = total.get(part, 0) + np.frombuffer(zlib.decompress(counts), np.int64)
-        yield pd.DataFrame({"part": total.keys(), "counts": [x.tobytes() for x in total.values()]})
+                total[part] = total.get(part, 0) + np.frombuffer(zstandard.decompress(counts), np.uint32).astype(np.int64)
+        yield pd.DataFrame({"part": total.keys(), "counts": [zstandard.compress(_rounded(x).tobytes()) for x in total.values()]})
 
     schema = "part int, counts binary"
-    parts = docs.select(text_column).mapInPandas(count, schema).repartition(64, "part")
-    total = np.zeros((64, BUCKETS // 64), np.uint32)
+    parts = docs.select(text_column).mapInPandas(count, schema).repartition(PARTS, "part")
     with writing(docs.sparkSession):
-        summed = parts.mapInPandas(add, schema).collect()  # 32 MB in all
-    for part, counts in summed:
-        total[part] = np.minimum(np.frombuffer(counts, np.int64), 2**32 - 1)
-    return total.ravel() - np.minimum(total.ravel(), np.uint32(np.median(total)))
+        return [bytes(counts) for _, counts in sorted(parts.mapInPandas(add, schema).collect())]  # up to 16 MB in all
 
 
-def _signatures(text: Column, counts: Column | np.ndarray) -> Column:
+def _rounded(counts: np.ndarray) -> np.ndarray:
+    """What each count has above their median, in ``STEPS`` levels for each doubling."""
+    above = np.maximum(counts - int(np.median(counts)), 0)
+    return np.minimum(np.rint(STEPS * np.log2(above + 1)), 255).astype(np.uint8)
+
+
+def _levels(packed: list[bytes]) -> np.ndarray:
+    """The level of each counter."""
+    return np.frombuffer(b"".join(map(zstandard.decompress, packed)), np.uint8)
+
+
+def _counts(levels: np.ndarray) -> np.ndarray:
+    """About the counts that ``_rounded`` was given, above their median."""
+    return np.rint(np.exp2(levels / STEPS)).astype(np.int64) - 1
+
+
+def _signatures(text: Column, packed: list[bytes]) -> Column:
     """Size, node (a hash of the set), counts by range, and the prefix with its slices."""
 
     @F.pandas_udf("n long, node long, ranges array<tinyint>, prefix array<long>, slices array<int>")
-    def signature(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for shingles in map(shingle_set, texts):
-            n = len(shingles)
-            if not n:
-                rows.append((0, None, [], [], []))
-                continue
-            often = counts[(shingles % np.uint64(BUCKETS)).astype(np.int64)]
-            first = np.lexsort((shingles, often))[:n - (PERCENT * n + 99) // 100 + 1]
-            node = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
-            rows.append((n, node, np.minimum(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=RANGES), 127).astype(np.int8),
-                         shingles[first].view(np.int64), (often[first] // SLICE_ROWS + 1).astype(np.int32)))
-        return pd.DataFrame(rows, columns=["n", "node", "ranges", "prefix", "slices"]).astype({"node": "Int64"})
+    def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        levels = _levels(packed)
+        for texts in batches:
+            yield pd.DataFrame([signed(shingle_set(t), levels) for t in texts],
+                               columns=["n", "node", "ranges", "prefix", "slices"]).astype({"node": "Int64"})
+
+    def signed(shingles: np.ndarray, levels: np.ndarray) -> tuple:
+        n = len(shingles)
+        if not n:
+            return 0, None, [], [], []
+        often = levels[(shingles % np.uint64(BUCKETS)).astype(np.int64)]
+        first = np.lexsort((shingles, often))[:n - (PERCENT * n + 99) // 100 + 1]
+        node = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
+        ranges = np.minimum(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=RANGES), 127).astype(np.int8)
+        return n, node, ranges, shingles[first].view(np.int64), (_counts(often[first]) // SLICE_ROWS + 1).astype(np.int32)
 
     return signature(text)
 
@@ -196,9 +217,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``component_id`` is the smallest id that a document reaches by links. NULL, empty and blank
     texts have no shingles and stand alone. Rows with the same id count by their texts.
     """
-    counts = _shingle_counts(docs, text_column)
+    packed = _shingle_counts(docs, text_column)
     found = stored(docs.select(F.col(id_column), F.xxhash64(text_column).alias("text_hash"),
-                               _signatures(F.col(text_column), counts).alias("s"))
+                               _signatures(F.col(text_column), packed).alias("s"))
                    .select(id_column, "text_hash", "s.*"), "signatures")
     # Only the first of all documents with the same set goes on. Copies are few or many: where
     # their keys fit a broadcast, the prefixes needn't be shuffled to leave the copies out.
