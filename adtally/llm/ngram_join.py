@@ -3,13 +3,15 @@
 Documents with equal sets are one node. A node's shingles are put in one global order, rarest
 first, and two similar nodes must share one among the first fifth (the prefix). Nodes that
 share a prefix shingle are candidates unless their sizes, the shingle's positions or their
-counts by shingle range rule out the required overlap. The rest are verified on whole sets,
-once a pair.
+parities by shingle range rule out the required overlap. The rest are verified on whole sets,
+once a pair. Most nodes that share a shingle do so by chance: they are left out as soon as the
+shingle's nodes are together, so that what follows grows with the near copies only.
 
 A group of n near copies has up to n² pairs, so most candidates wait. First each node meets a few
-neighbours under its shared shingles, then the best-linked nodes of the components so formed.
-What is linked needs no comparison inside; at last all candidate pairs between different
-components are verified. No link between components can be missed, so they are exact.
+neighbours under its shared shingles. What is linked needs no comparison inside, so from then on only
+nodes of different components meet: a few under each shingle, then ever more, at last all. Most have
+joined a component by the time that many would meet. No link between components can be missed, so they
+are exact.
 """
 
 from __future__ import annotations
@@ -39,10 +41,17 @@ PARTS = 64
 #: Steps of a counter for each doubling of its count.
 STEPS = 8
 SLICE_ROWS = 50_000
+#: Nodes next to each other under a shingle that are held against one another at once.
+NEIGHBOURS = 4
+#: Of so many nodes that a node meets, in random order, it first tries a few that may be similar.
+FIRST_MET = 16
 FIRST_PARTNERS = 3
+#: Of a shingle's nodes, those outside its largest component meet about so many, and so many times more in each round.
+REACH = 16
 #: Up to so many pairs of hashes go to every executor (under 50 MB).
 BROADCAST_ROWS = 1_000_000
-RANGES = 64
+#: Ranges of hashes. Of each, a node keeps one bit: whether it has an odd number of shingles there.
+RANGES = 1024
 #: Odd multipliers, one for each word of a shingle.
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                     0x85EBCA77C2B2AE63], dtype=np.uint64)
@@ -117,14 +126,14 @@ def _counts(levels: np.ndarray) -> np.ndarray:
 
 
 def _signatures(text: Column, packed: list[bytes]) -> Column:
-    """Size, node (a hash of the set), counts by range, and the prefix with its slices."""
+    """Size, node (a hash of the set), parities by range, and the prefix with its slices."""
 
-    @F.pandas_udf("n long, node long, ranges array<tinyint>, prefix array<long>, slices array<int>")
+    @F.pandas_udf("n long, node long, parities array<long>, prefix array<long>, slices array<int>")
     def signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         levels = _levels(packed)
         for texts in batches:
             yield pd.DataFrame([signed(shingle_set(t), levels) for t in texts],
-                               columns=["n", "node", "ranges", "prefix", "slices"]).astype({"node": "Int64"})
+                               columns=["n", "node", "parities", "prefix", "slices"]).astype({"node": "Int64"})
 
     def signed(shingles: np.ndarray, levels: np.ndarray) -> tuple:
         n = len(shingles)
@@ -133,12 +142,17 @@ def _signatures(text: Column, packed: list[bytes]) -> Column:
         often = levels[(shingles % np.uint64(BUCKETS)).astype(np.int64)]
         first = np.lexsort((shingles, often))[:n - (PERCENT * n + 99) // 100 + 1]
         node = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
-        ranges = np.minimum(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=RANGES), 127).astype(np.int8)
-        return n, node, ranges, shingles[first].view(np.int64), (_counts(often[first]) // SLICE_ROWS + 1).astype(np.int32)
+        return n, node, _parities(shingles), shingles[first].view(np.int64), (_counts(often[first]) // SLICE_ROWS + 1).astype(np.int32)
 
     return signature(text)
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each range of hashes, 64 to a number: whether the set has an odd number of shingles there."""
+    counts = np.bincount((shingles % np.uint64(RANGES * BUCKETS) // np.uint64(BUCKETS)).astype(np.int64), minlength=RANGES)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+
+
 def _least_overlap(n: Column, m: Column) -> Column:
     """Common shingles that two sets of these sizes need: union and overlap add up to n + m."""
     return F.ceil(PERCENT * (n + m) / F.lit(100 + PERCENT))
@@ -173,9 +187,9 @@ def _row(id_column: str, text_hash: Column) -> Column:
     return F.struct(F.col(id_column).alias("id"), text_hash.alias("text"))
 
 
-def _ranges_allow(n: Column, ranges: Column, m: Column, other_ranges: Column) -> Column:
-    """Suffix filter: sets differ by no fewer shingles than their counts by hash range do."""
-    apart = F.aggregate(F.zip_with(ranges, other_ranges, lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda s, x: s + x)
+def _parities_allow(n: Column, parities: Column, m: Column, other_parities: Column) -> Column:
+    """Suffix filter: each range whose parity differs holds a shingle that only one of the sets has."""
+    apart = F.aggregate(F.zip_with(parities, other_parities, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     return apart <= n + m - 2 * _least_overlap(n, m)
 
 
@@ -191,23 +205,19 @@ def _verified(likely: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> D
         return pd.Series(map(test, a, b), dtype=bool)
 
     with scratch(sets_of(likely.select(F.explode(F.array("a", "b")).alias("node"))), "shingle-sets") as sets:
-        return stored(likely.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
+        return stored(side(sets, "a").join(broadcast_if_small(likely, BROADCAST_ROWS), "a").join(side(sets, "b"), "b")
                       .where(similar("shingles_a", "shingles_b")).select("a", "b"), "links")
 
 
-def _between_components(shared: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
-    """The shared shingles that several components have, with each node's component (``root``),
-    the shingle's largest one (``main``), the node there that has most links (``hub``) and the number
-    of parts that the shingle's nodes are dealt to (``parts``)."""
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    known = stored(roots.join(degree.withColumnRenamed("count", "degree"), "node", "left"), "linked-nodes")
-    labelled = (shared.select("shingle", "node", "n", "at").join(broadcast_if_small(known, BROADCAST_ROWS), "node", "left")
+def _between_components(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """The shared shingles that several components have, with each node's component (``root``), the
+    shingle's largest one (``main``) and the number of its nodes (``nodes``)."""
+    labelled = (shared.select("shingle", "node", "n", "at").join(broadcast_if_small(roots, BROADCAST_ROWS), "node", "left")
                 .withColumn("root", F.coalesce("root", "node")))
-    main = (labelled.groupBy("shingle", "root").agg(F.count("*").alias("size"), F.max(F.struct("degree", "node")).alias("best"))
-            .groupBy("shingle").agg(F.max(F.struct("size", "root", "best")).alias("x"), F.count("*").alias("roots"), F.sum("size").alias("nodes"))
-            .where("roots > 1").select("shingle", F.col("x.root").alias("main"), F.col("x.best.node").alias("hub"),
-                                       F.floor(F.col("nodes") / SLICE_ROWS + 1).alias("parts")))
-    return stored(labelled.drop("degree").join(main, "shingle"), "shingles-between-components")
+    main = (labelled.groupBy("shingle", "root").agg(F.count("*").alias("size"))
+            .groupBy("shingle").agg(F.max(F.struct("size", "root")).alias("x"), F.count("*").alias("roots"), F.sum("size").alias("nodes"))
+            .where("roots > 1").select("shingle", F.col("x.root").alias("main"), "nodes"))
+    return stored(labelled.join(main, "shingle"), "shingles-between-components")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -239,50 +249,55 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     this = F.struct("node", "n", "at")
     chained = entries.select("*", F.lag(this).over(order).alias("previous"), F.first(this).over(order).alias("first"),
                              F.lead("node").over(order).alias("next"))
-    shared = stored(chained.where("previous IS NOT NULL OR next IS NOT NULL OR slices > 1").drop("next", "slice", "slices"), "shared-shingles")
+    # Where few nodes share a shingle, those that can't link with any other there go at once.
+    together = (chained.where("previous IS NOT NULL OR next IS NOT NULL OR slices > 1")
+                .select("*", F.collect_list(this).over(order.rowsBetween(-NEIGHBOURS, NEIGHBOURS)).alias("around"),
+                        F.count("*").over(Window.partitionBy("shingle", "slice")).alias("rows")))
+    may_link = F.exists("around", lambda other: (F.col("node") != other["node"]) & _may_link(F.col("n"), F.col("at"), other["n"], other["at"]))
+    shared = stored(together.where((F.col("slices") > 1) | (F.col("rows") > NEIGHBOURS + 1) | may_link)
+                    .select("node", "n", "shingle", "at", "previous", "first"), "shared-shingles")
 
     # Each node tries a few of those that it meets, in random order; the last step leaves none out.
     near = (shared.where("previous IS NOT NULL").select("node", "n", "at", F.explode(F.array("previous", "first")).alias("other"))
             .where(_may_link(F.col("n"), F.col("at"), F.col("other.n"), F.col("other.at")) & (F.col("node") != F.col("other.node")))
             .groupBy("node").agg(F.array_sort(F.collect_set(F.struct(F.xxhash64("node", "other.node"), "other.node"))).alias("met"))
-            .select("node", F.explode(F.slice("met", 1, FIRST_PARTNERS)["node"]).alias("other")))
-    narrow = stored(nodes.select("node", "n", "ranges").dropDuplicates(["node"]), "nodes")
+            .select("node", F.explode(F.slice("met", 1, FIRST_MET)["node"]).alias("o_node")))
+    sharing = broadcast_if_small(shared.select("node").distinct(), BROADCAST_ROWS)
+    narrow = stored(nodes.select("node", "n", "parities").join(sharing, "node", "left_semi").dropDuplicates(["node"]), "nodes")
     other = narrow.select(*(F.col(c).alias(f"o_{c}") for c in narrow.columns))
-    fits = _ranges_allow(F.col("n"), F.col("ranges"), F.col("o_n"), F.col("o_ranges"))
+    fits = _parities_allow(F.col("n"), F.col("parities"), F.col("o_n"), F.col("o_parities"))
     pair = F.least("node", "o_node").alias("a"), F.greatest("node", "o_node").alias("b")
-    tried = stored(near.withColumnRenamed("other", "o_node").join(narrow, "node").join(other, "o_node").where(fits)
-                   .select(*pair).distinct(), "tried-pairs")
+    likely = (near.join(narrow, "node").join(other, "o_node").where(fits)
+              .groupBy("node").agg(F.array_sort(F.collect_list(F.struct(F.xxhash64("node", "o_node"), "o_node"))).alias("met"))
+              .select("node", F.explode(F.slice("met", 1, FIRST_PARTNERS)["o_node"]).alias("o_node")))
+    tried = stored(likely.select(*pair).distinct(), "tried-pairs")
     sets_of = partial(_sets, docs, id_column, text_column, signed.select("node", "row"))
     links = _verified(tried, sets_of)
     roots = components(links)
 
-    mixed = shared
-    while True:
-        # Components only grow, so a shingle that is left to one of them needs no further look.
-        wider, mixed = mixed, _between_components(mixed, links, roots)
+    parities = broadcast_if_small(narrow.select("node", "parities"), BROADCAST_ROWS // 4)  # 128 bytes each
+    mixed, reach, widest = shared, 1, REACH
+    while reach < widest:
+        # Components only grow, so a shingle that is left to one of them needs no further look. Nor does
+        # one whose nodes have all met.
+        wider, mixed = mixed, _between_components(mixed if mixed is shared else mixed.where(F.col("nodes") > reach), roots)
         discard(wider)
-        # Nodes outside a shingle's largest component try that component's best-linked node.
-        hubs = (mixed.where("root != main").select("node", F.col("hub").alias("o_node")).distinct()
-                .join(narrow, "node").join(other, "o_node").where(_sizes_allow(F.col("n"), F.col("o_n")) & fits)
-                .select(*pair).distinct().join(tried, ["a", "b"], "left_anti"))
-        hubs = stored(hubs, "hub-pairs")
-        more = _verified(hubs, sets_of)
-        tried = tried.union(hubs)
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        roots = components(links)
-
-    # The nodes of a common shingle are dealt to parts, and those outside its largest component meet each part.
-    mixed = mixed.join(narrow.select("node", "ranges"), "node").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    outside = mixed.where("root != main").select("shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), *(F.col(c).alias(f"o_{c}") for c in ("node", "n", "at", "root", "ranges")))
-    across = stored(mixed.join(outside, ["shingle", "part"])
-                    .where((F.col("root") != F.col("o_root")) & ((F.col("root") == F.col("main")) | (F.col("node") < F.col("o_node")))
-                           & _may_link(F.col("n"), F.col("at"), F.col("o_n"), F.col("o_at")) & fits)
-                    .select(*pair).distinct().join(tried, ["a", "b"], "left_anti"), "other-pairs")
-    more = _verified(across, sets_of)
-    if not more.isEmpty():
-        roots = components(links.union(more))
+        reach, widest = reach * REACH, mixed.agg(F.max("nodes")).first()[0] or 0
+        # The nodes of a common shingle are dealt to parts, and those outside its largest component meet each part.
+        dealt = mixed.join(parities, "node").withColumn("parts", F.floor(F.least("nodes", F.lit(reach)) / SLICE_ROWS) + 1)
+        met = dealt.where(F.pmod(F.xxhash64("node", "shingle"), "nodes") < reach).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        outside = dealt.where("root != main").select("shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                                                     *(F.col(c).alias(f"o_{c}") for c in ("node", "n", "at", "root", "parities")))
+        across = stored(met.join(outside, ["shingle", "part"])
+                        .where((F.col("root") != F.col("o_root")) & ((F.col("root") == F.col("main")) | (F.col("node") < F.col("o_node")))
+                               & _may_link(F.col("n"), F.col("at"), F.col("o_n"), F.col("o_at")) & fits)
+                        .select(*pair).distinct().join(tried, ["a", "b"], "left_anti"), "pairs-between-components")
+        if across.isEmpty():
+            continue
+        tried, more = tried.union(across), _verified(across, sets_of)
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = components(links)
 
     classed = found.select(id_column, "text_hash", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = classed.where("root IS NOT NULL").groupBy("root").agg(F.min(id_column).alias("component_id"))
